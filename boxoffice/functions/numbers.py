@@ -90,3 +90,18 @@ def parse_count(c, profile: str) -> Parsed:
 def parse_money(c, profile: str) -> Parsed:
     p = parse_number(c, profile)
     return Parsed(value=p.value.cast("decimal(18,2)"), missing=p.missing, ok=p.ok)
+
+
+def truncate_places(c: Column, places: int) -> Column:
+    """Truncate toward zero to ``places`` decimals (a half is never rounded up)."""
+    scale = F.lit(10 ** places)
+    scaled = c * scale
+    return F.when(scaled >= 0, F.floor(scaled)).otherwise(F.ceil(scaled)) / scale
+
+
+def half_even_ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
+    """numerator / denominator in decimals, rounded half-even; null when the
+    denominator is 0 or null."""
+    num = numerator.cast("decimal(38,6)")
+    den = denominator.cast("decimal(38,6)")
+    return F.bround(F.try_divide(num, F.when(den != 0, den)), places)

@@ -196,9 +196,82 @@ def merge_ledger(stored: DataFrame, computed: DataFrame, now: Column | None = No
     return joined.select(*out)
 
 
-def running_totals(daily: DataFrame) -> DataFrame:
+def with_running_totals(daily: DataFrame) -> DataFrame:
     """Cumulative tickets and revenue per show in date order, null counted as 0."""
     return (daily
             .withColumn("cum_sold", F.sum(F.coalesce("sold", F.lit(0))).over(RUNNING).cast("bigint"))
             .withColumn("cum_revenue", F.sum(F.coalesce("revenue", F.lit(0))).over(RUNNING)
                         .cast("decimal(18,2)")))
+
+
+def previous_stored_row(days: DataFrame, ledger: DataFrame, mode: str = "before") -> DataFrame:
+    """As-of join of (show_id, day) keys to the show's stored ledger rows.
+
+    mode ``before``: the latest stored row with sale_date < day; ``latest``: sale_date
+    <= day; ``yesterday``: sale_date = day - 1. ``days`` holds distinct (show_id, day)
+    keys; the result adds prev_date, prev_cum_sold and prev_cum_revenue.
+
+    The stored rows and the keys are unioned and ordered per show, and the last stored
+    row before each key is carried forward. A show holds one row per day on either side,
+    so no partition grows with the number of observations behind a key.
+    """
+    stored = latest_stored_rows(ledger).select(
+        "show_id", F.col("sale_date").alias("prev_date"), F.col("cum_sold").alias("prev_cum_sold"),
+        F.col("cum_revenue").alias("prev_cum_revenue"))
+    if mode == "yesterday":
+        return days.join(stored, (days.show_id == stored.show_id)
+                         & (stored.prev_date == F.date_sub(days.day, 1)), "left").drop(stored.show_id)
+    if mode not in ("before", "latest"):
+        raise ValueError(f"unknown as-of mode: {mode}")
+    # On equal dates a stored row sorts before the key in 'latest' mode (it counts) and
+    # after it in 'before' mode (it does not).
+    stored_tie = 0 if mode == "latest" else 2
+    probe = days.select("show_id", F.col("day").alias("_at"), F.lit(1).alias("_tie"),
+                        F.lit(True).alias("_probe"), F.lit(None).cast("struct<prev_date:date,"
+                        "prev_cum_sold:bigint,prev_cum_revenue:decimal(18,2)>").alias("_row"))
+    rows = stored.select("show_id", F.col("prev_date").alias("_at"), F.lit(stored_tie).alias("_tie"),
+                         F.lit(False).alias("_probe"),
+                         F.struct("prev_date", "prev_cum_sold", "prev_cum_revenue").alias("_row"))
+    w = (Window.partitionBy("show_id").orderBy("_at", "_tie")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carried = (probe.unionByName(rows)
+               .withColumn("_last", F.last("_row", ignorenulls=True).over(w))
+               .where("_probe"))
+    found = carried.select("show_id", F.col("_at").alias("day"), "_last.*")
+    return days.join(found, ["show_id", "day"], "left")
+
+
+def one_per_capture(snapshots: DataFrame) -> DataFrame:
+    """One snapshot row per capture_id: repeats count once, and differing rows of one
+    capture resolve to the latest ingested_at, then the greatest cum_sold."""
+    cols = [c for c in snapshots.columns if c != "capture_id"]
+    pick = F.max_by(F.struct(*cols), F.struct("ingested_at", "cum_sold")).alias("r")
+    return (snapshots.groupBy("capture_id").agg(pick)
+            .select("capture_id", *[F.col(f"r.{c}").alias(c) for c in cols]))
+
+
+def latest_snapshot_per_show(snapshots: DataFrame) -> DataFrame:
+    """Each show's latest snapshot by captured_at, ingested_at, then capture_id."""
+    cols = [c for c in snapshots.columns if c != "show_id"]
+    pick = F.max_by(F.struct(*cols), F.struct(*SNAPSHOT_ORDER)).alias("r")
+    return (snapshots.where(F.col("show_id").isNotNull()).groupBy("show_id").agg(pick)
+            .select("show_id", *[F.col(f"r.{c}").alias(c) for c in cols]))
+
+
+def compare_ledgers(left: DataFrame, right: DataFrame, prefix=("left_", "right_"),
+                    measures=("sold", "revenue", "cum_sold", "cum_revenue")) -> DataFrame:
+    """Full outer match of two (show_id, sale_date) tables with a null-safe equality
+    flag over ``measures``; each side's measures come back prefixed."""
+    lp, rp = prefix
+    l_ = left.select("show_id", "sale_date", F.lit(True).alias("_l"),
+                     *[F.col(m).alias(lp + m) for m in measures])
+    r_ = right.select("show_id", "sale_date", F.lit(True).alias("_r"),
+                      *[F.col(m).alias(rp + m) for m in measures])
+    equal = F.lit(True)
+    for m in measures:
+        equal = equal & F.col(lp + m).eqNullSafe(F.col(rp + m))
+    return (l_.join(r_, ["show_id", "sale_date"], "full_outer")
+            .withColumn("in_left", F.coalesce("_l", F.lit(False)))
+            .withColumn("in_right", F.coalesce("_r", F.lit(False)))
+            .withColumn("equal", F.col("in_left") & F.col("in_right") & equal)
+            .drop("_l", "_r"))

@@ -43,10 +43,12 @@ def shared_root(spark: SparkSession) -> str:
     names it. Only a local-mode session without one gets a fresh private folder, so
     tests and single-machine runs work without configuration.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
