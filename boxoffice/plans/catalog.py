@@ -117,7 +117,7 @@ def derive_city(shows: DataFrame, cities: dict[str, list[str]] | None = None) ->
     lists = F.create_map(*pairs)
     venue = _fold(F.coalesce("venue", F.lit("")))
     candidates = F.coalesce(F.try_element_at(lists, F.col("country")), F.array().cast("array<string>"))
-    keyword = F.filter(candidates, lambda c: contains_literal(venue, _fold(c)))[0]
+    keyword = F.get(F.filter(candidates, lambda c: contains_literal(venue, _fold(c))), 0)
     suffix = strip_ws(F.regexp_extract(F.col("venue"), r"^.*(?:,| - )(.*)$", 1))
     suffix_ok = (F.length(suffix) >= 3) & ~suffix.rlike(r"^[\d\s.,-]+$")
     kept = strip_ws("city")
@@ -206,10 +206,11 @@ def show_upsert(spark: SparkSession, base: str, store: str | None = None) -> Dat
                    "artist", "venue", "city"))
     keys = obs.groupBy("vendor", "artist_key", "show_date").agg(
         F.min_by(F.struct("artist", "venue", "city"), F.struct("artist", "venue", "city")).alias("o"))
-    matched = M.match_exact(keys.withColumn("artist", F.col("artist_key")), t.shows)
+    matched = M.match_exact(keys.withColumn("artist", F.col("artist_key"))
+                            .withColumnRenamed("artist_key", "key"), t.shows)
     out = matched.select(
-        "vendor", "artist_key", "show_date",
-        F.coalesce("show_id", new_show_id(F.col("vendor"), F.col("artist_key"), F.col("show_date")))
+        "vendor", F.col("key").alias("artist_key"), "show_date",
+        F.coalesce("show_id", new_show_id(F.col("vendor"), F.col("key"), F.col("show_date")))
         .alias("show_id"),
         F.col("show_id").isNull().alias("created"), "o")
     created = out.where("created").select(
