@@ -40,12 +40,12 @@ WRITTEN_DATE = (
 def local_date(ts, offset_hours: int = VENDOR_UTC_OFFSET_HOURS) -> Column:
     """Calendar date of an instant at a fixed UTC offset."""
     secs = F.unix_seconds(col_(ts)) + F.lit(offset_hours * 3600)
-    return F.date_from_unix_date(F.floor(secs / 86400).cast("int"))
+    return F.date_from_unix_date(F.floor(secs / 86400).try_cast("int"))
 
 
 def local_hour(ts, offset_hours: int = VENDOR_UTC_OFFSET_HOURS) -> Column:
     secs = F.unix_seconds(col_(ts)) + F.lit(offset_hours * 3600)
-    return F.floor(F.pmod(secs, F.lit(86400)) / 3600).cast("int")
+    return F.floor(F.pmod(secs, F.lit(86400)) / 3600).try_cast("int")
 
 
 def business_day(refresh_date, captured_at) -> Column:
@@ -54,12 +54,12 @@ def business_day(refresh_date, captured_at) -> Column:
 
 
 def _year4(y: Column) -> Column:
-    return F.when(F.length(y) == 2, F.lit(2000) + y.cast("int")).otherwise(y.cast("int"))
+    return F.when(F.length(y) == 2, F.lit(2000) + y.try_cast("int")).otherwise(y.try_cast("int"))
 
 
 def make_date(y: Column, m: Column, d: Column) -> Column:
     """Date from parts; impossible dates give null instead of an error."""
-    return F.try_make_timestamp_ntz(y.cast("int"), m.cast("int"), d.cast("int"),
+    return F.try_make_timestamp_ntz(y.try_cast("int"), m.try_cast("int"), d.try_cast("int"),
                                     F.lit(0), F.lit(0), F.lit(0)).cast("date")
 
 
@@ -111,10 +111,10 @@ def spanish_datetime(text, default_year: Column, default_time: str = "21:00") ->
     minute = F.regexp_extract(s, WRITTEN_DATE, 5)
     dh, dm = (int(x) for x in default_time.split(":"))
     month = F.try_element_at(_month_map(), word)
-    y = F.when(year != "", year.cast("int")).otherwise(default_year)
-    h = F.when(hour != "", hour.cast("int")).otherwise(F.lit(dh))
-    mi = F.when(hour != "", minute.cast("int")).otherwise(F.lit(dm))
-    ts = F.try_make_timestamp_ntz(y, month, day.cast("int"), h, mi, F.lit(0))
+    y = F.when(year != "", year.try_cast("int")).otherwise(default_year)
+    h = F.when(hour != "", hour.try_cast("int")).otherwise(F.lit(dh))
+    mi = F.when(hour != "", minute.try_cast("int")).otherwise(F.lit(dm))
+    ts = F.try_make_timestamp_ntz(y, month, day.try_cast("int"), h, mi, F.lit(0))
     reject = (F.when(day == "", F.lit("no_date"))
               .when(month.isNull(), F.lit("bad_month"))
               .when(ts.isNull(), F.lit("bad_date")))
@@ -132,16 +132,16 @@ def refresh_timestamp(text) -> tuple[Column, Column]:
     """
     raw = strip_ws(text)
     us = [F.regexp_extract(raw, REFRESH_US, i) for i in range(8)]
-    h12 = us[4].cast("int")
+    h12 = us[4].try_cast("int")
     pm = F.upper(us[7]) == "PM"
     us_ok = raw.rlike(REFRESH_US) & (h12 >= 1) & (h12 <= 12)
-    us_ts = F.try_make_timestamp_ntz(us[3].cast("int"), us[1].cast("int"), us[2].cast("int"),
+    us_ts = F.try_make_timestamp_ntz(us[3].try_cast("int"), us[1].try_cast("int"), us[2].try_cast("int"),
                                      F.pmod(h12, F.lit(12)) + F.when(pm, 12).otherwise(0),
-                                     us[5].cast("int"), us[6].cast("int"))
+                                     us[5].try_cast("int"), us[6].try_cast("int"))
     folded = fold_key(raw)
     es = [F.regexp_extract(folded, REFRESH_ES, i) for i in range(6)]
-    es_ts = F.try_make_timestamp_ntz(es[3].cast("int"), F.try_element_at(_month_map(), es[2]),
-                                     es[1].cast("int"), es[4].cast("int"), es[5].cast("int"),
+    es_ts = F.try_make_timestamp_ntz(es[3].try_cast("int"), F.try_element_at(_month_map(), es[2]),
+                                     es[1].try_cast("int"), es[4].try_cast("int"), es[5].try_cast("int"),
                                      F.lit(0))
     ts = F.when(us_ok, us_ts).when(folded.rlike(REFRESH_ES), es_ts)
     return ts, F.when(ts.isNull(), F.lit("bad_refresh"))

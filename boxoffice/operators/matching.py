@@ -117,27 +117,32 @@ def match_unambiguous(obs: DataFrame, shows: DataFrame, as_of) -> DataFrame:
     """Active future shows of the vendor with the same artist (case and white space
     ignored). Tier 1: same venue; tier 2: same show date (earliest show, then smallest
     id, wins in both); tier 3: the only candidate. outcome: matched, ambiguous or
-    unmatched."""
-    cat = (catalogue_keys(shows)
-           .where(is_active(F.col("status")) & (F.col("show_date") >= F.lit(as_of)))
-           .withColumn("name", F.lower(collapse_ws("artist"))))
+    unmatched.
+
+    ``as_of`` is a date, or the name of a date column of ``obs`` when each observation
+    has its own reporting day.
+    """
+    cat = (catalogue_keys(shows).where(is_active(F.col("status")))
+           .withColumn("name", F.lower(collapse_ws("artist")))
+           .withColumn("cat_date", F.col("show_date")).drop("show_date"))
     o = (obs.withColumn("name", F.lower(collapse_ws("artist")))
-         .withColumn("obs_venue", lower_key("venue")))
+         .withColumn("obs_venue", lower_key("venue"))
+         .withColumn("_as_of", F.col(as_of) if isinstance(as_of, str) else F.lit(as_of)))
     cands = (o.where(F.length("name") > 0)
-             .select("vendor", "title", "name", "obs_venue", F.col("show_date").alias("obs_date"))
-             .join(cat.drop("show_date").withColumn("cat_date", F.to_date("show_ts")), ["vendor", "name"]))
+             .select("vendor", "title", "name", "obs_venue", "_as_of", F.col("show_date").alias("obs_date"))
+             .join(cat, ["vendor", "name"])
+             .where(F.col("cat_date") >= F.col("_as_of")))
     tier = (F.when(F.col("obs_venue") == F.col("venue_lc"), 1)
             .when(F.col("obs_date") == F.col("cat_date"), 2))
     order = F.struct(F.coalesce(tier, F.lit(9)), F.col("show_ts"), F.col("show_id"))
-    best = (cands.withColumn("tier", tier).groupBy("vendor", "title")
+    best = (cands.withColumn("tier", tier).groupBy("vendor", "title", "_as_of")
             .agg(F.min_by(F.struct("tier", "show_id"), order).alias("m"),
-                 F.count(F.lit(1)).alias("n"),
-                 F.first("show_id").alias("any_id")))
+                 F.count(F.lit(1)).alias("n")))
     show_id = (F.when(F.col("m.tier").isNotNull(), F.col("m.show_id"))
-               .when(F.col("n") == 1, F.col("any_id")))
+               .when(F.col("n") == 1, F.col("m.show_id")))
     outcome = (F.when(show_id.isNotNull(), "matched")
                .when(F.col("n") > 0, "ambiguous").otherwise("unmatched"))
-    return (o.join(best, ["vendor", "title"], "left")
+    return (o.join(best, ["vendor", "title", "_as_of"], "left")
             .select(*obs.columns, show_id.alias("show_id"), outcome.alias("outcome")))
 
 
