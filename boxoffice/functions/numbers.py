@@ -102,6 +102,7 @@ def truncate_places(c: Column, places: int) -> Column:
 def half_even_ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
     """numerator / denominator in decimals, rounded half-even; null when the
     denominator is 0 or null."""
-    num = numerator.cast("decimal(38,6)")
-    den = denominator.cast("decimal(38,6)")
+    # Operand types leave the quotient 14 decimals, so halves are decided exactly.
+    num = numerator.cast("decimal(28,4)")
+    den = denominator.cast("decimal(20,4)")
     return F.bround(F.try_divide(num, F.when(den != 0, den)), places)

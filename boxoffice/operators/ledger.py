@@ -14,8 +14,17 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import business_day
 
-BY_SHOW = Window.partitionBy("show_id").orderBy("sale_date")
-RUNNING = BY_SHOW.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def by_show() -> Window:
+    """Each show's rows in sale_date order."""
+    return Window.partitionBy("show_id").orderBy("sale_date")
+
+
+def running() -> Window:
+    """Each show's rows up to the current one, in sale_date order."""
+    return by_show().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
 
 LEDGER_COLUMNS = ["show_id", "sale_date", "vendor", "captured_at", "sold", "revenue", "cum_sold",
                   "cum_revenue", "available", "occupancy_pct", "currency"]
@@ -75,12 +84,12 @@ def _prior_snapshot_baseline(snapshots: DataFrame) -> DataFrame:
     days = last.join(second, ["show_id", "sale_date"], "left")
     return (days
             .withColumn("prev_sold", F.when(F.col("has_within"), F.col("within_sold"))
-                        .otherwise(F.lag("cum_sold").over(BY_SHOW)))
+                        .otherwise(F.lag("cum_sold").over(by_show())))
             .withColumn("prev_revenue", F.when(F.col("has_within"), F.col("within_revenue"))
-                        .otherwise(F.lag("cum_revenue").over(BY_SHOW)))
+                        .otherwise(F.lag("cum_revenue").over(by_show())))
             .withColumn("first_observation", F.col("has_within").isNull()
-                        & F.lag("cum_sold").over(BY_SHOW).isNull()
-                        & (F.row_number().over(BY_SHOW) == 1))
+                        & F.lag("cum_sold").over(by_show()).isNull()
+                        & (F.row_number().over(by_show()) == 1))
             .drop("within_sold", "within_revenue", "has_within"))
 
 
@@ -98,9 +107,9 @@ def daily_deltas(snapshots: DataFrame, baseline: str = "prior_day", first: str =
     """
     if baseline == "prior_day":
         days = (day_closings(snapshots)
-                .withColumn("prev_sold", F.lag("cum_sold").over(BY_SHOW))
-                .withColumn("prev_revenue", F.lag("cum_revenue").over(BY_SHOW))
-                .withColumn("first_observation", F.row_number().over(BY_SHOW) == 1))
+                .withColumn("prev_sold", F.lag("cum_sold").over(by_show()))
+                .withColumn("prev_revenue", F.lag("cum_revenue").over(by_show()))
+                .withColumn("first_observation", F.row_number().over(by_show()) == 1))
     elif baseline == "prior_snapshot":
         days = _prior_snapshot_baseline(snapshots)
     else:
@@ -199,8 +208,8 @@ def merge_ledger(stored: DataFrame, computed: DataFrame, now: Column | None = No
 def with_running_totals(daily: DataFrame) -> DataFrame:
     """Cumulative tickets and revenue per show in date order, null counted as 0."""
     return (daily
-            .withColumn("cum_sold", F.sum(F.coalesce("sold", F.lit(0))).over(RUNNING).cast("bigint"))
-            .withColumn("cum_revenue", F.sum(F.coalesce("revenue", F.lit(0))).over(RUNNING)
+            .withColumn("cum_sold", F.sum(F.coalesce("sold", F.lit(0))).over(running()).cast("bigint"))
+            .withColumn("cum_revenue", F.sum(F.coalesce("revenue", F.lit(0))).over(running())
                         .cast("decimal(18,2)")))
 
 
@@ -245,7 +254,8 @@ def one_per_capture(snapshots: DataFrame) -> DataFrame:
     """One snapshot row per capture_id: repeats count once, and differing rows of one
     capture resolve to the latest ingested_at, then the greatest cum_sold."""
     cols = [c for c in snapshots.columns if c != "capture_id"]
-    pick = F.max_by(F.struct(*cols), F.struct("ingested_at", "cum_sold")).alias("r")
+    ties = [c for c in cols if c not in ("ingested_at", "cum_sold")]
+    pick = F.max_by(F.struct(*cols), F.struct("ingested_at", "cum_sold", *ties)).alias("r")
     return (snapshots.groupBy("capture_id").agg(pick)
             .select("capture_id", *[F.col(f"r.{c}").alias(c) for c in cols]))
 

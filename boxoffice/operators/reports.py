@@ -25,7 +25,6 @@ DEFAULT_PROFILE = "auto_es"
 MONTH_FIRST_VENDORS = ["entradas_azteca"]
 
 KEY = ["capture_id", "table_no", "row_no"]
-ROW_ORDER = Window.partitionBy("capture_id", "table_no")
 
 
 def section_is(section: str) -> Column:

@@ -49,13 +49,10 @@ def snapshot_daily_deltas(spark: SparkSession, base: str, baseline: str = "prior
 
 def business_day_assignment(spark: SparkSession, base: str) -> DataFrame:
     """Each capture's business day: the dashboard's refresh date, else the local date."""
-    snaps = Tables(spark, base).snapshots
-    pick = F.max_by(F.struct("show_id", "refresh_date", "captured_at"),
-                    F.struct("ingested_at", "cum_sold")).alias("r")
-    one = snaps.groupBy("capture_id").agg(pick)
-    return one.select("capture_id", F.col("r.show_id").alias("show_id"),
-                      business_day("r.refresh_date", "r.captured_at").alias("sale_date"),
-                      F.col("r.refresh_date").isNotNull().alias("from_refresh"))
+    one = L.one_per_capture(Tables(spark, base).snapshots)
+    return one.select("capture_id", "show_id",
+                      business_day("refresh_date", "captured_at").alias("sale_date"),
+                      F.col("refresh_date").isNotNull().alias("from_refresh"))
 
 
 def vendor_daily_revenue(spark: SparkSession, base: str) -> DataFrame:

@@ -103,7 +103,7 @@ def price_carry_forward(spark: SparkSession, base: str) -> DataFrame:
     daily = L.latest_stored_rows(Tables(spark, base).daily_sales)
     day_price = F.when((F.col("sold") > 0) & (F.col("revenue") > 0),
                        half_even_ratio(F.col("revenue"), F.col("sold"), 0))
-    price = F.last("day_price", ignorenulls=True).over(L.RUNNING)
+    price = F.last("day_price", ignorenulls=True).over(L.running())
     filled = (F.when(F.col("cum_revenue") > 0, F.col("cum_revenue"))
               .when(F.col("price").isNotNull(), F.col("cum_sold") * F.col("price"))
               .otherwise(F.col("cum_revenue")))
@@ -135,7 +135,7 @@ PRICE_BOUNDS = (1000, 1000000)
 def price_out_of_bounds(amount, count, bounds=PRICE_BOUNDS):
     """True when both terms are non-zero and |amount / count| lies outside bounds;
     null operands give false."""
-    ratio = F.abs(amount.cast("decimal(38,6)") / count)
+    ratio = F.abs(F.try_divide(amount.cast("decimal(28,4)"), count.cast("decimal(20,4)")))
     test = (amount != 0) & (count != 0) & ((ratio < bounds[0]) | (ratio > bounds[1]))
     return F.coalesce(test, F.lit(False))
 
