@@ -3,7 +3,7 @@
 No table format (Delta, Iceberg) is assumed to be installed, so a table is a folder of
 immutable version folders plus numbered manifests:
 
-    <table>/v00000003/_part=<value>/part-*.parquet    data written by version 3
+    <table>/v00000003-<id>/_part=<value>/part-*.parquet    data written by version 3
     <table>/_manifests/00000003.json                 which folders make up version 3
 
 A writer writes its data first and publishes the manifest last (written under a
@@ -16,6 +16,7 @@ is assumed.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,7 +95,9 @@ class VersionedTable:
     # -- writing -----------------------------------------------------------------
     def _write_version(self, df: DataFrame, partition_by: str | None) -> tuple[int, dict[str, list[str]]]:
         version = self.version() + 1
-        folder = f"v{version:08d}"
+        # A unique folder per attempt: a write that failed before publishing leaves an
+        # unreferenced folder, and the retry never collides with it.
+        folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
         target = f"{self.path}/{folder}"
         if partition_by:
             (df.withColumn(PART, F.col(partition_by).cast("string"))

@@ -26,7 +26,7 @@ from ..operators import ledger as L
 from ..sinks.store import VersionedTable
 from ..sources.tables import SCHEMAS
 
-LEDGER_BUCKETS = 64
+LEDGER_BUCKETS = 16
 
 
 def _bucket(col: str = "show_id"):
