@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import local_date, numeric_date, refresh_timestamp, spanish_datetime
 from ..functions.text import lower_key, strip_ws, upper_key
+from ..operators import dashboards as D
 from ..operators import ledger as L
 from ..operators import matching as M
 from ..operators import reports as R
@@ -19,6 +20,7 @@ from ..sinks.store import VersionedTable
 from ..sources import payloads as P
 from ..sources.html import parse_pages, page_tables, table_rows
 from ..sources.tables import Tables
+from ..sources.widgets import MAY_HOLD_METRICS, MAY_HOLD_PANELS, MAY_HOLD_WIDGETS, widget_pages
 from .catalog import new_show_id
 from .stored import show_bucket, validation_flags
 
@@ -408,3 +410,28 @@ def rollforward_ledger_job(spark: SparkSession, base: str, store: str | None = N
                                                           partition_by="bucket")
     return written.select("show_id", "sale_date", "sold", "revenue", "cum_sold", "cum_revenue", "available",
                           "occupancy_pct", "flags")
+
+
+# -- dashboard widgets and panels ---------------------------------------------------
+
+def _widget_pages(spark: SparkSession, base: str, may_hold: str) -> DataFrame:
+    caps = Tables(spark, base).captures.where(F.col("kind").startswith("html"))
+    return widget_pages(caps, may_hold)
+
+
+def kpi_widgets(spark: SparkSession, base: str) -> DataFrame:
+    """One wide row of widget figures per page (stored copies of a page count once)."""
+    pages = _widget_pages(spark, base, MAY_HOLD_WIDGETS)
+    return D.kpi_rows(pages).dropDuplicates(["capture_id"])
+
+
+def dashboard_panels(spark: SparkSession, base: str) -> DataFrame:
+    """Every dashboard panel classified and described, one row per panel."""
+    pages = _widget_pages(spark, base, MAY_HOLD_PANELS)
+    return D.panel_rows(pages).dropDuplicates(["capture_id", "panel_no"])
+
+
+def panel_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct numeric texts per page and panel title in first-seen order."""
+    pages = _widget_pages(spark, base, MAY_HOLD_METRICS)
+    return D.panel_metric_rows(pages).dropDuplicates(["capture_id", "context"])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import lower_key, safe_file_name, strip_ws
+from ..operators import performances as PF
 from ..operators import reports as R
 from ..session import store_root
 from ..sinks.files import write_documents
@@ -153,3 +154,22 @@ def report_export_job(spark: SparkSession, base: str, folder: str | None = None)
     out = folder or store_root(spark, base, "report_export")
     written = write_documents(docs, out)
     return written.select("capture_id", "vendor", "records", "file_name")
+
+
+def function_code_decoding(spark: SparkSession, base: str) -> DataFrame:
+    """Every performance code the reports name, split into letters, date and time,
+    with the letters looked up in the artist dictionary."""
+    t = Tables(spark, base)
+    return PF.decode_function_codes(PF.performance_codes(t.report_rows), t.artists)
+
+
+def performance_parent_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Report rows with the performance header (code or date) they fall under."""
+    rows = _rows(spark, base)
+    return PF.attach_parent(rows).select(*R.KEY, "vendor", "section", "cells", "parent_text",
+                                         "parent_kind", "parent_code", "parent_date")
+
+
+def day_columns_unpivot(spark: SparkSession, base: str) -> DataFrame:
+    """Tables with one column per day turned into one row per day."""
+    return PF.unpivot_day_columns(_rows(spark, base))
