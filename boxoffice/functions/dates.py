@@ -95,14 +95,17 @@ def written_date_shape(text) -> Column:
     return F.coalesce(fold_key(text).rlike(WRITTEN_DATE), F.lit(False))
 
 
-def spanish_datetime(text, default_year: Column, default_time: str = "21:00") -> tuple[Column, Column]:
+def spanish_datetime(text, default_year: Column, default_time: str = "21:00",
+                     folded: bool = False) -> tuple[Column, Column]:
     """Spanish written date (optional weekday, names or abbreviations, ranges).
 
     In 'desde ... hasta el ...' the end is taken. A missing year comes from
     ``default_year``, a missing time from ``default_time``. Returns
     (timestamp_ntz, reject_reason) with 'bad_month' for an unknown month word.
+    Pass ``folded=True`` when ``text`` is already a column of :func:`fold_key`
+    output, so the folding is not repeated inside every extraction.
     """
-    s = fold_key(text)
+    s = col_(text) if folded else fold_key(text)
     s = F.when(F.instr(s, "hasta") > 0, F.substring_index(s, "hasta", -1)).otherwise(s)
     day = F.regexp_extract(s, WRITTEN_DATE, 1)
     word = F.regexp_extract(s, WRITTEN_DATE, 2)

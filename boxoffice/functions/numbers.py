@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .text import col_, strip_ws
@@ -106,3 +106,36 @@ def half_even_ratio(numerator: Column, denominator: Column, places: int = 2) ->
     num = numerator.cast("decimal(28,4)")
     den = denominator.cast("decimal(20,4)")
     return F.bround(F.try_divide(num, F.when(den != 0, den)), places)
+
+
+def with_number(df: DataFrame, text, name: str, profile, kind: str = "number",
+                profiles: tuple[str, ...] = ("auto_es",)) -> DataFrame:
+    """Add ``name`` (the parsed value) and ``name + '_rejected'`` to ``df``.
+
+    The same parse as :func:`parse_number` (``kind`` 'count' also as
+    :func:`parse_count`, 'money' as :func:`parse_money`), with the profile chosen per
+    row by the string Column ``profile`` among ``profiles``. The cleaned text and
+    its canonical form are added as columns of their own first: every later test
+    then reads a column instead of repeating the regular expressions that made it,
+    which keeps the generated code of wide parses small and each expression
+    evaluated once per row.
+    """
+    raw, clean, canon, num = (f"_{name}_{x}" for x in ("raw", "clean", "canon", "num"))
+    out = df.withColumn(raw, strip_ws(col_(text)))
+    out = out.withColumn(clean, F.regexp_replace(F.regexp_replace(F.col(raw), r"(?U)\s+", ""), r"^\$", ""))
+    choice = None
+    for p in reversed(profiles):
+        form = _canonical(F.col(clean), p)
+        choice = form if choice is None else F.when(profile == p, form).otherwise(choice)
+    out = out.withColumn(canon, choice)
+    missing = F.col(raw).isNull() | F.lower(F.col(raw)).isin(MISSING_TOKENS)
+    ok = ~missing & F.coalesce(F.col(canon).rlike(CANONICAL), F.lit(False))
+    out = out.withColumn(num, F.when(ok, F.col(canon).try_cast("decimal(38,6)")))
+    if kind == "count":
+        good = F.col(num).isNotNull() & (F.col(num) == F.floor(F.col(num)))
+        value = F.when(good, F.col(num).cast("bigint"))
+    else:
+        good = F.col(num).isNotNull()
+        value = F.col(num).cast("decimal(18,2)") if kind == "money" else F.col(num)
+    out = out.withColumn(name, value).withColumn(f"{name}_rejected", ~missing & ~good)
+    return out.drop(raw, clean, canon, num)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import local_date, numeric_date, spanish_datetime, written_date_shape
 from ..functions.text import strip_accents, strip_ws
-from .reports import MONTH_FIRST_VENDORS, first_nonempty, is_total_text, parse_by_vendor, section_is
+from .reports import MONTH_FIRST_VENDORS, first_nonempty, is_total_text, section_is, with_vendor_number
 
 # Letters, then the date as yyyyMMdd, then the time as HHmm.
 PERFORMANCE_CODE = r"^([A-Z]+)(\d{8})(\d{4})$"
@@ -220,13 +220,13 @@ def unpivot_day_columns(rows: DataFrame, min_days: int = 2) -> DataFrame:
         "capture_id", "vendor", "table_no", "row_no", "first_cell", F.col("z.column_no").alias("column_no"),
         F.col("z.header").alias("header"), F.col("z.sale_date").alias("sale_date"),
         strip_ws(F.col("z.value_text")).alias("value_text"))
-    value, rejected = parse_by_vendor(F.col("value_text"), F.col("vendor"), "count")
+    parsed = with_vendor_number(day_cols, F.col("value_text"), "value", "count")
     label_is_day = F.coalesce(strip_ws("first_cell").rlike(DAY_SHAPE), F.lit(False))
-    return day_cols.select(
+    return parsed.select(
         "capture_id", "vendor", "table_no", "row_no",
         F.when(~label_is_day, strip_ws("first_cell")).alias("label"), "column_no", "header",
-        "sale_date", "value_text", value.cast("bigint").alias("value"),
-        F.when(rejected, F.lit("bad_number")).alias("reject_reason"))
+        "sale_date", "value_text", "value",
+        F.when(F.col("value_rejected"), F.lit("bad_number")).alias("reject_reason"))
 
 
 def performance_codes(report_rows: DataFrame) -> DataFrame:

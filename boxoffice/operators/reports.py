@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import numeric_date, spanish_datetime, written_date_shape
-from ..functions.numbers import parse_count, parse_money
+from ..functions.numbers import parse_count, parse_money, with_number
 from ..functions.text import lower_key, strip_accents, strip_ws
 
 # Cell positions of the daily-with-cumulative layout.
@@ -72,19 +72,23 @@ MEASURES = [("sold", "sold_text", "count"), ("amount", "amount_text", "money"),
             ("cum_sold", "cum_sold_text", "count"), ("cum_amount", "cum_amount_text", "money")]
 
 
+def with_vendor_number(df: DataFrame, text: Column, name: str, kind: str) -> DataFrame:
+    """Add ``name`` and ``name + '_rejected'``: ``text`` parsed under the row vendor's
+    number profile ('count' must be whole, 'money' has two places)."""
+    profiles = tuple(sorted(set(VENDOR_PROFILES.values()) | {DEFAULT_PROFILE}))
+    return with_number(df, text, name, vendor_profile(F.col("vendor")), kind, profiles)
+
+
 def typed_measures(layout_rows: DataFrame) -> DataFrame:
     """Add typed sold, amount, cum_sold, cum_amount and a reject_reason naming the
     first field whose text is neither a number nor a no-value token."""
     out = layout_rows
-    reason = None
     for name, src, kind in MEASURES:
-        value, rejected = parse_by_vendor(F.col(src), F.col("vendor"), kind)
-        out = out.withColumn(name, value.cast("bigint" if kind == "count" else "decimal(18,2)"))
-        out = out.withColumn(f"_rej_{name}", rejected)
+        out = with_vendor_number(out, F.col(src), name, kind)
+    reason = F.lit(None).cast("string")
     for name, _, _ in reversed(MEASURES):
-        reason = F.when(F.col(f"_rej_{name}"), F.lit(name)) if reason is None else \
-            F.when(F.col(f"_rej_{name}"), F.lit(name)).otherwise(reason)
-    return out.withColumn("reject_reason", reason).drop(*[f"_rej_{n}" for n, _, _ in MEASURES])
+        reason = F.when(F.col(f"{name}_rejected"), F.lit(name)).otherwise(reason)
+    return out.withColumn("reject_reason", reason).drop(*[f"{n}_rejected" for n, _, _ in MEASURES])
 
 
 def typed_dates(layout_rows: DataFrame) -> DataFrame:

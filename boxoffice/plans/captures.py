@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import local_date, numeric_date, refresh_timestamp, spanish_datetime
-from ..functions.text import lower_key, strip_ws, upper_key
+from ..functions.text import fold_key, lower_key, strip_ws, upper_key
 from ..operators import dashboards as D
 from ..operators import ledger as L
 from ..operators import matching as M
@@ -353,12 +353,19 @@ def report_day_rows(pages: DataFrame) -> DataFrame:
     heads = heads.withColumn("day", F.coalesce(F.to_date(ts), local_date("captured_at")))
     rows = table_rows(pages).where(R.section_is("daily cum"))
     named = R.apply_layout(rows, R.DAILY_CUM_FIELDS).join(heads.select("capture_id", "day"), "capture_id")
-    typed = R.typed_measures(named)
+    # Date the rows first and keep the report day's rows only, so the number parser
+    # runs on those rows alone.
+    folded = named.withColumn("_folded", fold_key("date_text"))
     numeric, _ = numeric_date(F.col("date_text"), F.col("vendor").isin(R.MONTH_FIRST_VENDORS))
-    written, _ = spanish_datetime(F.col("date_text"), F.year("day"))
-    typed = typed.withColumn("row_date", F.coalesce(numeric, F.to_date(written)))
-    day_figs = (typed.where(F.col("row_date") == F.col("day"))
-                .groupBy("capture_id").agg(F.max_by(F.struct("sold", "amount"), "row_no").alias("f")))
+    written, _ = spanish_datetime(F.col("_folded"), F.year("day"), folded=True)
+    dated = folded.withColumn("row_date", F.coalesce(numeric, F.to_date(written))).drop("_folded")
+    typed = R.typed_measures(dated.where(F.col("row_date") == F.col("day")))
+    # One ordering key per row, so both figures come from the same row and the
+    # aggregation buffer stays fixed-width (hash aggregation, no sort).
+    last_row = F.col("table_no").cast("long") * (1 << 32) + F.col("row_no")
+    day_figs = typed.groupBy("capture_id").agg(
+        F.struct(F.max_by("sold", last_row).alias("sold"), F.max_by("amount", last_row).alias("amount"))
+        .alias("f"))
     with_table = rows.select("capture_id").distinct()
     return (heads.join(with_table, "capture_id", "left_semi").join(day_figs, "capture_id", "left")
             .select("capture_id", "vendor", "captured_at", "title", "day",

@@ -81,11 +81,11 @@ def fallback_totals(spark: SparkSession, base: str) -> DataFrame:
     s2 = typed.where(~F.col("is_total")).groupBy("capture_id").agg(
         F.sum("sold").alias("sold_2"), F.sum("amount").alias("rev_2"))
     zones = rows.where(R.section_is("zones") & R.is_total_text(R.first_nonempty(F.col("cells"))))
-    z_sold, _ = R.parse_by_vendor(strip_ws(F.get("cells", 4)), F.col("vendor"), "count")
-    z_rev, _ = R.parse_by_vendor(strip_ws(F.get("cells", 9)), F.col("vendor"), "money")
+    zones = R.with_vendor_number(zones, strip_ws(F.get("cells", 4)), "z_sold", "count")
+    zones = R.with_vendor_number(zones, strip_ws(F.get("cells", 9)), "z_rev", "money")
     s3 = zones.groupBy("capture_id").agg(
-        F.max_by(z_sold, F.struct("table_no", "row_no")).alias("sold_3"),
-        F.max_by(z_rev, F.struct("table_no", "row_no")).alias("rev_3"))
+        F.max_by("z_sold", F.struct("table_no", "row_no")).alias("sold_3"),
+        F.max_by("z_rev", F.struct("table_no", "row_no")).alias("rev_3"))
     caps = rows.select("capture_id").distinct()
     j = caps.join(s1, "capture_id", "left").join(s2, "capture_id", "left").join(s3, "capture_id", "left")
 
