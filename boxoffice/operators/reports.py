@@ -117,28 +117,40 @@ def normalize_header(h: Column) -> Column:
     return F.regexp_replace(s, r"^_+|_+$", "")
 
 
-def header_names(headers: Column) -> Column:
-    """Normalised, unique names: empty names become columna_N (N from 1) and later uses
-    of a name get _1, _2 in order. A name that still collides with an earlier one gets
-    its position appended, so the names are always distinct."""
-    base = F.transform(headers, lambda h, i: F.when(normalize_header(h) == "",
-                                                    F.concat(F.lit("columna_"), (i + 1).cast("string")))
-                       .otherwise(normalize_header(h)))
-    first = F.transform(base, lambda n, i: F.when(
-        F.size(F.filter(F.slice(base, 1, i), lambda m: m == n)) > 0,
-        F.concat(n, F.lit("_"), F.size(F.filter(F.slice(base, 1, i), lambda m: m == n)).cast("string")))
-        .otherwise(n))
-    return F.transform(first, lambda n, i: F.when(
-        F.exists(F.slice(first, 1, i), lambda m: m == n),
+def with_header_names(df: DataFrame, headers: str = "headers", out: str = "names") -> DataFrame:
+    """Add ``out``: normalised, unique header names. Empty names become columna_N (N from
+    1) and later uses of a name get _1, _2 in order; a name that still collides with an
+    earlier one gets _pN, N its position, so the names are always distinct.
+
+    Each stage is its own column and is read several times by the next one, so Catalyst
+    keeps the stages apart and every header is normalised once per row instead of once
+    per comparison."""
+    base = F.transform(F.transform(F.col(headers), normalize_header), lambda n, i: F.when(
+        n == "", F.concat(F.lit("columna_"), (i + 1).cast("string"))).otherwise(n))
+    df = df.withColumn("_names_base", base)
+    b = F.col("_names_base")
+    earlier = F.transform(b, lambda n, i: F.size(F.filter(F.slice(b, 1, i), lambda m: m == n)))
+    df = df.withColumn("_names_seen", earlier)
+    numbered = F.zip_with(b, F.col("_names_seen"), lambda n, c: F.when(
+        c > 0, F.concat(n, F.lit("_"), c.cast("string"))).otherwise(n))
+    df = df.withColumn("_names_numbered", numbered)
+    u = F.col("_names_numbered")
+    unique = F.transform(u, lambda n, i: F.when(
+        F.exists(F.slice(u, 1, i), lambda m: m == n),
         F.concat(n, F.lit("_p"), (i + 1).cast("string"))).otherwise(n))
+    return df.withColumn(out, unique).drop("_names_base", "_names_seen", "_names_numbered")
 
 
-def header_record(headers: Column, cells: Column) -> Column:
-    """map(name -> cell) keyed by header_names; missing cells map to null."""
-    names = header_names(headers)
-    values = F.transform(names, lambda _, i: F.get(cells, i))
-    return F.when(F.size(headers) == 0, F.create_map().cast("map<string,string>")) \
+def with_header_record(df: DataFrame, headers: str = "headers", cells: str = "cells",
+                       out: str = "record") -> DataFrame:
+    """Add ``out``: map(name -> cell) keyed by the unique header names; missing cells map
+    to null and a row without headers gets an empty map."""
+    df = with_header_names(df, headers, "_record_names")
+    names = F.col("_record_names")
+    values = F.transform(names, lambda _, i: F.get(F.col(cells), i))
+    record = F.when(F.size(headers) == 0, F.create_map().cast("map<string,string>")) \
         .otherwise(F.map_from_arrays(names, values))
+    return df.withColumn(out, record).drop("_record_names")
 
 
 def first_nonempty(cells: Column) -> Column:

@@ -115,7 +115,7 @@ def counts_amounts_alignment(spark: SparkSession, base: str) -> DataFrame:
 def header_records(spark: SparkSession, base: str) -> DataFrame:
     """Each report row as a map from normalised, de-duplicated header names to cells."""
     rows = _rows(spark, base)
-    return rows.select(*R.KEY, R.header_record(F.col("headers"), F.col("cells")).alias("record"))
+    return R.with_header_record(rows.select(*R.KEY, "headers", "cells")).select(*R.KEY, "record")
 
 
 def report_row_classes(spark: SparkSession, base: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from boxoffice.operators import ledger as L
 from boxoffice.operators import matching as M
-from boxoffice.operators.reports import header_names, header_record
+from boxoffice.operators.reports import with_header_names, with_header_record
 from boxoffice.operators.titles import split_titles
 from boxoffice.sources.html import parse_page
 from boxoffice.sources.tables import SCHEMAS
@@ -137,8 +137,7 @@ def test_title_rules(spark):
 def test_header_records_never_repeat_keys(spark):
     df = spark.createDataFrame([(["Código", "Código", "", "Año", "a", "a_1"], ["1", "2", "3"])],
                                "headers array<string>, cells array<string>")
-    row = df.select(header_names(F.col("headers")).alias("n"),
-                    header_record(F.col("headers"), F.col("cells")).alias("r")).first()
+    row = with_header_record(with_header_names(df, "headers", "n"), "headers", "cells", "r").first()
     assert row["n"][:4] == ["código", "código_1", "columna_3", "ano"]
     assert len(set(row["n"])) == len(row["n"])
     assert row["r"]["código_1"] == "2" and row["r"]["ano"] is None
