@@ -1,11 +1,11 @@
 """Matching observations to catalogue shows and names to dictionaries.
 
-Equality tiers are equi-joins. Containment tiers are evaluated on distinct names
-only: the distinct observed names of a vendor are paired with the distinct catalogue
-names of that vendor (both bounded by the number of artists, not by the number of
-rows), and the matching name pairs are then equi-joined back to the rows. Fixed
-dictionaries (tracked artists, excluded phrases) are broadcast after their size is
-checked.
+Equality tiers are equi-joins. Containment tiers are equi-joins too: each name is cut
+into its substrings of exactly the lengths the other side's names have, and those
+substrings are joined to the names (``contained_pairs``). Every joined row is a real
+occurrence, so the work grows with name lengths and true matches, never with the
+number of name pairs in a vendor, date or dictionary. Names are compared distinct,
+then the matching name pairs are equi-joined back to the rows.
 """
 
 from __future__ import annotations
@@ -15,16 +15,31 @@ from pyspark.sql import functions as F
 
 from ..functions.text import collapse_ws, contains_literal, lower_key, strip_ws, upper_key
 
-# Largest dictionary that is broadcast to every task for a containment test.
-MAX_BROADCAST_DICTIONARY_ROWS = 100_000
+def contained_pairs(haystacks: DataFrame, needles: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct (keys..., hay, needle) where the non-empty ``needle`` occurs in ``hay``.
 
+    ``haystacks`` has columns ``keys`` and ``hay``, ``needles`` has ``keys`` and
+    ``needle``; rows with a null key or an empty text never match. Each distinct
+    haystack is cut into its substrings of exactly the lengths that needles have, and
+    the substrings are equi-joined to the distinct needles on keys and text. The list
+    of distinct needle lengths is read on the driver; it has at most as many entries
+    as the longest needle has characters, whatever the number of rows.
+    """
+    n = needles.select(*keys, "needle").where(F.length("needle") > 0).distinct()
+    lengths = sorted(r[0] for r in n.select(F.length("needle")).distinct().collect())
+    h = haystacks.select(*keys, "hay").where(F.length("hay") > 0).distinct()
+    if not lengths:
+        return h.withColumn("needle", F.col("hay")).limit(0)
+    size = F.length("hay")
+
+    def cuts_of(k: Column) -> Column:
+        starts = F.when(size >= k, F.sequence(F.lit(1), size - k + 1)).otherwise(
+            F.array().cast("array<int>"))
+        return F.transform(starts, lambda p: F.substr(F.col("hay"), p, k))
 
-def checked_broadcast(df: DataFrame, limit: int = MAX_BROADCAST_DICTIONARY_ROWS) -> DataFrame:
-    """Broadcast ``df`` after proving it has at most ``limit`` rows."""
-    n = df.limit(limit + 1).count()
-    if n > limit:
-        raise ValueError(f"dictionary has more than {limit} rows; refusing to broadcast it")
-    return F.broadcast(df)
+    cuts = F.array_distinct(F.flatten(F.transform(F.array(*[F.lit(k) for k in lengths]), cuts_of)))
+    subs = h.select(*keys, "hay", F.explode(cuts).alias("needle"))
+    return subs.join(n, keys + ["needle"]).select(*keys, "hay", "needle")
 
 
 def catalogue_keys(shows: DataFrame) -> DataFrame:
@@ -46,27 +61,15 @@ def match_exact(obs: DataFrame, shows: DataFrame) -> DataFrame:
     return o.join(best, ["vendor", "artist_key", "show_date"], "left").drop("artist_key")
 
 
-def _name_pairs(obs_names: DataFrame, cat_names: DataFrame, keys: list[str], cond) -> DataFrame:
-    """Distinct observed names x distinct catalogue names sharing ``keys``, kept when
-    ``cond(observed, catalogue)`` holds."""
-    o = obs_names.alias("o")
-    c = cat_names.alias("c")
-    on = [F.col(f"o.{k}") == F.col(f"c.{k}") for k in keys]
-    joined = o.join(c, on + [cond(F.col("o.name"), F.col("c.name"))], "inner")
-    return joined.select(*[F.col(f"o.{k}").alias(k) for k in keys],
-                         F.col("o.name").alias("obs_name"), F.col("c.name").alias("cat_name"))
-
-
 def match_containing(obs: DataFrame, shows: DataFrame) -> DataFrame:
     """Catalogue shows of the same vendor and date whose lower-cased artist contains
     the observed one; the latest show_ts wins, then the smallest show_id."""
     cat = catalogue_keys(shows).where(F.col("show_date").isNotNull())
     o = obs.withColumn("obs_name", lower_key("artist"))
     keys = ["vendor", "show_date"]
-    pairs = _name_pairs(
-        o.where(F.length("obs_name") > 0).select(*keys, F.col("obs_name").alias("name")).distinct(),
-        cat.select(*keys, F.col("artist_lc").alias("name")).distinct(),
-        keys, lambda a, b: contains_literal(b, a))
+    pairs = contained_pairs(cat.select(*keys, F.col("artist_lc").alias("hay")),
+                            o.select(*keys, F.col("obs_name").alias("needle")), keys) \
+        .select(*keys, F.col("needle").alias("obs_name"), F.col("hay").alias("cat_name"))
     cands = (pairs.join(cat.withColumnRenamed("artist_lc", "cat_name"), keys + ["cat_name"])
              .groupBy(*keys, "obs_name")
              .agg(F.min_by("show_id", F.struct(-F.unix_micros(F.col("show_ts").cast("timestamp")),
@@ -89,10 +92,15 @@ def match_tiered(obs: DataFrame, shows: DataFrame) -> DataFrame:
     candidate wins and within it the latest show (nulls last), then smallest id."""
     cat = catalogue_keys(shows)
     o = obs.withColumn("obs_name", lower_key("artist")).withColumn("obs_venue", lower_key("venue"))
-    names = o.where(F.length("obs_name") > 0).select("vendor", F.col("obs_name").alias("name")).distinct()
-    cat_names = cat.where(F.length("artist_lc") > 0).select("vendor", F.col("artist_lc").alias("name")).distinct()
-    pairs = _name_pairs(names, cat_names, ["vendor"],
-                        lambda a, b: contains_literal(a, b) | contains_literal(b, a))
+    obs_names = o.select("vendor", F.col("obs_name").alias("name"))
+    cat_names = cat.select("vendor", F.col("artist_lc").alias("name"))
+    obs_inside = contained_pairs(cat_names.withColumnRenamed("name", "hay"),
+                                 obs_names.withColumnRenamed("name", "needle"), ["vendor"])
+    cat_inside = contained_pairs(obs_names.withColumnRenamed("name", "hay"),
+                                 cat_names.withColumnRenamed("name", "needle"), ["vendor"])
+    pairs = obs_inside.select("vendor", F.col("needle").alias("obs_name"), F.col("hay").alias("cat_name")) \
+        .unionByName(cat_inside.select("vendor", F.col("hay").alias("obs_name"),
+                                       F.col("needle").alias("cat_name"))).distinct()
     cands = (o.where(F.length("obs_name") > 0).select("vendor", "title", "obs_name", "obs_venue")
              .join(pairs, ["vendor", "obs_name"])
              .join(cat.withColumnRenamed("artist_lc", "cat_name"), ["vendor", "cat_name"]))
@@ -150,18 +158,23 @@ def canonicalize(names: DataFrame, dictionary: DataFrame, col: str = "artist") -
     """Dictionary form of each distinct name: an equal entry, else the first entry (by
     position) containing the name, else the first entry contained in it, else the
     trimmed name. Comparisons ignore case and surrounding white space."""
-    d = checked_broadcast(dictionary.select("position", "name", lower_key("name").alias("entry_lc")))
+    d = dictionary.select("position", "name", lower_key("name").alias("entry_lc"))
     n = names.select(col).distinct().withColumn("name_lc", lower_key(col))
-    hit_rank = (F.when(F.col("entry_lc") == F.col("name_lc"), 1)
-                .when(contains_literal(F.col("entry_lc"), F.col("name_lc")), 2)
-                .when(contains_literal(F.col("name_lc"), F.col("entry_lc")), 3))
-    cond = (F.length("name_lc") > 0) & (
-        (F.col("entry_lc") == F.col("name_lc"))
-        | contains_literal(F.col("entry_lc"), F.col("name_lc"))
-        | contains_literal(F.col("name_lc"), F.col("entry_lc")))
-    hits = (n.join(d, cond, "inner").withColumn("rule", hit_rank)
-            .groupBy(col).agg(F.min_by("name", F.struct("rule", "position")).alias("entry")))
-    return (n.join(hits, col, "left")
+    entries = d.select(F.col("entry_lc").alias("text"))
+    keys = n.select(F.col("name_lc").alias("text"))
+    name_in_entry = contained_pairs(entries.withColumnRenamed("text", "hay"),
+                                    keys.withColumnRenamed("text", "needle"), []) \
+        .select(F.col("needle").alias("name_lc"), F.col("hay").alias("entry_lc"), F.lit(2).alias("rule"))
+    entry_in_name = contained_pairs(keys.withColumnRenamed("text", "hay"),
+                                    entries.withColumnRenamed("text", "needle"), []) \
+        .select(F.col("hay").alias("name_lc"), F.col("needle").alias("entry_lc"), F.lit(3).alias("rule"))
+    rule = F.when(F.col("name_lc") == F.col("entry_lc"), 1).otherwise(F.col("rule"))
+    pairs = (name_in_entry.unionByName(entry_in_name)
+             .groupBy("name_lc", "entry_lc").agg(F.min("rule").alias("rule"))
+             .select("name_lc", "entry_lc", rule.alias("rule")))
+    hits = (pairs.join(d, "entry_lc")
+            .groupBy("name_lc").agg(F.min_by("name", F.struct("rule", "position")).alias("entry")))
+    return (n.join(hits, "name_lc", "left")
             .select(col, F.coalesce("entry", strip_ws(col)).alias("canonical"),
                     F.col("entry").isNotNull().alias("matched")))
 
@@ -170,20 +183,27 @@ def keep_listed(rows: DataFrame, dictionary: DataFrame, col: str = "artist",
                 mode: str = "contains") -> DataFrame:
     """Rows whose ``col`` equals (exact) or contains / is contained in (contains) an
     entry of the dictionary; each row once."""
-    d = checked_broadcast(dictionary.select(lower_key("name").alias("entry_lc")).distinct())
-    names = rows.select(lower_key(col).alias("name_lc")).distinct().where(F.length("name_lc") > 0)
+    entries = dictionary.select(lower_key("name").alias("entry_lc")).where(F.length("entry_lc") > 0)
+    names = rows.select(lower_key(col).alias("name_lc")).where(F.length("name_lc") > 0)
     if mode == "exact":
-        cond = F.col("entry_lc") == F.col("name_lc")
+        kept = names.join(entries.withColumnRenamed("entry_lc", "name_lc"), "name_lc", "left_semi")
     elif mode == "contains":
-        cond = (contains_literal(F.col("entry_lc"), F.col("name_lc"))
-                | contains_literal(F.col("name_lc"), F.col("entry_lc")))
+        inside = contained_pairs(entries.select(F.col("entry_lc").alias("hay")),
+                                 names.select(F.col("name_lc").alias("needle")), []) \
+            .select(F.col("needle").alias("name_lc"))
+        around = contained_pairs(names.select(F.col("name_lc").alias("hay")),
+                                 entries.select(F.col("entry_lc").alias("needle")), []) \
+            .select(F.col("hay").alias("name_lc"))
+        kept = inside.unionByName(around)
     else:
         raise ValueError(f"unknown mode: {mode}")
-    kept = names.join(d, cond, "left_semi")
-    return rows.withColumn("name_lc", lower_key(col)).join(kept, "name_lc", "left_semi").drop("name_lc")
+    return rows.withColumn("name_lc", lower_key(col)).join(kept.distinct(), "name_lc", "left_semi") \
+        .drop("name_lc")
 
 
 def drop_listed(rows: DataFrame, phrases: DataFrame, col: str = "title") -> DataFrame:
     """Rows whose ``col`` contains none of the phrases, ignoring case."""
-    d = checked_broadcast(phrases.select(F.lower("phrase").alias("p")).where(F.length("p") > 0))
-    return rows.join(d, contains_literal(F.lower(F.col(col)), F.col("p")), "left_anti")
+    hit = contained_pairs(rows.select(F.lower(F.col(col)).alias("hay")),
+                          phrases.select(F.lower("phrase").alias("needle")), []) \
+        .select(F.col("hay").alias("_lc")).distinct()
+    return rows.withColumn("_lc", F.lower(F.col(col))).join(hit, "_lc", "left_anti").drop("_lc")

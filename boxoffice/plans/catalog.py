@@ -245,24 +245,36 @@ def catalog_upsert_job(spark: SparkSession, base: str, store: str | None = None)
 
 
 def duplicate_links(shows: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of catalogue rows that look like one performance: same
-    vendor and show date, and equal artists, or one artist inside the other with equal
-    venues (case and surrounding white space ignored)."""
+    """Edges (a, b) whose connected components are the groups of catalogue rows that
+    look like one performance: same vendor and show date, and equal artists, or one
+    artist inside the other with equal venues (case and surrounding white space
+    ignored).
+
+    Rows with an equal artist are linked to the smallest id of their group (a star,
+    not every pair). Containment is tested between distinct (vendor, date, venue,
+    artist) names by ``contained_pairs`` and links those names' smallest ids, which
+    the stars connect to every row carrying the name."""
     cat = M.catalogue_keys(shows).where(F.col("show_date").isNotNull())
-    a = cat.select("vendor", "show_date", F.col("show_id").alias("a"), F.col("artist_lc").alias("art_a"),
-                   F.col("venue_lc").alias("ven_a"))
-    b = cat.select("vendor", "show_date", F.col("show_id").alias("b"), F.col("artist_lc").alias("art_b"),
-                   F.col("venue_lc").alias("ven_b"))
-    same_artist = F.col("art_a") == F.col("art_b")
-    inside = ((contains_literal(F.col("art_a"), F.col("art_b")) | contains_literal(F.col("art_b"), F.col("art_a")))
-              & (F.col("ven_a") == F.col("ven_b")))
-    return a.join(b, ["vendor", "show_date"]).where((F.col("a") < F.col("b")) & (same_artist | inside)) \
-        .select("a", "b")
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 50) -> DataFrame:
+    group = ["vendor", "show_date", "artist_lc"]
+    heads = cat.where(F.col("artist_lc").isNotNull()).groupBy(*group).agg(F.min("show_id").alias("head"))
+    stars = (cat.join(heads, group).where(F.col("show_id") != F.col("head"))
+             .select(F.col("head").alias("a"), F.col("show_id").alias("b")))
+    place = ["vendor", "show_date", "venue_lc"]
+    names = (cat.where(F.col("artist_lc").isNotNull() & F.col("venue_lc").isNotNull())
+             .groupBy(*place, "artist_lc").agg(F.min("show_id").alias("head")))
+    inside = M.contained_pairs(names.select(*place, F.col("artist_lc").alias("hay")),
+                               names.select(*place, F.col("artist_lc").alias("needle")), place) \
+        .where(F.col("hay") != F.col("needle"))
+    outer = names.select(*place, F.col("artist_lc").alias("hay"), F.col("head").alias("a"))
+    inner = names.select(*place, F.col("artist_lc").alias("needle"), F.col("head").alias("b"))
+    contained = inside.join(outer, place + ["hay"]).join(inner, place + ["needle"]).select("a", "b")
+    return stars.unionByName(contained)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node id of each node's connected component, by repeated min-label
-    propagation over the edges until no label changes.
+    propagation over the edges until no label changes (labels only decrease, so the
+    loop ends after at most as many rounds as the longest shortest path).
 
     Each round is a join and an aggregation keyed by node; lineage is cut every round
     with a reliable checkpoint in the session's checkpoint folder.
@@ -271,7 +283,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 5
     und = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).checkpoint()
     labels = nodes.select(F.col("id"), F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = und.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), F.col("label").alias("offer"))
         best = offered.groupBy("id").agg(F.min("offer").alias("offer"))
@@ -282,8 +294,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 5
             F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def show_duplicate_clusters(spark: SparkSession, base: str) -> DataFrame:
