@@ -20,26 +20,23 @@ def contained_pairs(haystacks: DataFrame, needles: DataFrame, keys: list[str]) -
 
     ``haystacks`` has columns ``keys`` and ``hay``, ``needles`` has ``keys`` and
     ``needle``; rows with a null key or an empty text never match. Each distinct
-    haystack is cut into its substrings of exactly the lengths that needles have, and
-    the substrings are equi-joined to the distinct needles on keys and text. The list
-    of distinct needle lengths is read on the driver; it has at most as many entries
-    as the longest needle has characters, whatever the number of rows.
+    haystack is cut at every position into substrings of exactly the lengths that
+    needles have, and the cuts are equi-joined to the distinct needles on keys and
+    text, so a haystack of n characters gives n times that many rows whatever the
+    number of needles. The list of distinct needle lengths is read on the driver; it
+    has at most as many entries as the longest needle has characters.
     """
     n = needles.select(*keys, "needle").where(F.length("needle") > 0).distinct()
     lengths = sorted(r[0] for r in n.select(F.length("needle")).distinct().collect())
     h = haystacks.select(*keys, "hay").where(F.length("hay") > 0).distinct()
     if not lengths:
         return h.withColumn("needle", F.col("hay")).limit(0)
-    size = F.length("hay")
-
-    def cuts_of(k: Column) -> Column:
-        starts = F.when(size >= k, F.sequence(F.lit(1), size - k + 1)).otherwise(
-            F.array().cast("array<int>"))
-        return F.transform(starts, lambda p: F.substr(F.col("hay"), p, k))
-
-    cuts = F.array_distinct(F.flatten(F.transform(F.array(*[F.lit(k) for k in lengths]), cuts_of)))
-    subs = h.select(*keys, "hay", F.explode(cuts).alias("needle"))
-    return subs.join(n, keys + ["needle"]).select(*keys, "hay", "needle")
+    # Every start position, then one cut per needle length there; a cut running past
+    # the end is shorter, and if it equals a needle that needle does occur there.
+    starts = h.select(*keys, "hay", F.explode(F.sequence(F.lit(1), F.length("hay"))).alias("_start"))
+    cuts = starts.select(*keys, "hay", F.explode(F.array_distinct(F.array(
+        *[F.substr(F.col("hay"), F.col("_start"), F.lit(k)) for k in lengths]))).alias("needle"))
+    return cuts.join(n, keys + ["needle"]).select(*keys, "hay", "needle").distinct()
 
 
 def catalogue_keys(shows: DataFrame) -> DataFrame:

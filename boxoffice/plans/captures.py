@@ -15,7 +15,7 @@ from ..operators import ledger as L
 from ..operators import matching as M
 from ..operators import reports as R
 from ..operators.titles import split_titles
-from ..session import store_root
+from ..session import shared_root, store_root
 from ..sinks.store import VersionedTable
 from ..sources import payloads as P
 from ..sources.html import parse_pages, page_tables, table_rows
@@ -346,37 +346,49 @@ def history_ledger_job(spark: SparkSession, base: str, store: str | None = None)
 
 def report_day_rows(pages: DataFrame) -> DataFrame:
     """Report pages holding a Daily Cum table, with their report day and the table's
-    row for that day (0 when absent)."""
-    heads = pages.select("capture_id", "vendor", "captured_at", F.col("page.title").alias("title"),
-                         F.col("page.refresh_text").alias("refresh_text"))
-    ts, _ = refresh_timestamp(F.col("refresh_text"))
-    heads = heads.withColumn("day", F.coalesce(F.to_date(ts), local_date("captured_at")))
-    rows = table_rows(pages).where(R.section_is("daily cum"))
-    named = R.apply_layout(rows, R.DAILY_CUM_FIELDS).join(heads.select("capture_id", "day"), "capture_id")
-    # Date the rows first and keep the report day's rows only, so the number parser
-    # runs on those rows alone.
+    row for that day (0 when absent).
+
+    One pass over the parsed pages: the report day is worked out per page and carried
+    onto the page's exploded table rows, and one aggregation per page picks the day's
+    figures, so each page is parsed once and never joined back to itself."""
+    ts, _ = refresh_timestamp(F.col("page.refresh_text"))
+    dated = pages.select("capture_id", "vendor", "captured_at", "page",
+                         F.col("page.title").alias("title"),
+                         F.coalesce(F.to_date(ts), local_date("captured_at")).alias("day"))
+    rows = table_rows(dated, ("captured_at", "title", "day")).where(R.section_is("daily cum"))
+    cells = F.col("cells")
+    usable = (F.size(cells) >= len(R.DAILY_CUM_FIELDS)) & ~F.forall(cells, lambda c: strip_ws(c) == "")
+    named = rows.select("capture_id", "vendor", "captured_at", "title", "day", "table_no", "row_no",
+                        usable.alias("usable"),
+                        *[strip_ws(F.get(cells, i)).alias(name) for i, name in enumerate(R.DAILY_CUM_FIELDS)])
     folded = named.withColumn("_folded", fold_key("date_text"))
     numeric, _ = numeric_date(F.col("date_text"), F.col("vendor").isin(R.MONTH_FIRST_VENDORS))
     written, _ = spanish_datetime(F.col("_folded"), F.year("day"), folded=True)
-    dated = folded.withColumn("row_date", F.coalesce(numeric, F.to_date(written))).drop("_folded")
-    typed = R.typed_measures(dated.where(F.col("row_date") == F.col("day")))
-    # One ordering key per row, so both figures come from the same row and the
-    # aggregation buffer stays fixed-width (hash aggregation, no sort).
-    last_row = F.col("table_no").cast("long") * (1 << 32) + F.col("row_no")
-    day_figs = typed.groupBy("capture_id").agg(
-        F.struct(F.max_by("sold", last_row).alias("sold"), F.max_by("amount", last_row).alias("amount"))
-        .alias("f"))
-    with_table = rows.select("capture_id").distinct()
-    return (heads.join(with_table, "capture_id", "left_semi").join(day_figs, "capture_id", "left")
+    at_day = F.col("usable") & F.coalesce(F.coalesce(numeric, F.to_date(written)) == F.col("day"),
+                                          F.lit(False))
+    # Only the report day's rows keep their figure texts, so the number parser only
+    # works on those rows.
+    flagged = folded.withColumn("at_day", at_day).drop("_folded")
+    for name in ("sold_text", "amount_text", "cum_sold_text", "cum_amount_text"):
+        flagged = flagged.withColumn(name, F.when(F.col("at_day"), F.col(name)))
+    typed = R.typed_measures(flagged)
+    # One ordering key per row (null off the report day), so both figures come from
+    # the same row and the aggregation buffer stays fixed-width.
+    last_row = F.when(F.col("at_day"), F.col("table_no").cast("long") * (1 << 32) + F.col("row_no"))
+    return (typed.groupBy("capture_id", "vendor", "captured_at", "title", "day")
+            .agg(F.max_by("sold", last_row).alias("sold"), F.max_by("amount", last_row).alias("amount"))
             .select("capture_id", "vendor", "captured_at", "title", "day",
-                    F.coalesce("f.sold", F.lit(0)).cast("bigint").alias("sold"),
-                    F.coalesce("f.amount", F.lit(0)).cast("decimal(18,2)").alias("revenue")))
+                    F.coalesce("sold", F.lit(0)).cast("bigint").alias("sold"),
+                    F.coalesce("amount", F.lit(0)).cast("decimal(18,2)").alias("revenue")))
 
 
 def rollforward_rows(captures: DataFrame, shows: DataFrame, daily_sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(ledger rows, unmatched or ambiguous pages) for the HTML daily reports."""
     pages = parse_pages(distinct_captures(captures, ["html_report"]))
-    reports = split_titles(report_day_rows(pages))
+    # One small row per report page feeds the match, its self-join and two writes:
+    # checkpointed, so the pages are parsed once and a lost executor reparses nothing.
+    shared_root(captures.sparkSession)
+    reports = split_titles(report_day_rows(pages)).checkpoint()
     matched = M.match_unambiguous(reports, shows, "day")
     misses = matched.where(F.col("outcome") != "matched").select("capture_id", "vendor", "title", "day",
                                                                   "outcome")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.text import collapse_ws, contains_literal, lower_key, strip_accents, strip_ws, upper_key
 from ..operators import ledger as L
 from ..operators import matching as M
-from ..operators.titles import distinct_titles
+from ..operators.titles import distinct_titles, split_titles
 from ..session import shared_root, store_root
 from ..sinks.store import VersionedTable
 from ..sources.tables import SCHEMAS, Tables
@@ -146,10 +146,24 @@ def tracked_artist_filter(spark: SparkSession, base: str, mode: str = "contains"
     return M.keep_listed(t.shows.select("show_id", "artist"), t.artists, "artist", mode)
 
 
+def observed_titles(snapshots: DataFrame, split: bool = True) -> DataFrame:
+    """Distinct snapshot (vendor, title) pairs, split by the vendor's title rule unless
+    ``split`` is False, written as a checkpoint in the shared folder.
+
+    A match reads its observations in several branches (distinct names, needle
+    lengths, candidate pairs, the join back). The distinct titles are few next to the
+    snapshots, so they are computed once: the snapshots are scanned once and the title
+    rules run once per distinct title instead of being pushed below the distinct onto
+    every snapshot row."""
+    shared_root(snapshots.sparkSession)
+    pairs = snapshots.select("vendor", "title").distinct()
+    return (split_titles(pairs) if split else pairs).checkpoint()
+
+
 def excluded_title_filter(spark: SparkSession, base: str) -> DataFrame:
     """Distinct snapshot titles that contain no excluded phrase."""
     t = Tables(spark, base)
-    return M.drop_listed(t.snapshots.select("vendor", "title").distinct(), t.exclusions)
+    return M.drop_listed(observed_titles(t.snapshots, split=False), t.exclusions)
 
 
 def title_splitting(spark: SparkSession, base: str) -> DataFrame:
@@ -165,20 +179,20 @@ def show_matching_exact(spark: SparkSession, base: str) -> DataFrame:
 
 def show_matching_containing(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return M.match_containing(distinct_titles(t.snapshots), t.shows).select(
+    return M.match_containing(observed_titles(t.snapshots), t.shows).select(
         "vendor", "title", "show_id", "candidates")
 
 
 def show_matching_tiered(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return M.match_tiered(distinct_titles(t.snapshots), t.shows).select(
+    return M.match_tiered(observed_titles(t.snapshots), t.shows).select(
         "vendor", "title", "show_id", F.col("tier").cast("int"))
 
 
 def show_matching_unambiguous(spark: SparkSession, base: str,
                               as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, base)
-    return M.match_unambiguous(distinct_titles(t.snapshots), t.shows, as_of).select(
+    return M.match_unambiguous(observed_titles(t.snapshots), t.shows, as_of).select(
         "vendor", "title", "show_id", "outcome")
 
 
@@ -200,7 +214,7 @@ def show_upsert(spark: SparkSession, base: str, store: str | None = None) -> Dat
     the same input writes the same rows and creates nothing new.
     """
     t = Tables(spark, base)
-    obs = (distinct_titles(t.snapshots)
+    obs = (observed_titles(t.snapshots)
            .where(F.col("artist").isNotNull() & F.col("show_date").isNotNull())
            .select("vendor", upper_key("artist").alias("artist_key"), "show_date",
                    "artist", "venue", "city"))

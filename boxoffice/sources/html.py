@@ -221,17 +221,19 @@ def parse_pages(captures: DataFrame) -> DataFrame:
     return cols.mapInPandas(_parse_batches, PAGE_SCHEMA)
 
 
-def page_tables(pages: DataFrame) -> DataFrame:
-    """One row per table of each parsed page."""
-    return pages.select("capture_id", "vendor", "captured_at",
+def page_tables(pages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per table of each parsed page; ``carry`` names page columns to keep."""
+    extra = [c for c in carry if c not in ("capture_id", "vendor", "captured_at")]
+    return pages.select("capture_id", "vendor", "captured_at", *extra,
                         F.explode("page.tables").alias("t")).select(
-        "capture_id", "vendor", "captured_at", "t.*")
+        "capture_id", "vendor", "captured_at", *extra, "t.*")
 
 
-def table_rows(pages: DataFrame) -> DataFrame:
-    """One row per data row of each table, with its position and raw width."""
-    tables = page_tables(pages)
-    return tables.select("capture_id", "vendor", "table_no", "section", "headers",
+def table_rows(pages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per data row of each table, with its position and raw width;
+    ``carry`` names page columns to keep on every row."""
+    tables = page_tables(pages, carry)
+    return tables.select("capture_id", "vendor", *carry, "table_no", "section", "headers",
                          F.posexplode(F.arrays_zip("rows", "widths")).alias("row_no", "r")).select(
         "capture_id", "vendor", "table_no", "row_no", "section", "headers",
-        F.col("r.rows").alias("cells"), F.col("r.widths").alias("width"))
+        F.col("r.rows").alias("cells"), F.col("r.widths").alias("width"), *carry)
