@@ -100,7 +100,11 @@ class VersionedTable:
         folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
         target = f"{self.path}/{folder}"
         if partition_by:
+            # Rebalance on the partition value: AQE gathers each value's rows into few
+            # files and splits a value too large for one task, instead of every task
+            # writing a small file for every value it happens to hold.
             (df.withColumn(PART, F.col(partition_by).cast("string"))
+               .hint("rebalance", PART)
                .write.mode("errorifexists").partitionBy(PART).parquet(target))
             parts = {}
             for status in self._fs.listStatus(self._Path(target)):
