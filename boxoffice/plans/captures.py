@@ -236,6 +236,31 @@ def flatten_event_reports(spark: SparkSession, base: str) -> DataFrame:
         "sold", "revenue", "total_stock", "total_sold", "total_sales")
 
 
+def first_event_occurrences(captures: DataFrame) -> DataFrame:
+    """One row per (vendor, event id) of the events discovered in JSON payloads: the id
+    is the first non-empty of id, event_id and eventId (events without one are
+    dropped), and its first occurrence (earliest capture by captured_at, then
+    capture_id, then position in the payload) is kept, with the number of occurrences.
+
+    A partial aggregation keyed by (vendor, event id): each task sends at most one
+    candidate per id, so an id repeated in every capture never gathers in one place.
+    """
+    events = P.discovered_events(P.parsed_payloads(captures)).withColumn(
+        "event_id", P.event_identity(F.col("e")))
+    first = (events.where(F.col("event_id").isNotNull())
+             .groupBy("vendor", "event_id")
+             .agg(F.min(F.struct("captured_at", "capture_id", "pos")).alias("f"),
+                  F.count(F.lit(1)).alias("occurrences")))
+    return first.select("vendor", "event_id", F.col("f.capture_id").alias("capture_id"),
+                        F.col("f.pos").cast("int").alias("pos"), F.col("f.captured_at").alias("captured_at"),
+                        "occurrences")
+
+
+def event_identity_dedupe(spark: SparkSession, base: str) -> DataFrame:
+    """Events found in JSON payloads, each id once at its first occurrence."""
+    return first_event_occurrences(Tables(spark, base).captures)
+
+
 def merged_payloads(captures: DataFrame) -> DataFrame:
     """Shallow merge per (vendor, event code): for each top-level key, the value of the
     latest capture having it. Returns keys, the merged object and captures merged."""

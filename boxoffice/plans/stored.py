@@ -85,6 +85,26 @@ def latest_per_show(spark: SparkSession, base: str, k: int = 1) -> DataFrame:
             .select("show_id", "rank", "row_id", "sale_date", "cum_sold"))
 
 
+def show_first_days(spark: SparkSession, base: str, k: int = 7) -> DataFrame:
+    """Each show's first k sale days in the stored ledger (repeated days resolved to
+    their latest row), numbered from 1, with the day's tickets and revenue and the
+    totals since the first day: every show's opening on one axis, so launches can be
+    compared whatever their calendar dates.
+
+    The day numbering is the only function of its window, so ``day_no <= k`` is planned
+    as a window group limit (at most k rows per show leave a task); the running totals
+    are then taken over those k rows only.
+    """
+    daily = L.latest_stored_rows(Tables(spark, base).daily_sales)
+    by_show = Window.partitionBy("show_id").orderBy("sale_date")
+    first = daily.withColumn("day_no", F.row_number().over(by_show)).where(F.col("day_no") <= k)
+    run = by_show.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return first.select(
+        "show_id", F.col("day_no").cast("int"), "sale_date", "sold", "revenue",
+        F.sum(F.coalesce("sold", F.lit(0))).over(run).cast("bigint").alias("cum_sold"),
+        F.sum(F.coalesce("revenue", F.lit(0))).over(run).cast("decimal(18,2)").alias("cum_revenue"))
+
+
 def weekly_sales_velocity(spark: SparkSession, base: str) -> DataFrame:
     """Tickets and revenue of each show over the seven calendar days ending each day."""
     daily = L.latest_stored_rows(Tables(spark, base).daily_sales)

@@ -35,6 +35,18 @@ SELECT show_id, CAST(rank AS INTEGER) AS rank, row_id, sale_date, cum_sold FROM
 WHERE rank <= 1
 """
 
+SHOW_FIRST_DAYS_SQL = f"""
+WITH {RESOLVED_LEDGER},
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY sale_date) AS day_no FROM resolved)
+SELECT show_id, CAST(day_no AS INTEGER) AS day_no, sale_date, sold, revenue,
+       CAST(sum(coalesce(sold, 0)) OVER w AS BIGINT) AS cum_sold,
+       CAST(sum(coalesce(revenue, 0)) OVER w AS DECIMAL(18,2)) AS cum_revenue
+FROM numbered
+WHERE day_no <= 7
+WINDOW w AS (PARTITION BY show_id ORDER BY sale_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
 WEEKLY_SALES_VELOCITY_SQL = f"""
 WITH {RESOLVED_LEDGER}
 SELECT show_id, sale_date,
