@@ -19,7 +19,7 @@ from ..session import shared_root, store_root
 from ..sinks.store import VersionedTable
 from ..sources import payloads as P
 from ..sources.html import parse_pages, page_tables, table_rows
-from ..sources.tables import Tables
+from ..sources.tables import CAPTURE_RANK, Tables, one_per_capture, with_body_hash
 from ..sources.widgets import MAY_HOLD_METRICS, MAY_HOLD_PANELS, MAY_HOLD_WIDGETS, widget_pages
 from .catalog import new_show_id
 from .stored import show_bucket, validation_flags
@@ -30,13 +30,22 @@ EVENT_CODE = r"^[A-Z0-9]{6,}$"
 
 
 def distinct_captures(captures: DataFrame, kinds: list[str]) -> DataFrame:
-    """Captures of the given kinds, one row per capture_id (stored copies are
-    identical, so any copy serves)."""
-    return captures.where(F.col("kind").isin(kinds)).dropDuplicates(["capture_id"])
+    """Captures of the given kinds, one row per capture_id (see ``one_per_capture``)."""
+    return one_per_capture(with_body_hash(captures.where(F.col("kind").isin(kinds)))).drop("body_hash")
+
+
+def parsed_pages(captures: DataFrame, kinds: list[str]) -> DataFrame:
+    """HTML captures of the given kinds parsed, one row per capture_id.
+
+    Each page is parsed where it is read (carrying a hash of its body) and the copies
+    of a capture_id are resolved afterwards by ``one_per_capture``: copies are rare, so
+    this reparses a few pages instead of shuffling every raw HTML body to find them
+    (the parsed page keeps text, not markup)."""
+    return one_per_capture(parse_pages(captures.where(F.col("kind").isin(kinds))))
 
 
 def _pages(spark: SparkSession, base: str, kinds: list[str]) -> DataFrame:
-    return parse_pages(distinct_captures(Tables(spark, base).captures, kinds))
+    return parsed_pages(Tables(spark, base).captures, kinds)
 
 
 # -- inventories --------------------------------------------------------------------
@@ -61,10 +70,13 @@ def readable(kind, body):
 
 def load_outcome_report(spark: SparkSession, base: str) -> DataFrame:
     """Processed, successful and failed captures per vendor and kind."""
-    caps = Tables(spark, base).captures.dropDuplicates(["capture_id"])
-    ok = readable(F.col("kind"), F.col("body"))
-    return (caps.groupBy("vendor", "kind")
-            .agg(F.count(F.lit(1)).alias("processed"), F.count(F.when(ok, 1)).alias("ok"))
+    # Readability is decided where each row is read; only the small flagged rows are
+    # resolved to one per capture_id, never the bodies.
+    caps = with_body_hash(Tables(spark, base).captures).select(
+        "capture_id", *[c for c in CAPTURE_RANK if c != "body_hash"], "body_hash",
+        readable(F.col("kind"), F.col("body")).alias("readable"))
+    return (one_per_capture(caps).groupBy("vendor", "kind")
+            .agg(F.count(F.lit(1)).alias("processed"), F.count(F.when(F.col("readable"), 1)).alias("ok"))
             .withColumn("failed", F.col("processed") - F.col("ok")))
 
 
@@ -140,18 +152,21 @@ def capture_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def quarantine_problems(captures: DataFrame) -> DataFrame:
     """Problems of each report capture, in a fixed order, for captures having any."""
-    caps = distinct_captures(captures, ["html_report", "json_report", "html_catalog"])
-    json_part = caps.where(F.col("kind") == "json_report").select(
-        "capture_id", "vendor", F.array_compact(F.array(
+    rank = [c for c in CAPTURE_RANK if c != "body_hash"]
+    json_part = with_body_hash(captures.where(F.col("kind") == "json_report")).select(
+        "capture_id", *rank, "body_hash", F.array_compact(F.array(
             F.when(F.try_parse_json("body").isNull(), F.lit("bad_json")))).alias("problems"))
-    pages = parse_pages(caps.where(F.col("kind") != "json_report"))
+    pages = parse_pages(captures.where(F.col("kind").isin("html_report", "html_catalog")))
     short = F.exists("page.tables", lambda t: F.exists(t["widths"], lambda w: w < F.size(t["headers"])))
-    html_part = pages.select("capture_id", "vendor", F.array_compact(F.array(
+    html_part = pages.select("capture_id", *rank, "body_hash", F.array_compact(F.array(
         F.when(F.col("page.tag_counts")["table"] > F.col("page.closing_tables"), F.lit("unclosed_table")),
         F.when(short, F.lit("short_rows")),
         F.when((F.col("kind") == "html_report") & (F.size("page.tables") == 0), F.lit("no_tables"))))
         .alias("problems"))
-    return json_part.unionByName(html_part).where(F.size("problems") > 0)
+    # Problems are found where each row is read; a capture_id stored more than once
+    # (even as different kinds) keeps the problems of the copy that represents it.
+    return (one_per_capture(json_part.unionByName(html_part))
+            .where(F.size("problems") > 0).select("capture_id", "vendor", "problems"))
 
 
 def report_quarantine(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
@@ -166,7 +181,7 @@ def report_quarantine(spark: SparkSession, base: str, store: str | None = None)
 def catalog_entries(captures: DataFrame) -> DataFrame:
     """Every option and event link of the catalogue pages: vendor, capture, position,
     code, option text (null for links) and whether it is an option."""
-    pages = parse_pages(distinct_captures(captures, ["html_catalog"]))
+    pages = parsed_pages(captures, ["html_catalog"])
     opts = pages.select("vendor", "capture_id", "captured_at", F.explode("page.options").alias("o")).select(
         "vendor", "capture_id", "captured_at", F.col("o.pos").alias("pos"),
         strip_ws(F.col("o.value")).alias("code"), strip_ws(F.col("o.text")).alias("text"),
@@ -198,7 +213,7 @@ def catalog_options(spark: SparkSession, base: str) -> DataFrame:
 def first_occurrence_dedupe(spark: SparkSession, base: str) -> DataFrame:
     """First occurrence of each event code among catalogue options, in capture then
     page order."""
-    pages = parse_pages(distinct_captures(Tables(spark, base).captures, ["html_catalog"]))
+    pages = parsed_pages(Tables(spark, base).captures, ["html_catalog"])
     opts = pages.select("vendor", "capture_id", "captured_at", F.explode("page.options").alias("o")).select(
         "vendor", "capture_id", "captured_at", F.col("o.pos").alias("pos"), F.col("o.value").alias("code"))
     return (opts.where(F.col("code").rlike(EVENT_CODE)).groupBy("vendor", "code")
@@ -286,15 +301,16 @@ def payload_merge(spark: SparkSession, base: str) -> DataFrame:
 
 def raw_envelope_job(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Store each captured report as one unprocessed raw envelope; replays add nothing."""
-    caps = distinct_captures(Tables(spark, base).captures, ["html_report", "json_report"])
-    json_rows = caps.where(F.col("kind") == "json_report").select(
-        "capture_id", "vendor", "captured_at", "source_url",
+    caps = Tables(spark, base).captures
+    rank = [c for c in CAPTURE_RANK if c != "body_hash"]
+    json_rows = with_body_hash(caps.where(F.col("kind") == "json_report")).select(
+        "capture_id", *rank, "body_hash",
         F.when(F.try_parse_json("body").isNotNull(), F.col("body")).alias("payload"))
     pages = parse_pages(caps.where(F.col("kind") == "html_report"))
-    html_rows = pages.select("capture_id", "vendor", "captured_at", "source_url",
+    html_rows = pages.select("capture_id", *rank, "body_hash",
                              F.to_json(F.struct(F.col("page.title").alias("title")),
                                        {"ignoreNullFields": "false"}).alias("payload"))
-    env = json_rows.unionByName(html_rows).select(
+    env = one_per_capture(json_rows.unionByName(html_rows)).select(
         F.col("capture_id").alias("raw_id"), "vendor", "captured_at", "source_url", "payload",
         F.lit(False).alias("processed"), local_date("captured_at", 0).alias("capture_day"))
     table = VersionedTable(spark, f"{store or store_root(spark, base, 'raw_envelopes')}/raw_data")
@@ -409,7 +425,7 @@ def report_day_rows(pages: DataFrame) -> DataFrame:
 
 def rollforward_rows(captures: DataFrame, shows: DataFrame, daily_sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(ledger rows, unmatched or ambiguous pages) for the HTML daily reports."""
-    pages = parse_pages(distinct_captures(captures, ["html_report"]))
+    pages = parsed_pages(captures, ["html_report"])
     # One small row per report page feeds the match, its self-join and two writes:
     # checkpointed, so the pages are parsed once and a lost executor reparses nothing.
     shared_root(captures.sparkSession)

@@ -27,7 +27,7 @@ cloudpickle.register_pickle_by_value(boxoffice)
 
 PAGE_SCHEMA = (
     "capture_id string, vendor string, kind string, source_url string, captured_at timestamp, "
-    "page struct<"
+    "body_hash bigint, page struct<"
     "title: string, refresh_text: string, "
     "tables: array<struct<table_no: int, section: string, has_thead: boolean, closed: boolean, "
     "headers: array<string>, rows: array<array<string>>, widths: array<int>>>, "
@@ -217,7 +217,8 @@ def parse_pages(captures: DataFrame) -> DataFrame:
     Select and filter captures before calling: nothing is pushed through the Python
     step, so only the pages that need parsing should reach it.
     """
-    cols = captures.select("capture_id", "vendor", "kind", "source_url", "captured_at", "body")
+    cols = captures.select("capture_id", "vendor", "kind", "source_url", "captured_at",
+                           F.xxhash64("body").alias("body_hash"), "body")
     return cols.mapInPandas(_parse_batches, PAGE_SCHEMA)
 
 

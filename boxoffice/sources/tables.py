@@ -7,6 +7,7 @@ changed file fails loudly instead of silently changing types downstream.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS: dict[str, str] = {
     "shows": (
@@ -68,3 +69,22 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.base, name)
+
+
+# Columns ordering the rows that share a capture_id; the greatest row represents it.
+CAPTURE_RANK = ["captured_at", "kind", "vendor", "source_url", "body_hash"]
+
+
+def with_body_hash(captures: DataFrame) -> DataFrame:
+    """Add ``body_hash`` (xxhash64 of the body), computed where the row is read."""
+    return captures.withColumn("body_hash", F.xxhash64("body"))
+
+
+def one_per_capture(rows: DataFrame) -> DataFrame:
+    """One row per capture_id among rows carrying the CAPTURE_RANK columns: the latest
+    captured_at, then the greatest kind, vendor, source_url and body hash, so a
+    capture_id stored more than once (even with differing copies) resolves the same way
+    in every job. A partial aggregation: each task sends one candidate per capture_id."""
+    cols = [c for c in rows.columns if c != "capture_id"]
+    pick = F.max_by(F.struct(*cols), F.struct(*CAPTURE_RANK)).alias("r")
+    return rows.groupBy("capture_id").agg(pick).select("capture_id", *[F.col(f"r.{c}").alias(c) for c in cols])
