@@ -106,14 +106,23 @@ def daily_deltas(snapshots: DataFrame, baseline: str = "prior_day", first: str =
     Days without a snapshot get no row; their sales land on the next observed day.
     """
     if baseline == "prior_day":
-        days = (day_closings(snapshots)
-                .withColumn("prev_sold", F.lag("cum_sold").over(by_show()))
-                .withColumn("prev_revenue", F.lag("cum_revenue").over(by_show()))
-                .withColumn("first_observation", F.row_number().over(by_show()) == 1))
+        days = _prior_day_baseline(day_closings(snapshots))
     elif baseline == "prior_snapshot":
         days = _prior_snapshot_baseline(snapshots)
     else:
         raise ValueError(f"unknown baseline: {baseline}")
+    return _deltas(days, first, clamp, drop_unchanged)
+
+
+def _prior_day_baseline(closings: DataFrame) -> DataFrame:
+    """Day closings with the previous observed day's closing figures."""
+    return (closings
+            .withColumn("prev_sold", F.lag("cum_sold").over(by_show()))
+            .withColumn("prev_revenue", F.lag("cum_revenue").over(by_show()))
+            .withColumn("first_observation", F.row_number().over(by_show()) == 1))
+
+
+def _deltas(days: DataFrame, first: str, clamp: str, drop_unchanged: bool) -> DataFrame:
     is_first = F.col("first_observation")
     sold = F.when(is_first, F.col("cum_sold")).otherwise(F.col("cum_sold") - F.col("prev_sold"))
     revenue = F.when(is_first, F.col("cum_revenue")).otherwise(
@@ -172,10 +181,28 @@ def with_sales_metrics(rows: DataFrame) -> DataFrame:
 
 def computed_ledger_rows(snapshots: DataFrame, shows: DataFrame) -> DataFrame:
     """Snapshot-derived ledger rows (default delta policy) with occupancy."""
-    days = daily_deltas(snapshots)
+    return closing_ledger_rows(day_closings(snapshots), shows)
+
+
+def closing_ledger_rows(closings: DataFrame, shows: DataFrame) -> DataFrame:
+    """Ledger rows (default delta policy) with occupancy from day closings: a show's
+    rows depend on its closings alone, so they can be recomputed from them."""
+    days = _deltas(_prior_day_baseline(closings), "total", "both", False)
     return with_sales_metrics(with_capacity(days, shows)).select(*LEDGER_COLUMNS)
 
 
+CLOSING_COLUMNS = SNAPSHOT_ORDER + SNAPSHOT_FIGURES
+
+
+def merge_closings(closings: DataFrame) -> DataFrame:
+    """Day closings from several sources (stored and new) merged to the last one per
+    show and day, by the same ordering as ``day_closings``: merging is associative and
+    idempotent, so a repeated or replayed input leaves the closings unchanged."""
+    last = F.max(F.struct(*[F.col(c) for c in CLOSING_COLUMNS])).alias("last")
+    return (closings.groupBy("show_id", "sale_date").agg(last)
+            .select("show_id", "sale_date", *[F.col(f"last.{c}").alias(c) for c in CLOSING_COLUMNS]))
+
+
 def latest_stored_rows(daily_sales: DataFrame) -> DataFrame:
     """Stored ledger with repeated (show, day) rows resolved to the greatest
     updated_at, then row_id (a partial aggregate, no window over the whole table)."""

@@ -78,14 +78,19 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.manifest() is not None
 
-    def read(self, schema=None) -> DataFrame:
+    def read(self, schema=None, parts: list[str] | None = None) -> DataFrame:
+        """The published version; ``parts`` limits the read to those partition values'
+        folders (the manifest lists them, so nothing else is listed or opened)."""
         m = self.manifest()
         if m is None:
             raise FileNotFoundError(f"no published version of {self.path}")
-        dirs = [f"{self.path}/{d}" for ds in m["parts"].values() for d in ds]
+        wanted = m["parts"] if parts is None else {k: v for k, v in m["parts"].items() if k in set(parts)}
+        dirs = [f"{self.path}/{d}" for ds in wanted.values() for d in ds]
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
+        if not dirs and parts is not None and schema is None and m["parts"]:
+            return self.read().where(F.lit(False))
         if not dirs:
             if schema is None:
                 raise FileNotFoundError(f"{self.path} is empty and no schema was given")

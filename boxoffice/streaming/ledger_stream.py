@@ -1,24 +1,29 @@
 """Keep the daily ledger current as snapshot files arrive.
 
-Snapshot files are read as a file stream with a declared schema. Each micro-batch
-(``foreachBatch``):
-
-1. appends the batch's snapshots that are not stored yet to a snapshot store keyed by
-   a hash of the whole row, so a repeated file or a replayed batch adds nothing;
-2. finds the shows the batch touched;
-3. recomputes those shows' daily rows from all their stored snapshots (a late
-   snapshot changes its own day and the next observed day, so the show is recomputed
-   whole) and merges them with the stored ledger rows of those shows;
-4. publishes the ledger version with only the hash buckets of touched shows
-   rewritten.
-
-No watermark is used: late rows are corrections, never dropped. Progress lives in the
-stream checkpoint; every step is idempotent, so a batch replayed after a failure or a
-restart leaves the same tables.
+Snapshot files are read as a file stream with a declared schema. A show's ledger rows
+depend only on its day closings (the last snapshot of each business day), so the
+stream keeps the closings as its state, one row per show and day, in a table
+partitioned by a hash bucket of the show. Each micro-batch (``foreachBatch``):
+
+1. reduces the batch to its own day closings (a partial aggregate);
+2. merges them with the stored closings of the buckets it touched, keeping the last
+   closing per show and day (associative and idempotent: a repeated file or a
+   replayed batch changes nothing), and rewrites only those buckets;
+3. recomputes the touched shows' ledger rows from their closings (a late snapshot
+   changes its own day and the next observed day, so the show is recomputed whole,
+   from days rather than from snapshots) and merges them with the stored ledger rows
+   of those shows;
+4. publishes the ledger version with only the touched buckets rewritten.
+
+The work of a batch grows with the batch and the days of the shows it touches, never
+with the number of snapshots seen before. No watermark is used: late rows are
+corrections, never dropped. Progress lives in the stream checkpoint; every step is
+idempotent, so a batch replayed after a failure or a restart leaves the same tables.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,17 +33,15 @@ from ..sources.tables import SCHEMAS
 
 LEDGER_BUCKETS = 16
 
+CLOSINGS_SCHEMA = ("show_id STRING, sale_date DATE, captured_at TIMESTAMP, ingested_at TIMESTAMP, "
+                   "capture_id STRING, cum_sold BIGINT, cum_revenue DECIMAL(18,2), capacity BIGINT, "
+                   "vendor STRING, currency STRING, bucket INT")
+
 
 def _bucket(col: str = "show_id"):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(LEDGER_BUCKETS))
 
 
-def row_key(df: DataFrame) -> DataFrame:
-    """Add a key identifying a snapshot row by all of its values."""
-    cols = [F.col(c) for c in df.columns]
-    return df.withColumn("row_key", F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256))
-
-
 class LedgerStream:
     """The stores behind a streaming ledger under one folder."""
 
@@ -47,37 +50,42 @@ class LedgerStream:
         self.root = root.rstrip("/")
         self.shows = shows
         self.daily_sales = daily_sales
-        self.snapshots = VersionedTable(spark, f"{self.root}/snapshots")
+        self.closings = VersionedTable(spark, f"{self.root}/closings")
         self.ledger = VersionedTable(spark, f"{self.root}/daily_sales")
 
-    def stored_snapshots(self) -> DataFrame:
-        return self.snapshots.read(SCHEMAS["snapshots"] + ", row_key STRING, bucket INT")
+    def stored_closings(self, buckets: list[str]) -> DataFrame:
+        if not self.closings.exists():
+            return self.spark.createDataFrame([], CLOSINGS_SCHEMA)
+        return self.closings.read(CLOSINGS_SCHEMA, parts=buckets)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = row_key(batch).withColumn("bucket", _bucket().cast("int"))
-        self.snapshots.append_new(new, keys=["row_key"], partition_by="bucket")
-        touched = new.where(F.col("show_id").isNotNull()).select("show_id", "bucket").distinct().cache()
-        if touched.limit(1).count() == 0:
-            touched.unpersist()
+        new = L.day_closings(batch).withColumn("bucket", _bucket().cast("int")) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        # The touched buckets are at most LEDGER_BUCKETS values.
+        buckets = sorted(str(r[0]) for r in new.select("bucket").distinct().collect())
+        if not buckets:
+            new.unpersist()
             return
-        buckets = touched.select("bucket").distinct()
-        snaps = self.stored_snapshots().join(buckets, "bucket", "left_semi")
-        shows_snaps = snaps.join(touched.select("show_id"), "show_id", "left_semi").drop("row_key", "bucket")
-        computed = L.computed_ledger_rows(shows_snaps, self.shows)
-        stored = self.daily_sales.join(touched.select("show_id"), "show_id", "left_semi")
+        touched = new.select("show_id").distinct()
+        merged = L.merge_closings(self.stored_closings(buckets).drop("bucket")
+                                  .unionByName(new.drop("bucket")))
+        self.closings.replace_partitions(merged.withColumn("bucket", _bucket().cast("int")),
+                                         partition_by="bucket")
+        closings = self.closings.read(CLOSINGS_SCHEMA, parts=buckets).join(touched, "show_id", "left_semi")
+        computed = L.closing_ledger_rows(closings.drop("bucket"), self.shows)
+        stored = self.daily_sales.join(touched, "show_id", "left_semi")
         fresh = L.merge_ledger(stored, computed)
         if self.ledger.exists():
-            keep = (self.ledger.read().join(buckets, "bucket", "left_semi")
-                    .join(touched.select("show_id"), "show_id", "left_anti"))
+            keep = (self.ledger.read(parts=buckets)
+                    .join(touched, "show_id", "left_anti"))
             out = keep.unionByName(fresh.withColumn("bucket", _bucket().cast("int")))
             self.ledger.replace_partitions(out, partition_by="bucket")
         else:
-            untouched = L.latest_stored_rows(self.daily_sales).join(touched.select("show_id"), "show_id",
-                                                                     "left_anti")
+            untouched = L.latest_stored_rows(self.daily_sales).join(touched, "show_id", "left_anti")
             base = L.merge_ledger(untouched, computed.limit(0))
             out = base.unionByName(fresh).withColumn("bucket", _bucket().cast("int"))
             self.ledger.overwrite(out, partition_by="bucket")
-        touched.unpersist()
+        new.unpersist()
 
     def read_ledger(self) -> DataFrame:
         if not self.ledger.exists():
