@@ -8,12 +8,17 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session clock (business days are computed from
-# absolute instants), AQE for runtime join and partition decisions, no web UI.
+# absolute instants), AQE for runtime join and partition decisions (post-shuffle
+# partitions sized to about 128 MB rather than to the core count, skewed partitions
+# split), checkpoints removed once nothing refers to them, no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
