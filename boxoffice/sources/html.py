@@ -211,6 +211,17 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield out
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least as many partitions as the cluster has cores.
+
+    The Python parse is the costly step of a page job. A large input already arrives
+    in many splits and is parsed where it is read, with no shuffle; an input that
+    arrives in fewer partitions than there are cores (a small or single-file table)
+    is redistributed round-robin first, so every core parses."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def parse_pages(captures: DataFrame) -> DataFrame:
     """Parse each capture's HTML body once; returns the capture columns plus ``page``.
 
@@ -219,7 +230,7 @@ def parse_pages(captures: DataFrame) -> DataFrame:
     """
     cols = captures.select("capture_id", "vendor", "kind", "source_url", "captured_at",
                            F.xxhash64("body").alias("body_hash"), "body")
-    return cols.mapInPandas(_parse_batches, PAGE_SCHEMA)
+    return spread_for_python(cols).mapInPandas(_parse_batches, PAGE_SCHEMA)
 
 
 def page_tables(pages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -20,6 +20,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .html import spread_for_python
+
 import boxoffice
 
 cloudpickle.register_pickle_by_value(boxoffice)
@@ -298,4 +300,4 @@ def widget_pages(captures: DataFrame, may_hold: str | None = None) -> DataFrame:
     cols = captures.select("capture_id", "vendor", "kind", "captured_at", "body")
     if may_hold:
         cols = cols.where(F.col("body").rlike(may_hold))
-    return cols.mapInPandas(_parse_batches, WIDGET_SCHEMA)
+    return spread_for_python(cols).mapInPandas(_parse_batches, WIDGET_SCHEMA)
