@@ -474,24 +474,36 @@ def rollforward_ledger_job(spark: SparkSession, base: str, store: str | None = N
 
 # -- dashboard widgets and panels ---------------------------------------------------
 
+def resolved_widget_pages(captures: DataFrame, may_hold: str | None = None) -> DataFrame:
+    """Parsed widgets of the HTML pages that may hold them, one page per capture_id.
+
+    The copy representing a capture_id is chosen among all its HTML copies (small rows:
+    id, ordering columns and body hash), so the pre-filter on page text cannot change
+    which copy wins; the parsed pages are then kept only for the winning copies."""
+    caps = captures.where(F.col("kind").startswith("html"))
+    winners = one_per_capture(with_body_hash(caps).select("capture_id", *CAPTURE_RANK))
+    kept = widget_pages(caps, may_hold).join(winners, ["capture_id", *CAPTURE_RANK], "left_semi")
+    # Exact copies of the winning row are all kept by the join; they are identical.
+    return one_per_capture(kept)
+
+
 def _widget_pages(spark: SparkSession, base: str, may_hold: str) -> DataFrame:
-    caps = Tables(spark, base).captures.where(F.col("kind").startswith("html"))
-    return widget_pages(caps, may_hold)
+    return resolved_widget_pages(Tables(spark, base).captures, may_hold)
 
 
 def kpi_widgets(spark: SparkSession, base: str) -> DataFrame:
     """One wide row of widget figures per page (stored copies of a page count once)."""
     pages = _widget_pages(spark, base, MAY_HOLD_WIDGETS)
-    return D.kpi_rows(pages).dropDuplicates(["capture_id"])
+    return D.kpi_rows(pages)
 
 
 def dashboard_panels(spark: SparkSession, base: str) -> DataFrame:
     """Every dashboard panel classified and described, one row per panel."""
     pages = _widget_pages(spark, base, MAY_HOLD_PANELS)
-    return D.panel_rows(pages).dropDuplicates(["capture_id", "panel_no"])
+    return D.panel_rows(pages)
 
 
 def panel_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Distinct numeric texts per page and panel title in first-seen order."""
     pages = _widget_pages(spark, base, MAY_HOLD_METRICS)
-    return D.panel_metric_rows(pages).dropDuplicates(["capture_id", "context"])
+    return D.panel_metric_rows(pages)

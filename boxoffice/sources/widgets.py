@@ -27,8 +27,8 @@ import boxoffice
 cloudpickle.register_pickle_by_value(boxoffice)
 
 WIDGET_SCHEMA = (
-    "capture_id string, vendor string, kind string, captured_at timestamp, "
-    "widgets array<struct<pos: int, label: string, value: string, source: string>>, "
+    "capture_id string, vendor string, kind string, captured_at timestamp, source_url string, "
+    "body_hash bigint, widgets array<struct<pos: int, label: string, value: string, source: string>>, "
     "panels array<struct<panel_no: int, title: string, has_table: boolean, has_chart: boolean, "
     "stat_values: array<string>, legends: array<string>, data_points: array<string>, "
     "headers: array<string>, rows: array<array<string>>, fallback_values: array<string>, "
@@ -297,7 +297,8 @@ def widget_pages(captures: DataFrame, may_hold: str | None = None) -> DataFrame:
 
     ``may_hold`` is a regular expression a body must match to be parsed at all.
     """
-    cols = captures.select("capture_id", "vendor", "kind", "captured_at", "body")
+    cols = captures.select("capture_id", "vendor", "kind", "captured_at", "source_url",
+                           F.xxhash64("body").alias("body_hash"), "body")
     if may_hold:
         cols = cols.where(F.col("body").rlike(may_hold))
     return spread_for_python(cols).mapInPandas(_parse_batches, WIDGET_SCHEMA)

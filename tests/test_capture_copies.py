@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from boxoffice.plans.captures import parsed_pages, quarantine_problems
+from boxoffice.operators import dashboards as D
+from boxoffice.plans.captures import parsed_pages, quarantine_problems, resolved_widget_pages
+from boxoffice.sources.widgets import MAY_HOLD_WIDGETS
 from boxoffice.sources.tables import SCHEMAS
 
 UTC = dt.timezone.utc
@@ -42,3 +44,20 @@ def test_copies_resolve_once_and_deterministically(spark):
     assert again == (problems, pages)
     c2_problem = problems.get("c2")
     assert c2_problem in (None, ("v", ("short_rows",)))
+
+
+# Made-up dashboard pages: d1's latest copy has no widgets, so the older copy that has
+# them must not stand in for it; d2 is stored twice identically.
+WIDGETS = '<div><div>Entradas vendidas</div><div class="widget-numbers">10 de 100</div></div>'
+DASH = [
+    ("d1", "v", "html_report", "u", dt.datetime(2026, 1, 2, 1, tzinfo=UTC), WIDGETS),
+    ("d1", "v", "html_report", "u", dt.datetime(2026, 1, 2, 5, tzinfo=UTC), "<p>later, empty</p>"),
+    ("d2", "v", "html_report", "u", dt.datetime(2026, 1, 2, 1, tzinfo=UTC), WIDGETS),
+    ("d2", "v", "html_report", "u", dt.datetime(2026, 1, 2, 1, tzinfo=UTC), WIDGETS),
+]
+
+
+def test_widget_pages_follow_the_winning_copy(spark):
+    caps = spark.createDataFrame(DASH, SCHEMAS["captures"]).repartition(2)
+    rows = D.kpi_rows(resolved_widget_pages(caps, MAY_HOLD_WIDGETS)).collect()
+    assert [(r["capture_id"], r["sold"]) for r in rows] == [("d2", 10)]
