@@ -329,8 +329,11 @@ def history_rows(captures: DataFrame, shows: DataFrame) -> tuple[DataFrame, Data
     payloads = P.parsed_payloads(captures)
     rejected = payloads.where(F.col("doc").isNull()).select("capture_id", "vendor", "source_url")
     days = P.event_days(P.discovered_events(payloads)).withColumn("show_date", F.to_date("show_start"))
+    # The event days feed the show keys, the per-capture sums and, through them, three
+    # writes: checkpointed, so the payloads are parsed and flattened once.
+    shared_root(captures.sparkSession)
     keyed = days.where(F.col("artist").isNotNull() & F.col("show_date").isNotNull()) \
-        .withColumn("artist_key", upper_key("artist"))
+        .withColumn("artist_key", upper_key("artist")).checkpoint()
     keys = keyed.groupBy("vendor", "artist_key", "show_date").agg(
         F.min_by(F.struct("artist", "venue", "city", "show_start"),
                  F.struct("captured_at", "capture_id", "pos")).alias("o"))
