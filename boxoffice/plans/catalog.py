@@ -316,6 +316,8 @@ def show_duplicate_clusters(spark: SparkSession, base: str) -> DataFrame:
     shows = Tables(spark, base).shows
     labels = connected_components(shows.select(F.col("show_id").alias("id")),
                                   duplicate_links(shows))
-    size = F.count(F.lit(1)).over(Window.partitionBy("cluster_id"))
-    return labels.select(F.col("id").alias("show_id"), F.col("label").alias("cluster_id")) \
-        .withColumn("size", size)
+    members = labels.select(F.col("id").alias("show_id"), F.col("label").alias("cluster_id"))
+    # Sizes by a partial aggregate joined back, not a window: a large cluster is never
+    # gathered into one task.
+    sizes = members.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
+    return members.join(sizes, "cluster_id").select("show_id", "cluster_id", "size")
