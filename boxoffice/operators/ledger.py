@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ..functions.dates import business_day
 
 
-
 def by_show() -> Window:
     """Each show's rows in sale_date order."""
     return Window.partitionBy("show_id").orderBy("sale_date")

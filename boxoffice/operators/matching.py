@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import collapse_ws, contains_literal, lower_key, strip_ws, upper_key
 
+
 def contained_pairs(haystacks: DataFrame, needles: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct (keys..., hay, needle) where the non-empty ``needle`` occurs in ``hay``.
 
