@@ -34,3 +34,13 @@ WHERE length(lower(trim(s.artist, ' \t\n\r'))) > 0 AND EXISTS (
     AND (contains(lower(trim(a.name, ' \t\n\r')), lower(trim(s.artist, ' \t\n\r')))
          OR contains(lower(trim(s.artist, ' \t\n\r')), lower(trim(a.name, ' \t\n\r')))))
 """
+
+TRACKABLE_SHOWS_SQL = """
+SELECT show_id, days_since FROM (
+  SELECT show_id,
+         CAST(floor(date_diff('microsecond', show_ts, TIMESTAMP '2025-12-01 12:00:00') / 86400000000.0)
+              AS BIGINT) AS days_since
+  FROM shows
+  WHERE length(trim(artist, ' \t\n\r')) > 0 AND show_ts IS NOT NULL)
+WHERE days_since BETWEEN -60 AND 30
+"""

@@ -46,3 +46,9 @@ SELECT capture_id, show_id, CAST(i - 1 AS INTEGER) AS pos, labels[i] AS label,
             + coalesce(CASE WHEN i <= len(box_office) THEN box_office[i] END, 0) AS BIGINT) AS sold
 FROM e
 """
+
+SECTOR_APPEND_SQL = """
+SELECT capture_id, show_id, regexp_replace(trim(sector, ' \t\n\r'), '\\s+', ' ', 'g') AS sector,
+       CAST(timezone('UTC', captured_at) AS DATE) AS capture_day, sold, available, revenue
+FROM (SELECT DISTINCT * FROM sectors)
+"""
