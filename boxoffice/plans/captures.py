@@ -71,11 +71,14 @@ def readable(kind, body):
 def load_outcome_report(spark: SparkSession, base: str) -> DataFrame:
     """Processed, successful and failed captures per vendor and kind."""
     # Readability is decided where each row is read; only the small flagged rows are
-    # resolved to one per capture_id, never the bodies.
+    # shuffled, never the bodies. A capture_id counts once in each (vendor, kind) it
+    # appears under, its copies there resolved by the capture ordering.
     caps = with_body_hash(Tables(spark, base).captures).select(
-        "capture_id", *[c for c in CAPTURE_RANK if c != "body_hash"], "body_hash",
+        "vendor", "kind", "capture_id", "captured_at", "source_url", "body_hash",
         readable(F.col("kind"), F.col("body")).alias("readable"))
-    return (one_per_capture(caps).groupBy("vendor", "kind")
+    per_capture = caps.groupBy("vendor", "kind", "capture_id").agg(
+        F.max_by("readable", F.struct("captured_at", "source_url", "body_hash")).alias("readable"))
+    return (per_capture.groupBy("vendor", "kind")
             .agg(F.count(F.lit(1)).alias("processed"), F.count(F.when(F.col("readable"), 1)).alias("ok"))
             .withColumn("failed", F.col("processed") - F.col("ok")))
 

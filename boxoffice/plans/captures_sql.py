@@ -12,7 +12,7 @@ FROM per GROUP BY vendor, kind, capture_day
 
 LOAD_OUTCOME_REPORT_SQL = """
 WITH c AS (
-  SELECT vendor, kind, capture_id, any_value(body) AS body FROM captures GROUP BY ALL)
+  SELECT vendor, kind, capture_id, arg_max(body, captured_at) AS body FROM captures GROUP BY ALL)
 SELECT vendor, kind, count(*) AS processed,
        count(*) FILTER (WHERE CASE WHEN kind = 'json_report' THEN json_valid(body)
                               ELSE contains(body, '</table>') OR contains(body, '</select>') END) AS ok,

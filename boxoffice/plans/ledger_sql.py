@@ -22,18 +22,34 @@ SELECT coalesce(c.show_id, r.show_id) AS show_id, coalesce(c.sale_date, r.sale_d
 FROM computed c FULL OUTER JOIN resolved r ON c.show_id = r.show_id AND c.sale_date = r.sale_date
 """
 
-BUSINESS_DAY_ASSIGNMENT_SQL = f"""
-WITH one AS (
+# One snapshot row per capture_id: the latest ingested_at, then the greatest cum_sold,
+# then the remaining columns in table order.
+ONE_SNAPSHOT_PER_CAPTURE = """one AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY capture_id
         ORDER BY ingested_at DESC, cum_sold DESC NULLS LAST, show_id DESC NULLS LAST, vendor DESC,
                  title DESC, captured_at DESC, refresh_date DESC NULLS LAST, cum_revenue DESC NULLS LAST,
                  capacity DESC NULLS LAST, currency DESC) AS rn
     FROM snapshots)
-  WHERE rn = 1)
+  WHERE rn = 1)"""
+
+BUSINESS_DAY_ASSIGNMENT_SQL = f"""
+WITH {ONE_SNAPSHOT_PER_CAPTURE}
 SELECT capture_id, show_id, {business_day()} AS sale_date, refresh_date IS NOT NULL AS from_refresh FROM one
 """
 
+SALES_ESTIMATION_SQL = f"""
+WITH {ONE_SNAPSHOT_PER_CAPTURE}
+SELECT capture_id,
+       CAST(CASE WHEN cum_sold IS NULL AND cum_revenue IS NOT NULL THEN floor(cum_revenue / 50000)
+                 ELSE cum_sold END AS BIGINT) AS cum_sold,
+       CAST(CASE WHEN cum_revenue IS NULL AND cum_sold IS NOT NULL THEN cum_sold * 35000
+                 ELSE cum_revenue END AS DECIMAL(18,2)) AS cum_revenue,
+       (cum_revenue IS NULL AND cum_sold IS NOT NULL) OR (cum_sold IS NULL AND cum_revenue IS NOT NULL)
+           AS estimated
+FROM one
+"""
+
 VENDOR_DAILY_REVENUE_SQL = f"""
 WITH {COMPUTED_LEDGER}
 SELECT vendor, currency, sale_date, count(DISTINCT show_id) AS shows, CAST(sum(sold) AS BIGINT) AS tickets,
