@@ -50,6 +50,17 @@ SELECT capture_id,
 FROM one
 """
 
+PREVIOUS_ROW_ASOF_SQL = f"""
+WITH {ONE_SNAPSHOT_PER_CAPTURE}, {RESOLVED_LEDGER},
+days AS (SELECT capture_id, show_id, {business_day()} AS day FROM one WHERE show_id IS NOT NULL),
+earlier AS (
+  SELECT d.capture_id, r.sale_date, r.cum_sold, r.cum_revenue,
+         row_number() OVER (PARTITION BY d.capture_id ORDER BY r.sale_date DESC) AS rn
+  FROM days d JOIN resolved r ON r.show_id = d.show_id AND r.sale_date < d.day)
+SELECT d.capture_id, e.sale_date AS prev_date, e.cum_sold AS prev_cum_sold, e.cum_revenue AS prev_cum_revenue
+FROM days d LEFT JOIN earlier e ON e.capture_id = d.capture_id AND e.rn = 1
+"""
+
 VENDOR_DAILY_REVENUE_SQL = f"""
 WITH {COMPUTED_LEDGER}
 SELECT vendor, currency, sale_date, count(DISTINCT show_id) AS shows, CAST(sum(sold) AS BIGINT) AS tickets,
