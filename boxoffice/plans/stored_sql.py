@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the stored-ledger jobs."""
 
-from .sql_parts import RESOLVED_LEDGER, half_even_ratio, occupancy
+from .sql_parts import RESOLVED_LEDGER, half_even_div, half_even_ratio, occupancy
 
 RUNNING_TOTALS_SQL = f"""
 WITH {RESOLVED_LEDGER}
@@ -47,6 +47,25 @@ WHERE day_no <= 7
 WINDOW w AS (PARTITION BY show_id ORDER BY sale_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
+PRICE_CARRY_FORWARD_SQL = f"""
+WITH {RESOLVED_LEDGER},
+priced AS (
+  SELECT show_id, sale_date, cum_sold, cum_revenue,
+         CASE WHEN sold > 0 AND revenue > 0
+              THEN {half_even_div('CAST(revenue * 100 AS HUGEINT)', 'CAST(sold AS HUGEINT) * 100')} END
+           AS day_price
+  FROM resolved),
+carried AS (
+  SELECT *, last_value(day_price IGNORE NULLS) OVER (PARTITION BY show_id ORDER BY sale_date
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS price
+  FROM priced)
+SELECT show_id, sale_date, CAST(price AS DECIMAL(18,2)) AS price,
+       CAST(CASE WHEN cum_revenue > 0 THEN cum_revenue
+                 WHEN price IS NOT NULL THEN cum_sold * price
+                 ELSE cum_revenue END AS DECIMAL(18,2)) AS cum_revenue_filled
+FROM carried
+"""
+
 WEEKLY_SALES_VELOCITY_SQL = f"""
 WITH {RESOLVED_LEDGER}
 SELECT show_id, sale_date,
