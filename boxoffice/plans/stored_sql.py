@@ -131,3 +131,22 @@ SELECT 'ledger' AS feed, show_id, vendor, captured_at, sold, revenue, cum_sold,
 FROM daily_sales
 """
 
+LEDGER_CONSISTENCY_CHECK_SQL = """
+WITH checked AS (
+  SELECT d.row_id, d.show_id, d.sale_date, d.sold, d.cum_sold, d.final_sold,
+         CAST(s.show_ts AS DATE) AS show_date,
+         count(*) OVER (PARTITION BY d.show_id, d.sale_date) AS repeats,
+         sum(d.sold) OVER (PARTITION BY d.show_id
+                           ORDER BY d.sale_date ASC NULLS FIRST, d.row_id ASC NULLS FIRST
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
+  FROM daily_sales d LEFT JOIN shows s ON s.show_id = d.show_id),
+flagged AS (
+  SELECT row_id, show_id, list_filter([
+           CASE WHEN repeats > 1 THEN 'repeated_day' END,
+           CASE WHEN cum_sold IS DISTINCT FROM running THEN 'cum_mismatch' END,
+           CASE WHEN sold < 0 THEN 'negative_sold' END,
+           CASE WHEN final_sold IS NOT NULL AND sale_date > show_date THEN 'future_final' END],
+         lambda x: x IS NOT NULL) AS problems
+  FROM checked)
+SELECT row_id, show_id, problems FROM flagged WHERE len(problems) > 0
+"""
