@@ -7,9 +7,9 @@ returns with its default parameters.
 
 from __future__ import annotations
 
-from .plans import captures_sql, catalog_sql, inventory_sql, ledger_sql, stored_sql
+from .plans import captures_sql, catalog_sql, inventory_sql, ledger_sql, reports_sql, stored_sql
 
-MODULES = [ledger_sql, stored_sql, catalog_sql, inventory_sql, captures_sql]
+MODULES = [ledger_sql, stored_sql, catalog_sql, inventory_sql, reports_sql, captures_sql]
 
 
 def oracle_queries() -> dict[str, str]:
