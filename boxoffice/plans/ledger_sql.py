@@ -61,6 +61,18 @@ SELECT d.capture_id, e.sale_date AS prev_date, e.cum_sold AS prev_cum_sold, e.cu
 FROM days d LEFT JOIN earlier e ON e.capture_id = d.capture_id AND e.rn = 1
 """
 
+SNAPSHOT_QUARANTINE_SQL = """
+SELECT capture_id, show_id,
+       CASE WHEN show_id IS NULL THEN 'no_show'
+            WHEN cum_sold IS NULL THEN 'no_sold'
+            WHEN cum_sold < 0 OR cum_revenue < 0 THEN 'negative'
+            WHEN capacity > 0 AND cum_sold > capacity THEN 'oversold'
+            WHEN row_number() OVER (PARTITION BY capture_id, show_id, vendor, title, captured_at, refresh_date,
+                                                 cum_sold, cum_revenue, capacity, currency, ingested_at) > 1
+                 THEN 'repeat' END AS reason
+FROM snapshots
+"""
+
 VENDOR_DAILY_REVENUE_SQL = f"""
 WITH {COMPUTED_LEDGER}
 SELECT vendor, currency, sale_date, count(DISTINCT show_id) AS shows, CAST(sum(sold) AS BIGINT) AS tickets,
