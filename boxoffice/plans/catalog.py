@@ -240,13 +240,15 @@ def show_upsert(spark: SparkSession, base: str, store: str | None = None) -> Dat
 
 def catalog_upsert_job(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Upsert the shows named by snapshots into the catalogue: unknown show_ids are
-    created once, and capacity is refreshed only from a positive observed value."""
+    created once with the capacity of their latest snapshot, and a known show's capacity
+    is refreshed only from a positive observed value."""
     t = Tables(spark, base)
     latest = L.latest_snapshot_per_show(t.snapshots).select(
         "show_id", F.col("vendor").alias("obs_vendor"), F.col("capacity").alias("obs_capacity"))
     joined = t.shows.join(latest, "show_id", "full_outer")
     created = F.col("created_at").isNull() & F.col("vendor").isNull()
-    new_cap = F.when(F.col("obs_capacity") > 0, F.col("obs_capacity")).otherwise(F.col("capacity"))
+    new_cap = (F.when(created, F.col("obs_capacity"))
+               .when(F.col("obs_capacity") > 0, F.col("obs_capacity")).otherwise(F.col("capacity")))
     rows = joined.select(
         "show_id", F.coalesce("vendor", "obs_vendor").alias("vendor"), "event_code", "artist",
         "venue", "show_ts", "city", "country", "status", new_cap.cast("bigint").alias("capacity"),

@@ -44,3 +44,18 @@ SELECT show_id, days_since FROM (
   WHERE length(trim(artist, ' \t\n\r')) > 0 AND show_ts IS NOT NULL)
 WHERE days_since BETWEEN -60 AND 30
 """
+
+CATALOG_UPSERT_JOB_SQL = """
+WITH latest AS (
+  SELECT show_id, vendor AS obs_vendor, capacity AS obs_capacity FROM (
+    SELECT *, row_number() OVER (PARTITION BY show_id
+                                 ORDER BY captured_at DESC, ingested_at DESC, capture_id DESC) AS rn
+    FROM snapshots WHERE show_id IS NOT NULL)
+  WHERE rn = 1)
+SELECT coalesce(s.show_id, l.show_id) AS show_id, coalesce(s.vendor, l.obs_vendor) AS vendor,
+       CAST(CASE WHEN s.show_id IS NULL THEN l.obs_capacity
+                 WHEN l.obs_capacity > 0 THEN l.obs_capacity
+                 ELSE s.capacity END AS BIGINT) AS capacity,
+       s.show_id IS NULL AS created
+FROM shows s FULL OUTER JOIN latest l ON s.show_id = l.show_id
+"""
