@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB) for the snapshot ledger and snapshot analytics jobs."""
 
-from .sql_parts import COMPUTED_LEDGER, DAILY_DELTAS, RESOLVED_LEDGER, business_day, half_even_div, occupancy
+from .sql_parts import (COMPUTED_LEDGER, DAILY_DELTAS, RESOLVED_LEDGER, business_day, daily_deltas, half_even_div,
+                        occupancy)
 
 SNAPSHOT_DAILY_DELTAS_SQL = f"""
 WITH {DAILY_DELTAS}
@@ -73,6 +74,17 @@ SELECT capture_id, show_id,
 FROM snapshots
 """
 
+LATE_SNAPSHOT_IMPACT_SQL = f"""
+WITH early AS (SELECT * FROM snapshots WHERE ingested_at <= TIMESTAMPTZ '2026-02-01 00:00:00+00'),
+{daily_deltas("early", "b_")}, {daily_deltas("snapshots", "a_")}
+SELECT coalesce(b.show_id, a.show_id) AS show_id, coalesce(b.sale_date, a.sale_date) AS sale_date,
+       b.sold AS before_sold, a.sold AS after_sold, b.cum_sold AS before_cum_sold, a.cum_sold AS after_cum_sold
+FROM b_days b FULL OUTER JOIN a_days a ON a.show_id = b.show_id AND a.sale_date = b.sale_date
+WHERE b.show_id IS NULL OR a.show_id IS NULL
+   OR b.sold IS DISTINCT FROM a.sold OR b.revenue IS DISTINCT FROM a.revenue
+   OR b.cum_sold IS DISTINCT FROM a.cum_sold OR b.cum_revenue IS DISTINCT FROM a.cum_revenue
+"""
+
 VENDOR_DAILY_REVENUE_SQL = f"""
 WITH {COMPUTED_LEDGER}
 SELECT vendor, currency, sale_date, count(DISTINCT show_id) AS shows, CAST(sum(sold) AS BIGINT) AS tickets,

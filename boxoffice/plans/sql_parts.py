@@ -50,32 +50,38 @@ resolved AS (
     FROM daily_sales)
   WHERE rn = 1)"""
 
-# Last usable snapshot per show and business day, then the default delta policy.
-DAILY_DELTAS = f"""
-usable AS (
-  SELECT DISTINCT * FROM snapshots WHERE show_id IS NOT NULL AND cum_sold IS NOT NULL),
-dayed AS (
-  SELECT *, {business_day()} AS sale_date FROM usable),
-closing AS (
+def daily_deltas(source: str = "snapshots", prefix: str = "") -> str:
+    """CTEs ending in ``{prefix}days``: the last usable snapshot of ``source`` per show
+    and business day, then the default delta policy."""
+    return f"""
+{prefix}usable AS (
+  SELECT DISTINCT * FROM {source} WHERE show_id IS NOT NULL AND cum_sold IS NOT NULL),
+{prefix}dayed AS (
+  SELECT *, {business_day()} AS sale_date FROM {prefix}usable),
+{prefix}closing AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY show_id, sale_date
         ORDER BY captured_at DESC, ingested_at DESC, capture_id DESC, cum_sold DESC,
                  cum_revenue DESC, capacity DESC, vendor DESC, currency DESC) AS rn
-    FROM dayed)
+    FROM {prefix}dayed)
   WHERE rn = 1),
-deltas AS (
+{prefix}deltas AS (
   SELECT show_id, sale_date, vendor, captured_at, cum_sold, cum_revenue, currency,
          row_number() OVER w = 1 AS first_observation,
          lag(cum_sold) OVER w AS prev_sold, lag(cum_revenue) OVER w AS prev_revenue
-  FROM closing WINDOW w AS (PARTITION BY show_id ORDER BY sale_date)),
-days AS (
+  FROM {prefix}closing WINDOW w AS (PARTITION BY show_id ORDER BY sale_date)),
+{prefix}days AS (
   SELECT show_id, sale_date, vendor, captured_at, cum_sold, cum_revenue, currency, first_observation,
          CAST(CASE WHEN first_observation THEN cum_sold
                    ELSE greatest(cum_sold - prev_sold, 0) END AS BIGINT) AS sold,
          CAST(CASE WHEN first_observation THEN cum_revenue
                    WHEN cum_revenue IS NULL OR prev_revenue IS NULL THEN NULL
                    ELSE greatest(cum_revenue - prev_revenue, 0) END AS DECIMAL(18,2)) AS revenue
-  FROM deltas)"""
+  FROM {prefix}deltas)"""
+
+
+# Last usable snapshot per show and business day, then the default delta policy.
+DAILY_DELTAS = daily_deltas()
 
 COMPUTED_LEDGER = DAILY_DELTAS + f""",
 computed AS (
