@@ -85,6 +85,32 @@ WHERE b.show_id IS NULL OR a.show_id IS NULL
    OR b.cum_sold IS DISTINCT FROM a.cum_sold OR b.cum_revenue IS DISTINCT FROM a.cum_revenue
 """
 
+# The recurrence as stated, day by day: a recursive walk over each show's days, with the
+# price kept in whole cents truncated toward zero.
+REVENUE_EXTRAPOLATION_SQL = f"""
+WITH RECURSIVE {DAILY_DELTAS},
+ordered AS (
+  SELECT show_id, sale_date, cum_sold, cum_revenue,
+         row_number() OVER (PARTITION BY show_id ORDER BY sale_date) AS k,
+         lag(cum_revenue) OVER (PARTITION BY show_id ORDER BY sale_date) AS prev_revenue
+  FROM days),
+chain AS (
+  SELECT show_id, k, sale_date, cum_sold, CAST(coalesce(cum_revenue, 0) AS DECIMAL(18,2)) AS est,
+         true AS anchor
+  FROM ordered WHERE k = 1
+  UNION ALL
+  SELECT o.show_id, o.k, o.sale_date, o.cum_sold,
+         CASE WHEN o.prev_revenue IS NULL OR o.prev_revenue = 0
+                   THEN CAST(coalesce(o.cum_revenue, 0) AS DECIMAL(18,2))
+              WHEN c.cum_sold = 0 OR c.est IS NULL THEN NULL
+              ELSE CAST(CAST(o.cum_sold * (sign(CAST(c.est * 100 AS HUGEINT)) * sign(c.cum_sold)
+                                            * (abs(CAST(c.est * 100 AS HUGEINT)) // abs(c.cum_sold)))
+                             AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) END,
+         o.prev_revenue IS NULL OR o.prev_revenue = 0
+  FROM chain c JOIN ordered o ON o.show_id = c.show_id AND o.k = c.k + 1)
+SELECT show_id, sale_date, est AS est_revenue, anchor FROM chain
+"""
+
 VENDOR_DAILY_REVENUE_SQL = f"""
 WITH {COMPUTED_LEDGER}
 SELECT vendor, currency, sale_date, count(DISTINCT show_id) AS shows, CAST(sum(sold) AS BIGINT) AS tickets,
