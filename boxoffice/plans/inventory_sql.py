@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the sector and channel-series jobs."""
 
-from .sql_parts import half_even_ratio, occupancy
+from .sql_parts import RESOLVED_LEDGER, half_even_ratio, local_day, occupancy
 
 SECTOR_NAME_ROLLUP_SQL = f"""
 WITH s AS (
@@ -52,3 +52,24 @@ SELECT capture_id, show_id, regexp_replace(trim(sector, ' \t\n\r'), '\\s+', ' ',
        CAST(timezone('UTC', captured_at) AS DATE) AS capture_day, sold, available, revenue
 FROM (SELECT DISTINCT * FROM sectors)
 """
+
+TODAY_ROLLFORWARD_SQL = f"""
+WITH {RESOLVED_LEDGER},
+last AS (
+  SELECT capture_id, show_id, captured_at, {local_day('captured_at')} AS day,
+         CAST(coalesce(CASE WHEN len(labels) <= len(online) THEN online[len(labels)] END, 0)
+              + coalesce(CASE WHEN len(labels) <= len(box_office) THEN box_office[len(labels)] END, 0)
+              AS BIGINT) AS sold
+  FROM channel_series WHERE len(labels) > 0),
+today AS (
+  SELECT show_id, day, sold FROM (
+    SELECT *, row_number() OVER (PARTITION BY show_id, day ORDER BY captured_at DESC, capture_id DESC) AS rn
+    FROM last)
+  WHERE rn = 1),
+prev AS (
+  SELECT t.show_id, t.day, r.cum_sold,
+         row_number() OVER (PARTITION BY t.show_id, t.day ORDER BY r.sale_date DESC) AS rn
+  FROM today t JOIN resolved r ON r.show_id = t.show_id AND r.sale_date < t.day)
+SELECT t.show_id, t.day AS sale_date, t.sold, CAST(coalesce(p.cum_sold, 0) + t.sold AS BIGINT) AS cum_sold
+FROM today t LEFT JOIN prev p ON p.show_id = t.show_id AND p.day = t.day AND p.rn = 1
+"""
