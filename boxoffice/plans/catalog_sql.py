@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB) for the catalogue jobs."""
 
+from .catalog import COUNTRY_CITIES
+
 PERFORMANCE_ROLLUP_SQL = """
 WITH s AS (SELECT upper(trim(venue, ' \t\n\r')) AS venue, upper(trim(artist, ' \t\n\r')) AS artist FROM shows)
 SELECT venue, artist, 2 AS level, count(*) AS performances FROM s GROUP BY venue, artist
@@ -59,3 +61,25 @@ SELECT coalesce(s.show_id, l.show_id) AS show_id, coalesce(s.vendor, l.obs_vendo
        s.show_id IS NULL AS created
 FROM shows s FULL OUTER JOIN latest l ON s.show_id = l.show_id
 """
+
+# Each country's city list as a DuckDB list, built from the same constant the job uses.
+_CITY_LISTS = ("CASE country " + " ".join(
+    f"WHEN '{country}' THEN [{', '.join(repr(n) for n in names)}]" for country, names in sorted(COUNTRY_CITIES.items()))
+    + " ELSE []::VARCHAR[] END")
+
+CITY_DERIVATION_SQL = f"""
+WITH v AS (
+  SELECT show_id, city, venue,
+         list_filter({_CITY_LISTS}, lambda c: contains(lower(strip_accents(coalesce(venue, ''))),
+                                                     lower(strip_accents(c))))[1] AS keyword,
+         trim(regexp_extract(venue, '^.*(?:,| - )(.*)$', 1), ' \t\n\r') AS suffix
+  FROM shows),
+s AS (
+  SELECT *, length(suffix) >= 3 AND NOT regexp_full_match(suffix, '[\\d\\s.,-]+') AS suffix_ok FROM v)
+SELECT show_id,
+       CASE WHEN city IS NOT NULL THEN trim(city, ' \t\n\r') WHEN keyword IS NOT NULL THEN keyword
+            WHEN suffix_ok THEN suffix END AS city,
+       CASE WHEN city IS NOT NULL THEN 'kept' WHEN keyword IS NOT NULL THEN 'keyword'
+            WHEN suffix_ok THEN 'suffix' ELSE 'none' END AS source
+FROM s
+"""
