@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _SHINGLE_BASE = np.uint64(0xD6E8FEB86659FD93)
