@@ -8,11 +8,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500, size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """Cut batches with a ``text`` column into short ones, shorter where texts are long, to bound memory."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy())
+        first = 0
+        while first < batch.num_rows:
+            before = ends[first - 1] if first else 0
+            last = min(first + rows, max(first + 1, int(np.searchsorted(ends, before + size))))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def tokenizer_text(folder: str, name: str = TOKENIZER_FILE) -> str:
     """A tokenizer's definition, to be sent to the tasks: executors need not have the file."""
     with open(os.path.join(folder, name), encoding="utf-8") as file:
@@ -20,7 +33,7 @@ def tokenizer_text(folder: str, name: str = TOKENIZER_FILE) -> str:
 
 
 
-class _Codes(dict):
+class WordCodes(dict):
     """Numbers words in order of appearance and notes the new ones."""
 
     def __init__(self) -> None:
@@ -62,7 +75,7 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.codes = _Codes()
+        self.codes = WordCodes()
         self.ids = np.zeros(0, dtype=np.uint32)
         self.starts = np.zeros(1, dtype=np.int64)
 

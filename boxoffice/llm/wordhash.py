@@ -48,6 +48,19 @@ class _Powers:
 _POWERS = _Powers()
 
 
+def running_hash(values: np.ndarray) -> np.ndarray:
+    """Sums from which ``span_hash`` gives the hash of any span of ``values`` (unsigned 64-bit)."""
+    _POWERS.need(len(values) + 1)
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _POWERS.up[: len(values)], out=sums[1:])
+    return sums
+
+
+def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the spans from ``starts`` to ``ends``, equal for equal spans wherever they stand."""
+    return mix((sums[ends] - sums[starts]) * _POWERS.down[starts] + (ends - starts).astype(np.uint64))
+
+
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of whole texts of about ``chunk_bytes``.
 
@@ -78,10 +91,7 @@ def hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     opens[edges] = inside[edges]
     closes[edges[edges > 0] - 1] = inside[edges[edges > 0] - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    _POWERS.need(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _POWERS.up[: len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _POWERS.down[starts] + (ends - starts).astype(np.uint64))
+    hashes = span_hash(running_hash(_BYTE_VALUES[data]), starts, ends)
     return hashes, np.searchsorted(starts, bounds), starts, ends
 
 
