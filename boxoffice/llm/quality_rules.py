@@ -72,6 +72,16 @@ def repeated_window_words(words: Column) -> Column:
     return F.sort_array(windows)
 
 
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """Keep later filters on these columns above their computation.
+
+    Spark would move a filter below it and put the columns' whole expressions there, where the arrays that they
+    read are built anew for every element. It moves no filter through an explode.
+    """
+    others = [name for name in rows.columns if name not in names]
+    return rows.select(*others, F.inline(F.array(F.struct(*names))))
+
+
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words of each whole text.
 
@@ -99,7 +109,9 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     places = F.col("_places")
     covered = F.transform(places, lambda at, k: F.least(F.lit(3), F.coalesce(at - F.get(places, k - 1), F.lit(3))))
     total = F.aggregate(covered, F.lit(0).cast("long"), lambda total, n: total + n)
-    return out.withColumn("n_repeat_words", total).drop("_words", "_lines", "_windows", "_places")
+    out = out.withColumn("n_repeat_words", total)
+    return computed_once(out, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words").drop(
+        "_words", "_lines", "_windows", "_places")
 
 
 def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -109,7 +121,7 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     passing = F.filter(F.split(whole, "\n"), lambda line: ~has_word(line) | line_passes(line))
-    out = docs.withColumn("clean_text", F.array_join(passing, "\n"))
+    out = computed_once(docs.withColumn("clean_text", F.array_join(passing, "\n")), "clean_text")
     share = 1 - F.length("clean_text") / F.length(whole)
     return out.withColumn("lost_share", F.when(whole == "", F.lit(0.0)).otherwise(share))
 

@@ -111,9 +111,9 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                 own = np.sort(shingles[a : b - SHINGLE_WORDS + 1])
                 yield own[np.concatenate(([True], own[1:] != own[:-1]))]
             elif b > a:
-                value = np.uint64(b - a)
+                value = np.array([b - a], dtype=np.uint64)
                 for word in words[a:b]:
-                    value = mix(np.array([value * _SHINGLE_BASE + word]))[0]
-                yield np.array([value], dtype=np.uint64)
+                    value = mix(value * _SHINGLE_BASE + word)
+                yield value
             else:
                 yield np.zeros(0, dtype=np.uint64)
