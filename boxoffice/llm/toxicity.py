@@ -75,7 +75,7 @@ def telling_terms(numbers: np.ndarray, owner: np.ndarray, labels: np.ndarray, si
     return (support >= 3) & (toxic - support * share > deviations * np.sqrt(support * share * (1 - share)))
 
 
-def fit(texts: list[np.ndarray], labels: np.ndarray, deviations: float = 4.0, passes: int = 20, batch: int = 256,
+def fit(texts: list[np.ndarray], labels: np.ndarray, deviations: float = 4.0, steps: int = 1600, batch: int = 256,
         rate: float = 0.3, decay: float = 1e-5, seed: int = 3) -> FactorizationMachine:
     """Fit a machine to texts given as term places, by adaptive gradient steps over its telling terms."""
     places, numbers = np.unique(np.concatenate([*texts, np.zeros(0, np.int64)]), return_inverse=True)
@@ -89,8 +89,9 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, deviations: float = 4.0, pa
     size = len(machine_terms)
     share = np.clip(labels.mean() if len(labels) else 0.5, 0.01, 0.99)
     model = FactorizationMachine(machine_terms, float(np.log(share / (1 - share))), np.zeros(size), random.normal(0, 0.01, (size, FACTORS)))
-    steps = np.full(size, 1e-8), np.full((size, FACTORS), 1e-8)
-    for _ in range(passes):
+    squares = np.full(size, 1e-8), np.full((size, FACTORS), 1e-8)
+    # Few texts are passed over more often, so that any sample gets as many steps.
+    for _ in range(-(-steps * batch // len(texts)) if size else 0):
         order = random.permutation(len(texts))
         for k in range(0, len(order), batch):
             chosen = order[k : k + batch]
@@ -100,16 +101,16 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, deviations: float = 4.0, pa
             error = (1 / (1 + np.exp(-np.clip(model.margins(known, bounds), -30, 30))) - labels[chosen]) / len(chosen)
             terms, at = np.unique(known, return_inverse=True)
             pull = np.bincount(at, error[owner], len(terms)) + decay * model.weights[terms]
-            steps[0][terms] += pull**2
+            squares[0][terms] += pull**2
             factor_pulls = np.empty((len(terms), FACTORS))
             for f in range(FACTORS):
                 values = model.factors[known, f]
                 sums = np.bincount(owner, values, len(chosen))
                 factor_pulls[:, f] = np.bincount(at, error[owner] * (sums[owner] - values), len(terms))
             factor_pulls += decay * model.factors[terms]
-            steps[1][terms] += factor_pulls**2
-            model.weights[terms] -= rate * pull / np.sqrt(steps[0][terms])
-            model.factors[terms] -= 0.1 * rate * factor_pulls / np.sqrt(steps[1][terms])
+            squares[1][terms] += factor_pulls**2
+            model.weights[terms] -= rate * pull / np.sqrt(squares[0][terms])
+            model.factors[terms] -= 0.1 * rate * factor_pulls / np.sqrt(squares[1][terms])
             model.bias -= rate * 0.1 * error.sum()
     return model
 
