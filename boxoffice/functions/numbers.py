@@ -83,13 +83,15 @@ def parse_number(c, profile: str) -> Parsed:
 def parse_count(c, profile: str) -> Parsed:
     """Like :func:`parse_number`, but a count must be whole."""
     p = parse_number(c, profile)
-    whole = p.ok & (p.value == F.floor(p.value))
-    return Parsed(value=F.when(whole, p.value.cast("bigint")), missing=p.missing, ok=whole)
+    count = p.value.try_cast("bigint")
+    whole = p.ok & F.coalesce(p.value == count, F.lit(False))
+    return Parsed(value=F.when(whole, count), missing=p.missing, ok=whole)
 
 
 def parse_money(c, profile: str) -> Parsed:
     p = parse_number(c, profile)
-    return Parsed(value=p.value.cast("decimal(18,2)"), missing=p.missing, ok=p.ok)
+    amount = p.value.try_cast("decimal(18,2)")
+    return Parsed(value=amount, missing=p.missing, ok=p.ok & amount.isNotNull())
 
 
 def truncate_places(c: Column, places: int) -> Column:
@@ -132,10 +134,11 @@ def with_number(df: DataFrame, text, name: str, profile, kind: str = "number",
     ok = ~missing & F.coalesce(F.col(canon).rlike(CANONICAL), F.lit(False))
     out = out.withColumn(num, F.when(ok, F.col(canon).try_cast("decimal(38,6)")))
     if kind == "count":
-        good = F.col(num).isNotNull() & (F.col(num) == F.floor(F.col(num)))
-        value = F.when(good, F.col(num).cast("bigint"))
+        count = F.col(num).try_cast("bigint")
+        good = F.coalesce(F.col(num) == count, F.lit(False))
+        value = F.when(good, count)
     else:
-        good = F.col(num).isNotNull()
-        value = F.col(num).cast("decimal(18,2)") if kind == "money" else F.col(num)
+        value = F.col(num).try_cast("decimal(18,2)") if kind == "money" else F.col(num)
+        good = value.isNotNull()
     out = out.withColumn(name, value).withColumn(f"{name}_rejected", ~missing & ~good)
     return out.drop(raw, clean, canon, num)

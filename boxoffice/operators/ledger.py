@@ -68,12 +68,15 @@ def clamp_at_zero(c: Column) -> Column:
 def _prior_snapshot_baseline(snapshots: DataFrame) -> DataFrame:
     """Day closings plus the snapshot just before each closing (any earlier day).
 
+    A show's first day has none, so its whole total counts; exact repeats of a snapshot
+    are one snapshot.
+
     ``row_number() <= 2`` per (show, day) is planned as a window group limit, so only the
     top two rows of each day leave a task.
     """
     order = [F.col(c).desc() for c in SNAPSHOT_ORDER]
     w = Window.partitionBy("show_id", "sale_date").orderBy(*order)
-    top2 = (with_business_day(usable_snapshots(snapshots))
+    top2 = (with_business_day(usable_snapshots(snapshots).distinct())
             .withColumn("rn", F.row_number().over(w)).where("rn <= 2"))
     last = top2.where("rn = 1").drop("rn")
     second = top2.where("rn = 2").select("show_id", "sale_date",
@@ -81,14 +84,14 @@ def _prior_snapshot_baseline(snapshots: DataFrame) -> DataFrame:
                                          F.col("cum_revenue").alias("within_revenue"),
                                          F.lit(True).alias("has_within"))
     days = last.join(second, ["show_id", "sale_date"], "left")
-    return (days
-            .withColumn("prev_sold", F.when(F.col("has_within"), F.col("within_sold"))
+    first = F.row_number().over(by_show()) == 1
+    return (days.withColumn("first_observation", first)
+            .withColumn("prev_sold", F.when(F.col("first_observation"), F.lit(None))
+                        .when(F.col("has_within"), F.col("within_sold"))
                         .otherwise(F.lag("cum_sold").over(by_show())))
-            .withColumn("prev_revenue", F.when(F.col("has_within"), F.col("within_revenue"))
+            .withColumn("prev_revenue", F.when(F.col("first_observation"), F.lit(None))
+                        .when(F.col("has_within"), F.col("within_revenue"))
                         .otherwise(F.lag("cum_revenue").over(by_show())))
-            .withColumn("first_observation", F.col("has_within").isNull()
-                        & F.lag("cum_sold").over(by_show()).isNull()
-                        & (F.row_number().over(by_show()) == 1))
             .drop("within_sold", "within_revenue", "has_within"))
 
 
@@ -212,21 +215,27 @@ def latest_stored_rows(daily_sales: DataFrame) -> DataFrame:
 
 
 def merge_ledger(stored: DataFrame, computed: DataFrame, now: Column | None = None) -> DataFrame:
-    """Replace stored (show, day) rows by computed ones; keep the rest unchanged.
+    """Update stored (show, day) rows with the columns of computed ones; keep the rest unchanged.
 
-    A replaced row keeps its stored row_id and created_at; a new row gets an id derived
-    from its key, so merging the same rows again reproduces the same table.
+    Columns that ``computed`` lacks keep their stored values, so the result holds every
+    stored column and can be merged into again. An updated row keeps its stored row_id and
+    created_at; a new row gets an id derived from its key, so merging the same rows again
+    reproduces the same table.
     """
     s = latest_stored_rows(stored)
     c = computed.withColumn("_computed", F.lit(True))
     joined = s.alias("s").join(c.alias("c"), ["show_id", "sale_date"], "full_outer")
     is_c = F.col("c._computed").isNotNull()
     out = [F.col("show_id"), F.col("sale_date")]
-    for col in LEDGER_COLUMNS[2:]:
-        out.append(F.when(is_c, F.col(f"c.{col}")).otherwise(F.col(f"s.{col}")).alias(col))
+    kept = [c for c in s.columns if c not in [*LEDGER_COLUMNS, "row_id", "created_at", "updated_at", "computed", "bucket"]]
+    for col in [*LEDGER_COLUMNS[2:], *kept]:
+        old = F.col(f"s.{col}")
+        out.append((F.when(is_c, F.col(f"c.{col}")).otherwise(old) if col in computed.columns else old).alias(col))
+    seen = F.col("c.captured_at") if "captured_at" in computed.columns else F.lit(None).cast("timestamp")
     key_id = F.xxhash64(F.lit("ledger"), F.col("show_id"), F.col("sale_date"))
     out += [F.coalesce(F.col("s.row_id"), key_id).alias("row_id"),
-            F.coalesce(F.col("s.created_at"), F.col("c.captured_at")).alias("created_at"),
+            F.coalesce(F.col("s.created_at"), seen).alias("created_at"),
+            F.greatest(F.col("s.updated_at"), seen).alias("updated_at"),
             is_c.alias("computed")]
     return joined.select(*out)
 

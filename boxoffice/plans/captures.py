@@ -382,10 +382,7 @@ def history_ledger_job(spark: SparkSession, base: str, store: str | None = None)
     out.overwrite(ledger.withColumn("bucket", show_bucket()), partition_by="bucket")
     rows = out.read(HISTORY_SCHEMA + ", bucket int")
     merged = L.merge_ledger(t.daily_sales, rows.select(
-        "show_id", "sale_date", F.lit(None).cast("string").alias("vendor"),
-        F.lit(None).cast("timestamp").alias("captured_at"), "sold", "revenue", "cum_sold", "cum_revenue",
-        F.lit(None).cast("bigint").alias("available"), F.lit(None).cast("decimal(9,2)").alias("occupancy_pct"),
-        F.lit(None).cast("string").alias("currency")))
+        "show_id", "sale_date", "sold", "revenue", "cum_sold", "cum_revenue"))
     VersionedTable(spark, f"{root}/daily_sales").overwrite(merged.withColumn("bucket", show_bucket()),
                                                           partition_by="bucket")
     return rows.select("show_id", "sale_date", "sold", "revenue", "cum_sold", "cum_revenue", "new_show")
@@ -469,9 +466,7 @@ def rollforward_ledger_job(spark: SparkSession, base: str, store: str | None = N
     out.overwrite(rows)
     written = out.read()
     merged = L.merge_ledger(t.daily_sales, written.select(
-        "show_id", "sale_date", F.lit(None).cast("string").alias("vendor"),
-        F.lit(None).cast("timestamp").alias("captured_at"), "sold", "revenue", "cum_sold", "cum_revenue",
-        "available", "occupancy_pct", F.lit(None).cast("string").alias("currency")))
+        "show_id", "sale_date", "sold", "revenue", "cum_sold", "cum_revenue", "available", "occupancy_pct"))
     VersionedTable(spark, f"{root}/daily_sales").overwrite(merged.withColumn("bucket", show_bucket()),
                                                           partition_by="bucket")
     return written.select("show_id", "sale_date", "sold", "revenue", "cum_sold", "cum_revenue", "available",

@@ -79,9 +79,11 @@ def global_sequence(df: DataFrame, order: list[str], name: str = "seq") -> DataF
     """Number rows from 1 in ``order`` without moving them into one partition.
 
     Rows are range-partitioned and sorted on ``order``; each partition numbers its own
-    rows, and the (small) per-partition counts give each partition's offset.
+    rows, and the (small) per-partition counts give each partition's offset. Both read one
+    checkpoint, as partitioning the rows twice could deal them differently.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    shared_root(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         "_n", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))

@@ -54,11 +54,11 @@ def sector_store(spark: SparkSession, base: str, store: str | None) -> Versioned
 
 
 def sector_append(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
-    """Append typed sector rows partitioned by capture day; captures already stored
-    are skipped, so a replayed capture adds nothing."""
+    """Append typed sector rows partitioned by capture day. Rows already stored are
+    skipped, so a replayed capture adds nothing and late rows of a capture are kept."""
     rows = typed_sectors(Tables(spark, base).sectors)
     table = sector_store(spark, base, store)
-    table.append_new(rows, keys=["capture_id"], partition_by="capture_day")
+    table.append_new(rows, keys=None, partition_by="capture_day")
     return table.read().select("capture_id", "show_id", "sector", "capture_day", "sold",
                                "available", "revenue")
 
@@ -81,7 +81,7 @@ def sector_inventory_job(spark: SparkSession, base: str, store: str | None = Non
     root = store or store_root(spark, base, "sector_inventory")
     sectors = Tables(spark, base).sectors
     table = VersionedTable(spark, f"{root}/sectors")
-    table.append_new(typed_sectors(sectors), keys=["capture_id"], partition_by="capture_day")
+    table.append_new(typed_sectors(sectors), keys=None, partition_by="capture_day")
     totals = sector_totals(sectors).withColumn("capture_day", utc_day("captured_at"))
     out = VersionedTable(spark, f"{root}/sector_totals")
     out.overwrite(totals, partition_by="capture_day")

@@ -60,6 +60,6 @@ def vendor_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     rows = L.computed_ledger_rows(t.snapshots, t.shows)
     return (rows.groupBy("vendor", "currency", "sale_date")
-            .agg(F.count_distinct("show_id").alias("shows"),
+            .agg(F.count("show_id").alias("shows"),
                  F.sum("sold").cast("bigint").alias("tickets"),
                  F.sum(F.coalesce("revenue", F.lit(0))).cast("decimal(18,2)").alias("revenue")))

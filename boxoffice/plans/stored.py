@@ -124,7 +124,7 @@ def price_carry_forward(spark: SparkSession, base: str) -> DataFrame:
     day_price = F.when((F.col("sold") > 0) & (F.col("revenue") > 0),
                        half_even_ratio(F.col("revenue"), F.col("sold"), 0))
     price = F.last("day_price", ignorenulls=True).over(L.running())
-    filled = (F.when(F.col("cum_revenue") > 0, F.col("cum_revenue"))
+    filled = (F.when(F.col("cum_revenue") != 0, F.col("cum_revenue"))
               .when(F.col("price").isNotNull(), F.col("cum_sold") * F.col("price"))
               .otherwise(F.col("cum_revenue")))
     return (daily.withColumn("day_price", day_price)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PART = "_part"
+NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 ALL = "*"
 
 
@@ -146,9 +147,20 @@ class VersionedTable:
         self._publish(version, merged)
         return version
 
-    def append_new(self, df: DataFrame, keys: list[str], partition_by: str | None = None) -> int:
-        """Append only rows whose key is not stored yet, so a replayed batch adds nothing."""
+    def append_new(self, df: DataFrame, keys: list[str] | None, partition_by: str | None = None) -> int:
+        """Append only rows whose key is not stored yet, so a replayed batch adds nothing.
+
+        Without ``keys``, distinct whole rows are compared, nulls as equal. In a partitioned
+        table only the batch's own partitions are read, so a key must stay in one partition.
+        """
         if self.exists():
-            stored = self.read().select(*keys).distinct()
-            df = df.join(stored, on=keys, how="left_anti")
+            parts = None
+            if partition_by:
+                values = df.select(F.col(partition_by).cast("string")).distinct().collect()
+                parts = [NULL_PART if value is None else value for (value,) in values]
+            stored = self.read(parts=parts)
+            if keys is None:
+                df = df.subtract(stored.select(*df.columns))
+            else:
+                df = df.join(stored.select(*keys).distinct(), on=keys, how="left_anti")
         return self.append(df, partition_by)
