@@ -45,11 +45,14 @@ RATIO_KPIS = {"avg_tickets_per_operation"}
 # "N de M": tickets sold out of capacity in one widget.
 SOLD_OF = r"^\s*(\d[\d.,]*)\s+de\s+(\d[\d.,]*)\s*$"
 
-# Units recognised inside panel values, in the order they are looked for.
-UNITS = ["%", "MB", "GB", "TB", "KB", "ms", "s", "min", "h", "Hz", "kHz", "MHz", "GHz", "$", "€", "£"]
-SIZE_UNITS = ["MB", "GB", "TB"]
-TIME_UNITS = ["ms", "s", "min", "h"]
-CURRENCY_UNITS = ["$", "€", "£"]
+# What a figure measures, by the sign or unit that stands beside its number.
+UNIT_KINDS = {
+    "percentage": "%",
+    "currency": "[$€£]",
+    "size": "[KMGT]?B",
+    "time": "ms|s|min|h",
+    "frequency": "[kMG]?Hz",
+}
 # Panel texts (lower case) meaning the panel shows no data.
 NO_DATA_TEXTS = ["no data", "sin datos", "loading...", "cargando..."]
 
@@ -125,54 +128,43 @@ def kpi_rows(pages: DataFrame) -> DataFrame:
                         *[c.alias(n) for n, c in cols.items()], unnamed.alias("unnamed_values"))
 
 
-def _distinct_units(values: Column) -> Column:
-    units = F.array(*[F.lit(u) for u in UNITS])
-    found = F.flatten(F.transform(values, lambda v: F.filter(units, lambda u: F.instr(v, u) > 0)))
-    return F.array_distinct(found)
+def _unit(value: Column) -> Column:
+    """The unit behind a figure's number, else the currency sign before it, else null."""
+    behind = F.regexp_extract(value, r"[0-9]\s*(%|\p{L}+)\s*$", 1)
+    before = F.regexp_extract(value, r"^[-+\s]*([$€£])", 1)
+    return F.coalesce(F.nullif(behind, F.lit("")), F.nullif(before, F.lit("")))
 
 
-def _any_unit(units: Column, group: list[str]) -> Column:
-    return F.exists(units, lambda u: u.isin(group))
+def _figure_kind(value: Column) -> Column:
+    """What a figure measures; without a known unit, a whole number is a count."""
+    kind = F.when(value.rlike(r"^[-+]?[0-9]+$"), "count").otherwise("metric")
+    for name, pattern in UNIT_KINDS.items():
+        kind = F.when(F.coalesce(_unit(value).rlike(f"^({pattern})$"), F.lit(False)), name).otherwise(kind)
+    return kind
 
 
 def panel_rows(pages: DataFrame) -> DataFrame:
-    """One row per dashboard panel: its type (table over chart over stat), title,
-    distinct values, legends, data points, headers, row count, units, stat kind and
-    no-data status. Panels without any figure are kept and flagged."""
+    """One row per dashboard panel: its type (table over chart over stat), title, distinct
+    figures and their units, legends, headers and row count, what its first figure measures,
+    and whether it says that it has no data. A chart's figures are its data points. Panels
+    without any figure are kept and flagged."""
     p = pages.select("capture_id", "vendor", "captured_at", F.explode("panels").alias("p")).select(
-        "capture_id", "vendor", "captured_at", "p.*")
-    stat = F.array_distinct("stat_values")
-    bare = (F.size("stat_values") == 0) & (F.size("legends") == 0) & (F.size("rows") == 0)
-    values = F.when(bare, F.array_distinct("fallback_values")).otherwise(stat)
+        "capture_id", "vendor", "captured_at", "p.*").withColumn("figures", F.array_distinct("figures"))
+    none = F.array().cast("array<string>")
     kind = (F.when(F.col("has_table"), "table").when(F.col("has_chart"), "chart")
-            .when(F.size("stat_values") > 0, "stat").otherwise("unknown"))
+            .when(F.size("figures") > 0, "stat").otherwise("unknown"))
+    is_chart = F.col("panel_type") == "chart"
     text = F.lower(F.coalesce("text", F.lit("")))
-    typed = p.select("capture_id", "vendor", "captured_at", "panel_no", "title", "markup", "has_chart",
-                     "has_table", kind.alias("panel_type"), values.alias("values"), text.alias("_text"),
-                     F.when(F.col("has_chart"), F.array_distinct("legends"))
-                     .otherwise(F.array().cast("array<string>")).alias("legends"),
-                     F.when(F.col("has_chart"), F.array_distinct("data_points"))
-                     .otherwise(F.array().cast("array<string>")).alias("data_points"),
-                     F.when(F.col("has_table"), F.array_distinct("headers"))
-                     .otherwise(F.array().cast("array<string>")).alias("headers"),
-                     F.when(F.col("has_table"), F.size("rows")).otherwise(0).alias("table_rows"))
-    units = _distinct_units(F.col("values"))
-    markup = F.coalesce(F.col("markup"), F.lit(""))
-    stat_kind = (F.when((F.instr(markup, "percentage") > 0) | (F.instr(F.col("_text"), "%") > 0), "percentage")
-                 .when((F.instr(markup, "count") > 0) | F.exists("values", lambda v: v.rlike(r"^\d+$")), "count")
-                 .when(_any_unit(units, SIZE_UNITS), "size")
-                 .when(_any_unit(units, TIME_UNITS), "time")
-                 .when(_any_unit(units, CURRENCY_UNITS), "currency").otherwise("metric"))
-    no_data = F.lit(False)
-    for t in NO_DATA_TEXTS:
-        no_data = no_data | (F.instr(F.col("_text"), t) > 0)
-    has_data = ((F.size("values") > 0) | (F.size("legends") > 0) | (F.col("table_rows") > 0)
-                | (F.size("data_points") > 0))
-    return typed.select(
-        "capture_id", "vendor", "captured_at", "panel_no", "panel_type", "title", "values", "legends",
-        "data_points", "headers", "table_rows", units.alias("units"),
-        F.when(F.col("panel_type") == "stat", stat_kind).alias("stat_kind"),
-        F.when(no_data, "no_data").otherwise("has_data").alias("status"), has_data.alias("has_data"))
+    no_data = F.exists(F.array(*[F.lit(t) for t in NO_DATA_TEXTS]), lambda t: F.contains(text, t))
+    units = F.array_distinct(F.filter(F.transform("figures", _unit), lambda u: u.isNotNull()))
+    return p.withColumn("panel_type", kind).select(
+        "capture_id", "vendor", "captured_at", "panel_no", "panel_type", "title",
+        F.when(is_chart, none).otherwise(F.col("figures")).alias("values"), F.array_distinct("legends").alias("legends"),
+        F.when(is_chart, F.col("figures")).otherwise(none).alias("data_points"), F.array_distinct("headers").alias("headers"),
+        F.size("rows").alias("table_rows"), units.alias("units"),
+        F.when(F.col("panel_type") == "stat", _figure_kind(F.get("figures", F.lit(0)))).alias("stat_kind"),
+        F.when(no_data, "no_data").otherwise("has_data").alias("status"),
+        ((F.size("figures") > 0) | (F.size("legends") > 0) | (F.size("rows") > 0)).alias("has_data"))
 
 
 def panel_metric_rows(pages: DataFrame) -> DataFrame:

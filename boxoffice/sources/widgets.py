@@ -30,9 +30,9 @@ WIDGET_SCHEMA = (
     "capture_id string, vendor string, kind string, captured_at timestamp, source_url string, "
     "body_hash bigint, widgets array<struct<pos: int, label: string, value: string, source: string>>, "
     "panels array<struct<panel_no: int, title: string, has_table: boolean, has_chart: boolean, "
-    "stat_values: array<string>, legends: array<string>, data_points: array<string>, "
-    "headers: array<string>, rows: array<array<string>>, fallback_values: array<string>, "
-    "text: string, markup: string>>, "
+    "figures: array<string>, legends: array<string>, "
+    "headers: array<string>, rows: array<array<string>>, "
+    "text: string>>, "
     "metrics: array<struct<pos: int, context: string, text: string>>"
 )
 
@@ -42,24 +42,19 @@ KPI_IDS = ("vendidas", "disponibles", "invitaciones", "capacidad", "bloqueadas",
 
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
              "source", "track", "wbr"}
-PANEL_CLASSES = ("panel", "react-grid-item", "dashboard-panel", "panel-container")
-STAT_VALUE_CLASSES = ("stat-panel-value", "single-stat-value")
-# Words that mark a panel's text as decoration rather than a figure.
-DECORATION_WORDS = ("menu", "loading", "error", "null")
+PANEL_CLASSES = ("react-grid-item", "dashboard-panel", "panel")
+VALUE_CLASSES = ("stat-panel-value", "single-stat-value")
+# A number, perhaps signed, with a currency sign before it or a unit behind it.
+QUANTITY = re.compile(r"[-+]?\s*[$€£]?\s*[-+]?\d[\d.,]*\s*(%|[^\W\d_]{1,3})?")
 _WS = re.compile(r"\s+")
-_FONT = re.compile(r"font-size:\s*(\d+(?:\.\d+)?)px")
 
 
 def _clean(s: str) -> str:
     return _WS.sub(" ", s).strip()
 
 
-def _has_digit(s: str) -> bool:
-    return any(c.isdigit() for c in s)
-
-
 class _Node:
-    __slots__ = ("tag", "classes", "id", "style", "role", "title_attr", "panel_id", "start",
+    __slots__ = ("tag", "classes", "id", "role", "hint", "panel_id", "start", "has_child",
                  "last_child_text", "panel", "card", "cells")
 
     def __init__(self, tag, attrs, start):
@@ -67,9 +62,9 @@ class _Node:
         self.tag = tag
         self.classes = (a.get("class") or "").lower().split()
         self.id = (a.get("id") or "").strip().lower()
-        self.style = (a.get("style") or "").lower()
         self.role = (a.get("role") or "").lower()
-        self.title_attr = a.get("title")
+        self.hint = (a.get("title") or "").strip()
+        self.has_child = False
         self.panel_id = a.get("data-panelid") is not None
         self.start = start
         self.last_child_text = None
@@ -122,18 +117,18 @@ class _WidgetParser(HTMLParser):
     # -- parsing -------------------------------------------------------------------
     def handle_starttag(self, tag, attrs):
         node = _Node(tag, attrs, len(self.texts))
+        if self.stack:
+            self.stack[-1].has_child = True
         panel = self._panel()
         if panel is None and (node.has_class(*PANEL_CLASSES) or node.panel_id):
-            node.panel = {"panel_no": len(self.panels), "title": None, "has_table": False,
-                          "has_chart": False, "stat_values": [], "legends": [], "data_points": [],
-                          "headers": [], "rows": [], "fallback_values": [], "markup": []}
+            node.panel = {"panel_no": len(self.panels), "title": None, "has_table": False, "has_chart": False,
+                          "figures": [], "legends": [], "headers": [], "rows": [], "text": ""}
             self.panels.append(node.panel)
             panel = node.panel
         if panel is not None:
-            panel["markup"].append((self.get_starttag_text() or "").lower())
             if tag == "canvas":
                 panel["has_chart"] = True
-            if tag == "table" or node.role == "table" or node.has_class("table"):
+            if tag == "table" or node.role in ("table", "grid"):
                 panel["has_table"] = True
         if node.has_class("card"):
             node.card = {"label": None, "value": None}
@@ -159,9 +154,6 @@ class _WidgetParser(HTMLParser):
 
     def handle_data(self, data):
         self.texts.append(data)
-        panel = self._panel()
-        if panel is not None:
-            panel["markup"].append(data.lower())
 
     def _close(self, node: _Node):
         text = _clean("".join(self.texts[node.start:]))
@@ -200,62 +192,46 @@ class _WidgetParser(HTMLParser):
                 self._widget(cells[0][0].replace(":", ""), cells[1][0], "row")
 
     def _close_panel_part(self, node, text):
-        panel = node.panel or self._panel()
+        """Sort a closed element of a panel by its role: title, legend, grid cell or figure."""
+        panel = self._panel()
+        if node.panel is not None:
+            node.panel["text"] = text
+            return
+        figure = text if self._is_figure(node, text) else None
+        if figure:
+            self.metrics.append((len(self.metrics), panel, figure))
         if panel is None:
-            if self._is_metric(node, text):
-                self.metrics.append((len(self.metrics), None, text))
             return
-        if node.panel is not None:
-            panel["text"] = text
+        if node.has_class("panel-title") or node.tag == "h6":
+            panel["title"] = panel["title"] or text or node.hint or None
+        elif not text:
             return
-        if panel["title"] is None and (node.class_contains("panel-title") or node.tag == "h6"):
-            title = text or (node.title_attr or "").strip()
-            if title and title != "Menu":
-                panel["title"] = title
-        if self._is_metric(node, text):
-            self.metrics.append((len(self.metrics), panel, text))
-        if text and _has_digit(text):
-            size = self._font_size(node)
-            styled_span = node.tag == "span" and size is not None
-            if styled_span or node.class_contains(*STAT_VALUE_CLASSES):
-                plain = text.replace(",", "").replace(".", "")
-                if (size or 0) >= 24 or plain.isdigit():
-                    panel["stat_values"].append(text)
-            if node.tag in ("text", "span", "div") and len(text) < 20:
-                panel["data_points"].append(text)
-            if node.tag in ("span", "div", "text", "tspan") and len(text) < 100 \
-                    and not any(w in text.lower() for w in DECORATION_WORDS):
-                panel["fallback_values"].append(text)
-        if text and node.class_contains("legend"):
+        elif node.has_class("legend-item"):
             panel["legends"].append(text)
-        if text and (node.tag == "th" or node.role == "columnheader"):
+        elif node.tag == "th" or node.role == "columnheader":
             panel["headers"].append(text)
-        is_row = node.tag == "tr" and not node.has_class("header") or node.role == "row"
-        if node.cells is not None and is_row:
-            cells = [c for c, _, is_data in node.cells if c and is_data]
-            if cells:
+        elif node.cells is not None:
+            cells = [cell for cell, _, is_data in node.cells if is_data]
+            if any(cells):
                 panel["rows"].append(cells)
+        elif figure:
+            panel["figures"].append(figure)
 
-    @staticmethod
-    def _font_size(node) -> float | None:
-        m = _FONT.search(node.style)
-        return float(m.group(1)) if m else None
+    def _is_figure(self, node, text) -> bool:
+        """An element holds a figure if the page marks it as a value, or if nothing but a quantity stands in it.
 
-    def _is_metric(self, node, text) -> bool:
-        if not text or not _has_digit(text):
+        Grid cells and legends belong to their table or chart and are no figures of their own.
+        """
+        if self._row() is not None or node.cells is not None or any(n.has_class("legend-item") for n in [*self.stack, node]):
             return False
-        return ((node.tag == "span" and "font-size" in node.style)
-                or node.class_contains("stat", "metric"))
+        if node.has_class(*VALUE_CLASSES):
+            return any(c.isdigit() for c in text)
+        within_value = any(n.has_class(*VALUE_CLASSES) for n in self.stack)
+        return not node.has_child and not within_value and bool(QUANTITY.fullmatch(text))
 
     def result(self) -> dict:
         while self.stack:
             self._close(self.stack.pop())
-        panels = []
-        for p in self.panels:
-            q = dict(p)
-            q["markup"] = "".join(p["markup"])
-            q.setdefault("text", "")
-            panels.append(q)
         metrics = []
         for pos, panel, text in self.metrics:
             if panel is None:
@@ -263,7 +239,7 @@ class _WidgetParser(HTMLParser):
             else:
                 context = panel["title"] or "unknown"
             metrics.append({"pos": pos, "context": context, "text": text})
-        return {"widgets": self.widgets, "panels": panels, "metrics": metrics}
+        return {"widgets": self.widgets, "panels": self.panels, "metrics": metrics}
 
 
 def parse_widgets(body: str | None) -> dict:
@@ -289,7 +265,7 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 MAY_HOLD_WIDGETS = ("(?i)widget-numbers|card-title|<dd|azulmarino|id\\s*=\\s*[\"']?("
                     + "|".join(KPI_IDS) + ")")
 MAY_HOLD_PANELS = "(?i)panel|react-grid-item"
-MAY_HOLD_METRICS = "(?i)font-size|stat|metric"
+MAY_HOLD_METRICS = "[0-9]"
 
 
 def widget_pages(captures: DataFrame, may_hold: str | None = None) -> DataFrame:

@@ -157,9 +157,9 @@ def test_panel_rows_and_metrics(spark):
     assert got[1]["title"] == "Por canal" and got[1]["legends"] == ["Online"]
     assert (got[2]["headers"], got[2]["table_rows"]) == (["Zona", "Vendidas"], 1)
     assert (got[3]["status"], got[3]["has_data"]) == ("no_data", False)
-    assert got[4]["values"] == ["77 MB"] and got[4]["units"] == ["MB"] and got[4]["stat_kind"] == "size"
+    assert got[4]["values"] == ["77 MB", "5 GB"] and got[4]["units"] == ["MB", "GB"] and got[4]["stat_kind"] == "size"
     metrics = {r["context"]: r["values"] for r in D.panel_metric_rows(pages).collect()}
-    assert metrics == {"Ventas hoy": ["1234"], "unknown": ["77 MB", "5 GB"], "general": ["999"]}
+    assert metrics == {"Ventas hoy": ["1234"], "Por canal": ["12%"], "unknown": ["77 MB", "5 GB"], "general": ["999"]}
 
 
 def test_prefilters_keep_pages_the_parser_reads(spark):
