@@ -79,9 +79,9 @@ def match_containing(obs: DataFrame, shows: DataFrame) -> DataFrame:
 
 
 def _latest_first(show_ts: Column, show_id: Column) -> Column:
-    """Ordering key for min_by: latest show_ts first (nulls last), then smallest id."""
+    """Ordering key: latest show_ts first (nulls last), then smallest id."""
     micros = F.unix_micros(show_ts.cast("timestamp"))
-    return F.struct(micros.isNull(), -micros, show_id)
+    return F.struct(micros.isNull().alias("undated"), (-micros).alias("latest"), show_id.alias("show_id"))
 
 
 def match_tiered(obs: DataFrame, shows: DataFrame) -> DataFrame:
@@ -99,57 +99,69 @@ def match_tiered(obs: DataFrame, shows: DataFrame) -> DataFrame:
     pairs = obs_inside.select("vendor", F.col("needle").alias("obs_name"), F.col("hay").alias("cat_name")) \
         .unionByName(cat_inside.select("vendor", F.col("hay").alias("obs_name"),
                                        F.col("needle").alias("cat_name"))).distinct()
-    cands = (o.where(F.length("obs_name") > 0).select("vendor", "title", "obs_name", "obs_venue")
-             .join(pairs, ["vendor", "obs_name"])
-             .join(cat.withColumnRenamed("artist_lc", "cat_name"), ["vendor", "cat_name"]))
+    # A title's match depends on its artist and venue alone, and of the shows of one artist
+    # and venue only the best can win, so the join pairs venues, never titles with shows.
+    best_show = (cat.withColumnRenamed("artist_lc", "cat_name").groupBy("vendor", "cat_name", "venue_lc")
+                 .agg(F.min(_latest_first(F.col("show_ts"), F.col("show_id"))).alias("show")))
+    cands = (o.where(F.length("obs_name") > 0).select("vendor", "obs_name", "obs_venue").distinct()
+             .join(pairs, ["vendor", "obs_name"]).join(best_show, ["vendor", "cat_name"]))
     same = F.col("obs_name") == F.col("cat_name")
     venue_hit = (contains_literal(F.col("venue_lc"), F.col("obs_venue"))
                  | contains_literal(F.col("obs_venue"), F.col("venue_lc")))
     tier = F.when(same & F.coalesce(venue_hit, F.lit(False)), 1).when(same, 2).otherwise(3)
-    best = (cands.withColumn("tier", tier)
-            .groupBy("vendor", "title")
-            .agg(F.min_by(F.struct("tier", "show_id"),
-                          F.struct(F.col("tier"), _latest_first(F.col("show_ts"), F.col("show_id"))))
-                 .alias("m")))
-    return (o.join(best, ["vendor", "title"], "left")
-            .select(*obs.columns, F.col("m.show_id").alias("show_id"), F.col("m.tier").alias("tier")))
+    best = (cands.groupBy("vendor", "obs_name", F.coalesce("obs_venue", F.lit("")).alias("_venue"))
+            .agg(F.min(F.struct(tier.alias("tier"), "show")).alias("m")))
+    return (o.withColumn("_venue", F.coalesce("obs_venue", F.lit("")))
+            .join(best, ["vendor", "obs_name", "_venue"], "left")
+            .select(*obs.columns, F.col("m.show.show_id").alias("show_id"), F.col("m.tier").alias("tier")))
 
 
 def is_active(status: Column) -> Column:
     return lower_key(status) == "activo"
 
 
+def _upcoming(obs: DataFrame, shows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Add struct ``name``: the earliest show with the same ``keys`` on or after ``_as_of``
+    (the smallest show_id at equal times) and the number of such shows.
+
+    Shows and observations are sorted together from the latest day back, so each
+    observation reads its answer off the rows before it and no pairs are formed.
+    """
+    marks = shows.where(F.col("cat_date").isNotNull()).select(
+        *keys, F.col("cat_date").alias("_day"), F.struct("show_ts", "show_id").alias("_show")).distinct()
+    asked = obs.select(*keys, F.col("_as_of").alias("_day"), F.lit(None).cast(marks.schema["_show"].dataType).alias("_show"))
+    before = (Window.partitionBy(*keys).orderBy(F.desc("_day"))
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    found = F.struct(F.min("_show").over(before).alias("show"), F.count("_show").over(before).alias("n"))
+    answers = (marks.unionByName(asked.distinct()).withColumn(name, found).where(F.col("_show").isNull())
+               .select(*keys, F.col("_day").alias("_as_of"), name))
+    return obs.join(answers, [*keys, "_as_of"], "left")
+
+
 def match_unambiguous(obs: DataFrame, shows: DataFrame, as_of) -> DataFrame:
     """Active future shows of the vendor with the same artist (case and white space
     ignored). Tier 1: same venue; tier 2: same show date (earliest show, then smallest
     id, wins in both); tier 3: the only candidate. outcome: matched, ambiguous or
-    unmatched.
+    unmatched. Several observations of one title are each matched alike.
 
     ``as_of`` is a date, or the name of a date column of ``obs`` when each observation
     has its own reporting day.
     """
     cat = (catalogue_keys(shows).where(is_active(F.col("status")))
-           .withColumn("name", F.lower(collapse_ws("artist")))
-           .withColumn("cat_date", F.col("show_date")).drop("show_date"))
-    o = (obs.withColumn("name", F.lower(collapse_ws("artist")))
-         .withColumn("obs_venue", lower_key("venue"))
+           .select("vendor", F.lower(collapse_ws("artist")).alias("_name"), F.col("venue_lc").alias("_venue"),
+                   F.col("show_date").alias("cat_date"), "show_ts", "show_id")
+           .where(F.length("_name") > 0))
+    o = (obs.withColumn("_name", F.lower(collapse_ws("artist"))).withColumn("_venue", lower_key("venue"))
          .withColumn("_as_of", F.col(as_of) if isinstance(as_of, str) else F.lit(as_of)))
-    cands = (o.where(F.length("name") > 0)
-             .select("vendor", "title", "name", "obs_venue", "_as_of", F.col("show_date").alias("obs_date"))
-             .join(cat, ["vendor", "name"])
-             .where(F.col("cat_date") >= F.col("_as_of")))
-    tier = (F.when(F.col("obs_venue") == F.col("venue_lc"), 1)
-            .when(F.col("obs_date") == F.col("cat_date"), 2))
-    order = F.struct(F.coalesce(tier, F.lit(9)), F.col("show_ts"), F.col("show_id"))
-    best = (cands.withColumn("tier", tier).groupBy("vendor", "title", "_as_of")
-            .agg(F.min_by(F.struct("tier", "show_id"), order).alias("m"),
-                 F.count(F.lit(1)).alias("n")))
-    show_id = (F.when(F.col("m.tier").isNotNull(), F.col("m.show_id"))
-               .when(F.col("n") == 1, F.col("m.show_id")))
+    same_day = (cat.groupBy("vendor", "_name", F.col("cat_date").alias("show_date"))
+                .agg(F.min(F.struct("show_ts", "show_id")).alias("_on_day")))
+    found = _upcoming(_upcoming(o, cat, ["vendor", "_name"], "_any"), cat, ["vendor", "_name", "_venue"], "_there")
+    found = found.join(same_day, ["vendor", "_name", "show_date"], "left")
+    show_id = F.coalesce("_there.show.show_id", F.when(F.col("show_date") >= F.col("_as_of"), F.col("_on_day.show_id")),
+                         F.when(F.col("_any.n") == 1, F.col("_any.show.show_id")))
     outcome = (F.when(show_id.isNotNull(), "matched")
-               .when(F.col("n") > 0, "ambiguous").otherwise("unmatched"))
-    return (o.join(best, ["vendor", "title", "_as_of"], "left")
-            .select(*obs.columns, show_id.alias("show_id"), outcome.alias("outcome")))
+               .when(F.col("_any.n") > 0, "ambiguous").otherwise("unmatched"))
+    return found.select(*obs.columns, show_id.alias("show_id"), outcome.alias("outcome"))
 
 
 def canonicalize(names: DataFrame, dictionary: DataFrame, col: str = "artist") -> DataFrame:

@@ -55,6 +55,7 @@ class _PageParser(HTMLParser):
         self.row: list[str] | None = None
         self.cell: list[str] | None = None
         self.in_thead = False
+        self.outer: list[tuple] = []  # tables, rows and cells around the open table
         self.heading: str | None = None
         self.h3: list[str] | None = None
         self.fields = {"event-title": None, "refresh": None}
@@ -80,12 +81,29 @@ class _PageParser(HTMLParser):
                 self.table["body"].append(self.row)
         self.row = None
 
+    def _end_table(self):
+        self._end_row()
+        if self.table is not None:
+            self.table["closed"] = True
+        self.table, self.row, self.cell, self.in_thead = self.outer.pop() if self.outer else (None, None, None, False)
+
+    def _end_option(self):
+        if self.option is not None:
+            self.options.append({"value": self.option["value"],
+                                 "text": clean_text("".join(self.option["parts"]))})
+        self.option = None
+
     def handle_starttag(self, tag, attrs):
         if tag in self.counts:
             self.counts[tag] += 1
         a = dict(attrs)
         classes = (a.get("class") or "").split()
         if tag == "table":
+            if self.cell is not None:  # a table inside a cell; elsewhere it ends the open one
+                self.outer.append((self.table, self.row, self.cell, self.in_thead))
+            elif self.table is not None:
+                self._end_row()
+            self.row, self.cell, self.in_thead = None, None, False
             self.table = {"section": self.heading, "head": [], "body": [], "closed": False,
                           "has_thead": False}
             self.tables.append(self.table)
@@ -104,6 +122,7 @@ class _PageParser(HTMLParser):
         elif tag == "h3":
             self.h3 = []
         elif tag == "option":
+            self._end_option()  # end tags of options may be left out
             self.option = {"value": a.get("value"), "parts": []}
         elif tag == "a" and a.get("href"):
             self.links.append(a["href"])
@@ -125,18 +144,12 @@ class _PageParser(HTMLParser):
             self.in_thead = False
         elif tag == "table":
             self.closing_tables += 1
-            self._end_row()
-            if self.table is not None:
-                self.table["closed"] = True
-            self.table = None
-            self.in_thead = False
+            self._end_table()
         elif tag == "h3" and self.h3 is not None:
             self.heading = clean_text("".join(self.h3))
             self.h3 = None
-        elif tag == "option" and self.option is not None:
-            self.options.append({"value": self.option["value"],
-                                 "text": clean_text("".join(self.option["parts"]))})
-            self.option = None
+        elif tag in ("option", "select"):
+            self._end_option()
         elif tag == "script" and self.script is not None:
             self.scripts.append("".join(self.script))
             self.script = None
@@ -147,8 +160,9 @@ class _PageParser(HTMLParser):
                 self.capture = None
 
     def handle_data(self, data):
-        if self.cell is not None:
-            self.cell.append(data)
+        for cell in (self.cell, *(cell for _, _, cell, _ in self.outer)):
+            if cell is not None:
+                cell.append(data)
         if self.h3 is not None:
             self.h3.append(data)
         if self.option is not None:
@@ -162,6 +176,7 @@ class _PageParser(HTMLParser):
         # A cut-off page keeps what was complete: rows ended by </tr> (or by the next
         # row); an unfinished row at the end of the page is not a data row.
         self.row = None
+        self._end_option()
         if self.script is not None:
             self.scripts.append("".join(self.script))
         tables = []
