@@ -90,10 +90,17 @@ def decode_function_codes(codes: DataFrame, artists: DataFrame, col: str = "code
     Letters that name no artist stand for themselves, and a code without the
     letters-date-time shape is its own artist name.
     """
-    parts = code_parts(F.col(col))
-    decoded = codes.select("*", *[v.alias(k) for k, v in parts.items()])
     lookup = (artist_abbreviations(artists)
               .groupBy("letters").agg(F.min_by("name", F.struct("rule", "position")).alias("dict_artist")))
+    return decode_listed_codes(codes, lookup.select(F.col("letters").alias("code"), F.col("dict_artist").alias("name")), col)
+
+
+def decode_listed_codes(codes: DataFrame, artist_codes: DataFrame, col: str = "code") -> DataFrame:
+    """The columns of ``decode_function_codes``, with the letters looked up in a list of
+    artist codes (code, name) that names each code once."""
+    parts = code_parts(F.col(col))
+    lookup = artist_codes.select(F.col("code").alias("letters"), F.col("name").alias("dict_artist"))
+    decoded = codes.select("*", *[v.alias(k) for k, v in parts.items()])
     joined = decoded.join(lookup, "letters", "left")
     artist = F.coalesce("dict_artist", "letters", strip_ws(F.col(col)))
     source = (F.when(F.col("dict_artist").isNotNull(), "dictionary")
@@ -129,26 +136,35 @@ def header_date(text: Column, vendor: Column, default_year: Column) -> Column:
     return F.coalesce(code_date, numeric, F.when(written_date_shape(text), written.cast("date")))
 
 
-def attach_parent(rows: DataFrame) -> DataFrame:
+def named_performance(cells: Column) -> Column:
+    """The performance that a row's first cell names, without the words before a code,
+    else null. For reports whose daily rows leave that cell empty."""
+    first = strip_ws(F.get(cells, 0))
+    return F.when((first != "") & ~is_total_text(first), F.regexp_replace(first, r"(?i)^cod\.?\s*funci[oó]n\s*:\s*", ""))
+
+
+def attach_parent(rows: DataFrame, header: Column | None = None) -> DataFrame:
     """Carry each performance header onto the rows below it in the same table.
 
     Returns the non-header rows with ``parent_text`` (the nearest header above,
-    null before the first one), ``parent_kind`` ('code' or 'date'), ``parent_code``
-    and ``parent_date``. Only rows of one table share a window, so each window is
+    null before the first one), ``parent_kind`` ('code', 'date' or, without either,
+    'name'), ``parent_code`` and ``parent_date``. ``header`` gives the header text of a
+    row, null for other rows; by default ``performance_header``. Only rows of one table share a window, so each window is
     bounded by a report page.
     """
     w = (Window.partitionBy("capture_id", "table_no").orderBy("row_no")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    marked = rows.withColumn("_header", performance_header(F.col("cells")))
+    marked = rows.withColumn("_header", performance_header(F.col("cells")) if header is None else header)
     carried = marked.withColumn("parent_text", F.last("_header", ignorenulls=True).over(w))
     children = carried.where(F.col("_header").isNull())
     year = F.year(local_date("captured_at"))
     is_code = is_performance_code(F.col("parent_text"))
-    return children.select(
+    dated = children.withColumn("parent_date", header_date(F.col("parent_text"), F.col("vendor"), year))
+    return dated.select(
         *rows.columns, "parent_text",
-        F.when(F.col("parent_text").isNull(), None).when(is_code, "code").otherwise("date").alias("parent_kind"),
-        F.when(is_code, strip_ws("parent_text")).alias("parent_code"),
-        header_date(F.col("parent_text"), F.col("vendor"), year).alias("parent_date"))
+        F.when(is_code, "code").when(F.col("parent_date").isNotNull(), "date")
+        .when(F.col("parent_text").isNotNull(), "name").alias("parent_kind"),
+        F.when(is_code, strip_ws("parent_text")).alias("parent_code"), "parent_date")
 
 
 def day_label_date(text: Column, vendor: Column, captured_at: Column) -> Column:
@@ -182,7 +198,7 @@ def unpivot_day_columns(rows: DataFrame, min_days: int = 2) -> DataFrame:
     The labels are the table's headers, or its first row when it has none; the
     figures come from the first non-blank, non-total row after them. A table
     qualifies when at least ``min_days`` labels read as dates. Returns capture_id,
-    vendor, table_no, row_no (of the figures), label (the row's first cell when that
+    vendor, table_no, section, row_no (of the figures), label (the row's first cell when that
     column is not a day), column_no, header, sale_date, value_text, value and
     reject_reason.
     """
@@ -197,13 +213,13 @@ def unpivot_day_columns(rows: DataFrame, min_days: int = 2) -> DataFrame:
     first_two = ranked.where((F.col("_rn") == 1) | (~has_headers & (F.col("_rn") == 2)))
     per_table = first_two.groupBy("capture_id", "table_no").agg(
         F.first("vendor").alias("vendor"), F.first("captured_at").alias("captured_at"),
-        F.first("headers").alias("headers"),
+        F.first("headers").alias("headers"), F.first("section").alias("section"),
         F.min_by(F.struct("row_no", "cells"), "_rn").alias("r1"),
         F.max_by(F.struct("row_no", "cells"), F.when(F.col("_rn") == 2, 2)).alias("r2"))
     headed = F.size("headers") > 0
     labels = F.when(headed, F.col("headers")).otherwise(F.col("r1.cells"))
     figures = F.when(headed, F.col("r1")).otherwise(F.col("r2"))
-    tables = (per_table.select("capture_id", "vendor", "captured_at", "table_no",
+    tables = (per_table.select("capture_id", "vendor", "captured_at", "table_no", "section",
                                labels.alias("labels"), figures.alias("fig"))
               .where(F.col("fig").isNotNull() & (_dated(F.col("labels")) >= min_days)))
     # Labels are read inside one array transform per table, so the date parser is
@@ -213,17 +229,17 @@ def unpivot_day_columns(rows: DataFrame, min_days: int = 2) -> DataFrame:
     read = F.transform(pairs, lambda z, i: F.struct(
         i.alias("column_no"), z["header"].alias("header"), z["value_text"].alias("value_text"),
         day_label_date(z["header"], F.col("vendor"), F.col("captured_at")).alias("sale_date")))
-    cells = tables.select("capture_id", "vendor", "table_no", F.col("fig.row_no").alias("row_no"),
+    cells = tables.select("capture_id", "vendor", "table_no", "section", F.col("fig.row_no").alias("row_no"),
                           F.get(F.col("fig.cells"), 0).alias("first_cell"),
                           F.explode(F.filter(read, lambda r: r["sale_date"].isNotNull())).alias("z"))
     day_cols = cells.select(
-        "capture_id", "vendor", "table_no", "row_no", "first_cell", F.col("z.column_no").alias("column_no"),
+        "capture_id", "vendor", "table_no", "section", "row_no", "first_cell", F.col("z.column_no").alias("column_no"),
         F.col("z.header").alias("header"), F.col("z.sale_date").alias("sale_date"),
         strip_ws(F.col("z.value_text")).alias("value_text"))
-    parsed = with_vendor_number(day_cols, F.col("value_text"), "value", "count")
+    parsed = with_vendor_number(day_cols, F.col("value_text"), "value", "money")
     label_is_day = F.coalesce(strip_ws("first_cell").rlike(DAY_SHAPE), F.lit(False))
     return parsed.select(
-        "capture_id", "vendor", "table_no", "row_no",
+        "capture_id", "vendor", "table_no", "section", "row_no",
         F.when(~label_is_day, strip_ws("first_cell")).alias("label"), "column_no", "header",
         "sale_date", "value_text", "value",
         F.when(F.col("value_rejected"), F.lit("bad_number")).alias("reject_reason"))
@@ -241,3 +257,10 @@ def performance_codes(report_rows: DataFrame) -> DataFrame:
     both = summary.unionByName(listed).where((F.col("code") != "") & ~is_total_text(F.col("code")))
     return both.groupBy("vendor", "code").agg(
         F.count_distinct("capture_id").alias("pages"), F.min("captured_at").alias("first_seen"))
+
+
+def named_performance_codes(performance_rows: DataFrame) -> DataFrame:
+    """``performance_codes`` of reports that name performances in the first cell."""
+    named = performance_rows.select("vendor", "capture_id", "captured_at", named_performance(F.col("cells")).alias("code"))
+    return named.where(is_performance_code(F.col("code"))).groupBy("vendor", "code").agg(
+        F.count_distinct("capture_id").alias("pages"), F.min("captured_at").alias("first_seen"))

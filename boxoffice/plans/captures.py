@@ -481,7 +481,7 @@ def resolved_widget_pages(captures: DataFrame, may_hold: str | None = None) -> D
     The copy representing a capture_id is chosen among all its HTML copies (small rows:
     id, ordering columns and body hash), so the pre-filter on page text cannot change
     which copy wins; the parsed pages are then kept only for the winning copies."""
-    caps = captures.where(F.col("kind").startswith("html"))
+    caps = captures.where(F.col("kind").startswith("html") | F.col("kind").endswith("_board"))
     winners = one_per_capture(with_body_hash(caps).select("capture_id", *CAPTURE_RANK))
     kept = widget_pages(caps, may_hold).join(winners, ["capture_id", *CAPTURE_RANK], "left_semi")
     # Exact copies of the winning row are all kept by the join; they are identical.
@@ -489,7 +489,7 @@ def resolved_widget_pages(captures: DataFrame, may_hold: str | None = None) -> D
 
 
 def _widget_pages(spark: SparkSession, base: str, may_hold: str) -> DataFrame:
-    return resolved_widget_pages(Tables(spark, base).captures, may_hold)
+    return resolved_widget_pages(Tables(spark, base).dashboard_pages, may_hold)
 
 
 def kpi_widgets(spark: SparkSession, base: str) -> DataFrame:

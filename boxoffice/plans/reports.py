@@ -158,18 +158,18 @@ def report_export_job(spark: SparkSession, base: str, folder: str | None = None)
 
 def function_code_decoding(spark: SparkSession, base: str) -> DataFrame:
     """Every performance code the reports name, split into letters, date and time,
-    with the letters looked up in the artist dictionary."""
+    with the letters looked up in the list of artist codes."""
     t = Tables(spark, base)
-    return PF.decode_function_codes(PF.performance_codes(t.report_rows), t.artists)
+    return PF.decode_listed_codes(PF.named_performance_codes(t.performance_rows), t.artist_codes)
 
 
 def performance_parent_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Report rows with the performance header (code or date) they fall under."""
-    rows = _rows(spark, base)
-    return PF.attach_parent(rows).select(*R.KEY, "vendor", "section", "cells", "parent_text",
+    """Daily rows with the performance header (code or date) they fall under."""
+    rows = Tables(spark, base).performance_rows
+    return PF.attach_parent(rows, PF.named_performance(F.col("cells"))).select(*R.KEY, "vendor", "cells", "parent_text",
                                          "parent_kind", "parent_code", "parent_date")
 
 
 def day_columns_unpivot(spark: SparkSession, base: str) -> DataFrame:
     """Tables with one column per day turned into one row per day."""
-    return PF.unpivot_day_columns(_rows(spark, base))
+    return PF.unpivot_day_columns(Tables(spark, base).wide_rows)

@@ -44,6 +44,19 @@ SCHEMAS: dict[str, str] = {
         "final_sold BIGINT, final_revenue DECIMAL(18,2), currency STRING, source_file STRING, "
         "source_url STRING, created_at TIMESTAMP, updated_at TIMESTAMP"
     ),
+    "performance_rows": (
+        "capture_id STRING, vendor STRING, page_title STRING, captured_at TIMESTAMP, "
+        "table_no INT, row_no INT, cells ARRAY<STRING>"
+    ),
+    "wide_rows": (
+        "capture_id STRING, vendor STRING, captured_at TIMESTAMP, table_no INT, row_no INT, section STRING, "
+        "top_headers ARRAY<STRING>, headers ARRAY<STRING>, cells ARRAY<STRING>"
+    ),
+    "dashboard_pages": (
+        "capture_id STRING, vendor STRING, kind STRING, source_url STRING, "
+        "captured_at TIMESTAMP, body STRING"
+    ),
+    "artist_codes": "code STRING, name STRING",
     "artists": "position INT, name STRING",
     "exclusions": "phrase STRING",
 }
