@@ -64,13 +64,17 @@ class FactorizationMachine:
         return self.bias + linear + pairs / 2
 
 
-def telling_terms(numbers: np.ndarray, owner: np.ndarray, labels: np.ndarray, size: int, deviations: float) -> np.ndarray:
-    """Which terms stand in toxic texts more often than chance gives, by so many standard deviations.
+def telling_terms(texts: list[np.ndarray], labels: np.ndarray, deviations: float) -> np.ndarray:
+    """For each place, whether its term stands in toxic texts more often than chance gives, by so many standard deviations.
 
     Thousands of rare words happen to stand in clean texts only. Left in, they would speak for long texts.
+    Texts are counted one by one, so that memory follows the number of places and not the texts' lengths.
     """
-    support = np.bincount(numbers, minlength=size)
-    toxic = np.bincount(numbers, labels[owner], size)
+    size = 1 + max((int(text.max()) for text in texts if len(text)), default=-1)
+    support, toxic = np.zeros(size), np.zeros(size)
+    for text, label in zip(texts, labels, strict=True):
+        support[text] += 1
+        toxic[text] += label
     share = labels.mean() if len(labels) else 0.0
     return (support >= 3) & (toxic - support * share > deviations * np.sqrt(support * share * (1 - share)))
 
@@ -78,13 +82,10 @@ def telling_terms(numbers: np.ndarray, owner: np.ndarray, labels: np.ndarray, si
 def fit(texts: list[np.ndarray], labels: np.ndarray, deviations: float = 4.0, steps: int = 1600, batch: int = 256,
         rate: float = 0.3, decay: float = 1e-5, seed: int = 3) -> FactorizationMachine:
     """Fit a machine to texts given as term places, by adaptive gradient steps over its telling terms."""
-    places, numbers = np.unique(np.concatenate([*texts, np.zeros(0, np.int64)]), return_inverse=True)
-    owner = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
-    telling = telling_terms(numbers, owner, labels, len(places), deviations)
-    machine_terms = places[telling]
-    numbers = np.where(telling, np.cumsum(telling) - 1, -1)[numbers]
-    cuts = np.cumsum([len(text) for text in texts])[:-1]
-    texts = [text[text >= 0] for text in np.split(numbers, cuts)] if len(texts) else []
+    telling = telling_terms(texts, labels, deviations)
+    machine_terms = np.flatnonzero(telling)
+    numbers = np.cumsum(telling) - 1
+    texts = [numbers[text[telling[text]]] for text in texts]
     random = np.random.default_rng(seed)
     size = len(machine_terms)
     share = np.clip(labels.mean() if len(labels) else 0.5, 0.01, 0.99)
@@ -133,7 +134,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> Fac
                                              ["doc_id", "terms", "toxic"])
 
     rows = sample.mapInArrow(terms, "doc_id bigint, terms binary, toxic int").toPandas().sort_values(["doc_id", "toxic"])
-    return fit([np.frombuffer(data, np.int32).astype(np.int64) for data in rows["terms"]], rows["toxic"].to_numpy(float))
+    return fit([np.frombuffer(data, np.int32) for data in rows["terms"]], rows["toxic"].to_numpy(float))
 
 
 def score(docs: DataFrame, model: FactorizationMachine, text: str = "text") -> DataFrame:
