@@ -192,12 +192,13 @@ def _dated(labels: Column) -> Column:
     return F.size(F.filter(labels, lambda h: F.coalesce(h.rlike(DAY_SHAPE), F.lit(False))))
 
 
-def unpivot_day_columns(rows: DataFrame, min_days: int = 2) -> DataFrame:
+def unpivot_day_columns(rows: DataFrame, min_days: int = 1, min_unheaded_days: int = 2) -> DataFrame:
     """One row per day column of tables that spread days across columns.
 
     The labels are the table's headers, or its first row when it has none; the
     figures come from the first non-blank, non-total row after them. A table
-    qualifies when at least ``min_days`` labels read as dates. Returns capture_id,
+    qualifies when at least ``min_days`` of its headers read as dates; one without headers
+    needs ``min_unheaded_days``, as a single date also begins an ordinary daily row. Returns capture_id,
     vendor, table_no, section, row_no (of the figures), label (the row's first cell when that
     column is not a day), column_no, header, sale_date, value_text, value and
     reject_reason.
@@ -221,7 +222,8 @@ def unpivot_day_columns(rows: DataFrame, min_days: int = 2) -> DataFrame:
     figures = F.when(headed, F.col("r1")).otherwise(F.col("r2"))
     tables = (per_table.select("capture_id", "vendor", "captured_at", "table_no", "section",
                                labels.alias("labels"), figures.alias("fig"))
-              .where(F.col("fig").isNotNull() & (_dated(F.col("labels")) >= min_days)))
+              .where(F.col("fig").isNotNull()
+                     & (_dated(F.col("labels")) >= F.when(headed, min_days).otherwise(min_unheaded_days))))
     # Labels are read inside one array transform per table, so the date parser is
     # evaluated per label without being inlined into the generated code of the
     # explode that follows (that inlining overflows Java's method size limit).

@@ -104,6 +104,18 @@ def test_unpivot_day_columns(spark):
     ]
 
 
+def test_unpivot_single_day_column(spark):
+    rows = report_rows(spark, [
+        ("c1", "ticket_pampa", 0, 0, "Cantidades", ["Evento", "2025-11-30"], ["Gira", "220"]),
+        ("c1", "ticket_pampa", 0, 1, "Cantidades", ["Evento", "2025-11-30"], ["Total", "220"]),
+        # Without headers, one date is the start of a daily row and no column label.
+        ("c1", "ticket_pampa", 1, 0, "Daily", [], ["29/11/2025", "4"]),
+        ("c1", "ticket_pampa", 1, 1, "Daily", [], ["30/11/2025", "5"]),
+    ])
+    got = [(r["table_no"], r["label"], r["sale_date"], r["value"]) for r in PF.unpivot_day_columns(rows).collect()]
+    assert got == [(0, "Gira", dt.date(2025, 11, 30), 220)]
+
+
 KPI_PAGE = """<div><div>Entradas vendidas</div><div class="widget-numbers">1.234 de 5.000</div>
 <div class="widget-numbers"><span>25%</span></div></div>
 <div><div>Entradas con descuento</div><div class="widget-numbers">120</div></div>
