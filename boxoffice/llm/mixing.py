@@ -117,13 +117,17 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix as documents, in the columns of ``docs``: one row for each round that takes a document.
+    """The mix as documents, in its order and the columns of ``docs``: one row for each round that takes a document.
 
-    A document that a target's end cuts keeps its first words. ``n_chars``, where present, follows the text.
+    Documents stay whole and stand at the slot where they begin, so every stretch of rows is close to the target
+    weights. One that a target's end cuts keeps its first words. ``n_chars``, where present, follows the text.
     """
     plan = mix_plan(docs, **options)
-    rounds = F.expr("transform(array_distinct(spans.round), r -> aggregate(filter(spans, s -> s.round = r), 0L, (t, s) -> t + s.words))")
-    uses = plan.select("row", "size", F.explode(rounds).alias("words"))
+    # A round's spans follow one another through the document; the first has the slot where it begins.
+    rounds = F.expr("""transform(array_distinct(spans.round), r -> struct(
+        filter(spans, s -> s.round = r)[0].slot as slot,
+        aggregate(filter(spans, s -> s.round = r), 0L, (t, s) -> t + s.words) as words))""")
+    uses = plan.select("row", "size", F.inline(rounds)).orderBy("slot", "row.doc_id")
     cut = F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit("[ \\t\\n\\x0B\\f\\r]*" + WORD_PATTERN), F.lit(0)),
                                F.lit(1), F.col("words").cast("int")), "")
     text = F.when(F.col("words") == F.col("size"), F.col("row.text")).otherwise(cut)
@@ -133,7 +137,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, base: str) -> DataFrame:
-    """How many words of every document the standard mix takes, with its source's size and target."""
+    """The standard mix by document: its source's size and target, the words taken, and the ``spans`` with their slots."""
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text", "source")
     taken = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["words"])
-    return mix_plan(docs, carry=["doc_id"]).select("row.doc_id", "size", "source_size", "target", taken.alias("taken"))
+    return mix_plan(docs, carry=["doc_id"]).select("row.doc_id", "size", "source_size", "target", taken.alias("taken"), "spans")

@@ -65,6 +65,22 @@ def test_mix_meets_targets(docs):
     assert mixing.mix_plan(docs.limit(0)).count() == 0
 
 
+def test_every_stretch_of_the_mix_is_near_the_weights(spark):
+    rows = [(k, "word " * (5 + k % 30), "a" if k < 900 else "b" if k < 1300 else "c") for k in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    options = {"weights": (5, 2, 1), "share": 0.8, "block_words": 50}
+    plan = mixing.mix_plan(docs, **options).collect()
+    targets = {row["row"]["source"]: row["target"] for row in plan}
+    blocks = sorted((span["slot"], row["row"]["source"], span["words"]) for row in plan for span in row["spans"])
+    documents = [(0, row["source"], len(row["text"].split())) for row in mixing.mixed_documents(docs, **options).collect()]
+    for mix in (blocks, documents):
+        for part in np.array_split(np.arange(len(mix)), 8):
+            words = sum(mix[k][2] for k in part)
+            for source, target in targets.items():
+                share = sum(mix[k][2] for k in part if mix[k][1] == source) / words
+                assert abs(share - target / sum(targets.values())) < 0.08
+
+
 def brute_components(texts):
     sets = []
     for text in texts:
