@@ -64,33 +64,37 @@ class FactorizationMachine:
         return self.bias + linear + pairs / 2
 
 
-def telling_terms(texts: list[np.ndarray], labels: np.ndarray, deviations: float) -> np.ndarray:
-    """For each place, whether its term stands in toxic texts more often than chance gives, by so many standard deviations.
+def supported_terms(texts: list[np.ndarray], least: int = 3) -> np.ndarray:
+    """For each place, whether its term stands in at least so many texts, toxic or not.
 
-    Thousands of rare words happen to stand in clean texts only. Left in, they would speak for long texts.
     Texts are counted one by one, so that memory follows the number of places and not the texts' lengths.
     """
-    size = 1 + max((int(text.max()) for text in texts if len(text)), default=-1)
-    support, toxic = np.zeros(size), np.zeros(size)
-    for text, label in zip(texts, labels, strict=True):
+    support = np.zeros(1 + max((int(text.max()) for text in texts if len(text)), default=-1), np.int64)
+    for text in texts:
         support[text] += 1
-        toxic[text] += label
-    share = labels.mean() if len(labels) else 0.0
-    return (support >= 3) & (toxic - support * share > deviations * np.sqrt(support * share * (1 - share)))
-
-
-def fit(texts: list[np.ndarray], labels: np.ndarray, deviations: float = 4.0, steps: int = 1600, batch: int = 256,
-        rate: float = 0.3, decay: float = 1e-5, seed: int = 3) -> FactorizationMachine:
-    """Fit a machine to texts given as term places, by adaptive gradient steps over its telling terms."""
-    telling = telling_terms(texts, labels, deviations)
-    machine_terms = np.flatnonzero(telling)
-    numbers = np.cumsum(telling) - 1
-    texts = [numbers[text[telling[text]]] for text in texts]
+    return support >= least
+
+
+def fit(texts: list[np.ndarray], labels: np.ndarray, steps: int = 300, batch: int = 256, rates: tuple[float, float] = (2.0, 1.0),
+        weight_evidence: float = 20.0, factor_evidence: float = 6.0, seed: int = 3) -> FactorizationMachine:
+    """Fit a machine to texts given as term places, by follow-the-regularised-leader steps over all supported terms.
+
+    Thousands of rare words happen to stand in clean texts only and would speak for long texts. So a weight stays
+    zero until its gradients add up to ``weight_evidence``, and a factor stays at its small random start until
+    they add up to ``factor_evidence`` times their root sum of squares. Terms that never move are left out of the
+    machine. ``rates`` are those of weights and factors.
+    """
+    supported = supported_terms(texts)
+    places = np.flatnonzero(supported)
+    numbers = (np.cumsum(supported) - 1).astype(np.int32)
+    texts = [numbers[text[supported[text]]] for text in texts]
     random = np.random.default_rng(seed)
-    size = len(machine_terms)
+    size = len(places)
     share = np.clip(labels.mean() if len(labels) else 0.5, 0.01, 0.99)
-    model = FactorizationMachine(machine_terms, float(np.log(share / (1 - share))), np.zeros(size), random.normal(0, 0.01, (size, FACTORS)))
-    squares = np.full(size, 1e-8), np.full((size, FACTORS), 1e-8)
+    bias, bias_squares = float(np.log(share / (1 - share))), 0.0
+    # The first row holds the weights, the others hold the factors.
+    start = np.concatenate((np.zeros((1, size)), random.normal(0, 0.01, (FACTORS, size))))
+    values, pulls, squares = start.copy(), np.zeros_like(start), np.zeros_like(start)
     # Few texts are passed over more often, so that any sample gets as many steps.
     for _ in range(-(-steps * batch // len(texts)) if size else 0):
         order = random.permutation(len(texts))
@@ -99,21 +103,23 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, deviations: float = 4.0, st
             known = np.concatenate([texts[i] for i in chosen])
             bounds = np.concatenate(([0], np.cumsum([len(texts[i]) for i in chosen])))
             owner = np.repeat(np.arange(len(chosen)), np.diff(bounds))
-            error = (1 / (1 + np.exp(-np.clip(model.margins(known, bounds), -30, 30))) - labels[chosen]) / len(chosen)
-            terms, at = np.unique(known, return_inverse=True)
-            pull = np.bincount(at, error[owner], len(terms)) + decay * model.weights[terms]
-            squares[0][terms] += pull**2
-            factor_pulls = np.empty((len(terms), FACTORS))
-            for f in range(FACTORS):
-                values = model.factors[known, f]
-                sums = np.bincount(owner, values, len(chosen))
-                factor_pulls[:, f] = np.bincount(at, error[owner] * (sums[owner] - values), len(terms))
-            factor_pulls += decay * model.factors[terms]
-            squares[1][terms] += factor_pulls**2
-            model.weights[terms] -= rate * pull / np.sqrt(squares[0][terms])
-            model.factors[terms] -= 0.1 * rate * factor_pulls / np.sqrt(squares[1][terms])
-            model.bias -= rate * 0.1 * error.sum()
-    return model
+            model = FactorizationMachine(places, bias, values[0], values[1:].T)
+            error = 1 / (1 + np.exp(-np.clip(model.margins(known, bounds), -30, 30))) - labels[chosen]
+            errors = np.bincount(known, error[owner], size)
+            sums = [np.bincount(owner, factor[known], len(chosen)) for factor in values[1:]]
+            for row in range(1 + FACTORS):
+                pull = np.bincount(known, (error * sums[row - 1])[owner], size) - errors * values[row] if row else errors
+                before = np.sqrt(squares[row])
+                squares[row] += pull**2
+                after = np.sqrt(squares[row])
+                rate, least, damping = (rates[1], factor_evidence * after, 0.01) if row else (rates[0], weight_evidence, 1.0)
+                pulls[row] += pull - (after - before) / rate * (values[row] - start[row])
+                moved = np.sign(pulls[row]) * np.maximum(np.abs(pulls[row]) - least, 0)
+                values[row] = start[row] - rate * moved / (damping + after)
+            bias_squares += error.sum() ** 2
+            bias -= 0.1 * error.sum() / (1 + np.sqrt(bias_squares))
+    learnt = (values != start).any(axis=0)
+    return FactorizationMachine(places[learnt], bias, values[0, learnt], values[1:, learnt].T)
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> FactorizationMachine:

@@ -176,6 +176,17 @@ def test_pairs_of_terms_can_be_toxic(spark):
     assert all(0 <= row["score"] <= 1 for row in toxicity.score(odd, model).collect())
 
 
+@pytest.mark.parametrize("other", ["slur lamp", "poem lamp"])
+def test_pairs_with_a_word_common_in_clean_texts_can_be_toxic(other):
+    # Made-up labels: half of the toxic and half of the clean texts name the group.
+    labels = {"insult group": 1, "insult lamp": 0, "poem group": 0, other: 1}
+    texts = [toxicity.text_terms(text) for text in labels] * 100
+    model = toxicity.fit(texts, np.array([*labels.values()] * 100, float))
+    for text, label in labels.items():
+        known = np.flatnonzero(np.isin(model.terms, toxicity.text_terms(text)))
+        assert (model.margins(known, np.array([0, len(known)]))[0] > 1) == label
+
+
 def test_neighbours_equal_brute_force_on_few_vectors(spark):
     # Made-up vectors with unusable ones among them.
     random_ = np.random.default_rng(5)
