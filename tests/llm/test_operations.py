@@ -101,6 +101,14 @@ def test_near_duplicates_equal_all_pairs(docs, block, monkeypatch):
     assert found == brute_components(made_up_texts())
 
 
+def test_one_row_of_each_component_stays_where_ids_repeat(spark):
+    a, b, c, d = (" ".join(f"{name}{n}" for n in range(20)) for name in "abcd")
+    rows = [(2, a), (5, a), (5, b), (7, c), (7, c), (None, d), (None, d), (8, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = [tuple(row) for row in near_duplicates.one_of_each(docs).collect()]
+    assert sorted(found, key=str) == sorted([(2, a), (5, b), (7, c), (None, d), (8, None), (8, None)], key=str)
+
+
 def test_prefix_tree_equals_all_pairs():
     random_ = np.random.default_rng(2)
     sets = [np.unique(random_.integers(0, 30, random_.integers(1, 25))).astype(np.uint64) for _ in range(60)]
