@@ -8,13 +8,15 @@ One line is made for each message and each call, never one for a whole conversat
 
 Defined cases: a null text is empty. A call whose arguments are no JSON object, lack a required argument, hold
 an unknown one or one of a wrong type, or name an unknown tool, is kept with its ``problem``. So is a call that
-waits for itself through others (``cycle``), or uses a call that the conversation lacks (``missing call``). A
-repeated identifier counts at its first occurrence. Results without a call are dropped as they answer nothing.
+waits for itself through others (``cycle``), or uses a call that the conversation lacks up to its turn (``missing
+call``). Identifiers may come again: a result answers the latest turn that called by its identifier, and ``${id}``
+means the latest such call. Later calls with a known identifier are marked ``repeated identifier``, those without
+one ``no identifier``. Results without a call are dropped as they answer nothing, as are null entries of ``calls``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxoffice.llm.working import kept
@@ -54,28 +56,59 @@ def checked_calls(calls: DataFrame, tools: DataFrame) -> DataFrame:
 
 
 def ordered_calls(calls: DataFrame) -> DataFrame:
-    """Add ``depth``: 0 for calls that use no result, else one more than the deepest call they use.
+    """Add a ``key`` for every call, ``depth`` and ``lacking``.
 
-    A call uses another when its arguments hold ``${identifier}``. Calls in or behind a cycle, and those that use
-    a call the conversation lacks, never get a depth.
+    A call uses another when its arguments hold ``${identifier}``. ``depth`` is 0 for calls that use no result, else
+    one more than the deepest call they use. Calls in or behind a cycle, and those that use a call the conversation
+    lacks (``lacking``), never get a depth.
     """
     uses = F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1)))
-    calls = kept(calls.withColumn("uses", F.coalesce(uses, F.array().cast("array<string>"))))
-    edges = kept(calls.select("conv_id", "call_id", F.explode("uses").alias("used")))
-    done = kept(calls.where(F.size("uses") == 0).select("conv_id", "call_id", F.lit(0).alias("depth")))
-    waiting = kept(edges.select("conv_id", "call_id").distinct())
+    calls = kept(calls.withColumns({"uses": F.coalesce(uses, F.array().cast("array<string>")), "key": F.monotonically_increasing_id()}))
+    # Uses stand among the calls of the identifier they name, and each takes the latest call up to its turn.
+    named = calls.where("call_id is not null").select(
+        "conv_id", "call_id", "turn", F.struct("turn", "place", "key").alias("call"), F.lit(None).cast("long").alias("user"))
+    using = calls.select("conv_id", F.explode("uses").alias("call_id"), "turn", F.lit(None).cast(named.schema["call"].dataType).alias("call"),
+                         F.col("key").alias("user"))
+    latest = F.max("call").over(Window.partitionBy("conv_id", "call_id").orderBy("turn"))
+    edges = kept(named.unionByName(using).withColumn("used", latest["key"]).where("user is not null").select(F.col("user").alias("key"), "used"))
+    done = kept(calls.where(F.size("uses") == 0).select("key", F.lit(0).alias("depth")))
+    waiting = kept(edges.select("key").distinct())
     depth = 0
     while not waiting.isEmpty():
         depth += 1
-        known = done.select("conv_id", F.col("call_id").alias("used"), F.lit(1).alias("known"))
-        open_calls = edges.join(waiting, ["conv_id", "call_id"]).join(known, ["conv_id", "used"], "left")
-        ready = open_calls.groupBy("conv_id", "call_id").agg(F.count("*").alias("n"), F.count("known").alias("known"))
-        ready = kept(ready.where("n = known").select("conv_id", "call_id", F.lit(depth).alias("depth")))
+        known = done.select(F.col("key").alias("used"), F.lit(1).alias("known"))
+        open_calls = edges.join(waiting, "key").join(known, "used", "left")
+        ready = open_calls.groupBy("key").agg(F.count("*").alias("n"), F.count("known").alias("known"))
+        ready = kept(ready.where("n = known").select("key", F.lit(depth).alias("depth")))
         if ready.isEmpty():
             break
         done = kept(done.unionByName(ready))
-        waiting = kept(waiting.join(ready, ["conv_id", "call_id"], "left_anti"))
-    return calls.join(done, ["conv_id", "call_id"], "left")
+        waiting = kept(waiting.join(ready, "key", "left_anti"))
+    lacking = edges.where("used is null").select("key", F.lit(True).alias("lacking")).distinct()
+    return calls.join(done, "key", "left").join(lacking, "key", "left")
+
+
+def answered_calls(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Add ``result`` and ``repeated`` to calls; ``results`` has conv_id, turn, call_id and result.
+
+    Results belong to the latest turn that called by their identifier. Where it did so several times, they go to
+    these calls in turn.
+    """
+    call = F.struct(*[c for c in calls.columns if c not in ("conv_id", "turn", "call_id")])
+    asked = calls.select("conv_id", "turn", "call_id", F.when(F.col("call_id").isNull(), F.col("key")).alias("own"), call.alias("call"),
+                         F.lit(None).cast("string").alias("result"), F.lit(0).alias("kind"), F.struct("place", "key").alias("place"))
+    given = results.select("conv_id", "turn", "call_id", F.lit(None).cast("long").alias("own"), F.lit(None).cast(asked.schema["call"].dataType).alias("call"),
+                           "result", F.lit(1).alias("kind"), F.lit(None).cast(asked.schema["place"].dataType).alias("place"))
+    group = ["conv_id", "call_id", "own"]
+    order = Window.partitionBy(*group).orderBy("turn", "kind", "place", "result")
+    events = asked.unionByName(given).withColumns({
+        "called": F.max(F.when(F.col("kind") == 0, F.col("turn"))).over(order),
+        "repeated": F.count("call").over(order.rowsBetween(Window.unboundedPreceding, -1)) > 0})
+    nth = F.row_number().over(Window.partitionBy(*group, "called", "kind").orderBy("turn", "place", "result"))
+    pairs = events.withColumn("nth", nth).groupBy(*group, "called", "nth").agg(
+        F.first("call", ignorenulls=True).alias("call"), F.first("result", ignorenulls=True).alias("result"),
+        F.first(F.when(F.col("kind") == 0, F.col("repeated")), ignorenulls=True).alias("repeated"))
+    return pairs.where("call is not null").select("conv_id", F.col("called").alias("turn"), "call_id", "call.*", "result", "repeated")
 
 
 def chat_lines(messages: DataFrame, tools: DataFrame) -> DataFrame:
@@ -91,18 +124,15 @@ def chat_lines(messages: DataFrame, tools: DataFrame) -> DataFrame:
                           F.lit(None).cast("string").alias("problem"),
                           F.to_json(F.struct(text.alias("content"), "role")).alias("line"))
     calls = messages.select("conv_id", "turn", F.posexplode("calls").alias("place", "call"))
-    first = F.min_by(F.struct("turn", "call"), F.struct("turn", "place", F.col("call")))
-    calls = calls.where("call.call_id is not null").groupBy("conv_id", F.col("call.call_id").alias("call_id")).agg(first.alias("first"))
-    calls = calls.select("conv_id", "call_id", "first.turn", "first.call.name", "first.call.arguments")
-    results = messages.where((F.col("role") == "tool") & F.col("answers").isNotNull()).groupBy(
-        "conv_id", F.col("answers").alias("call_id")).agg(F.min_by(text, F.struct("turn", text)).alias("result"))
-    linked = ordered_calls(checked_calls(calls, tools)).join(results, ["conv_id", "call_id"], "left")
-    known = calls.select("conv_id", F.col("call_id").alias("used"), F.lit(True).alias("known"))
-    lacking = linked.where("depth is null").select("conv_id", "call_id", F.explode("uses").alias("used")).join(
-        known, ["conv_id", "used"], "left").where("known is null").select("conv_id", "call_id").distinct()
-    linked = linked.join(lacking.withColumn("lacking", F.lit(True)), ["conv_id", "call_id"], "left")
+    calls = calls.where("call is not null").select("conv_id", "turn", "place", "call.call_id", "call.name", "call.arguments")
+    results = messages.where((F.col("role") == "tool") & F.col("answers").isNotNull()).select(
+        "conv_id", "turn", F.col("answers").alias("call_id"), text.alias("result"))
+    linked = answered_calls(ordered_calls(checked_calls(calls, tools)), results)
+    named = F.col("call_id").isNotNull()
     problem = F.coalesce("problem", F.when(F.col("lacking"), "missing call").when(F.col("depth").isNull(), "cycle")
-                         .when(F.col("result").isNull(), "no result"))
+                         .when(named & F.col("result").isNull(), "no result"))
+    identifier = F.when(~named, "no identifier").when(F.col("repeated"), "repeated identifier")
+    problem = F.nullif(F.concat_ws(", ", problem, identifier), F.lit(""))
     line = F.to_json(F.struct("arguments", F.col("call_id").alias("id"), "name", "result"))
     return lines.unionByName(linked.select("conv_id", "turn", (F.coalesce("depth", F.lit(0)) + 1).alias("step"), "call_id",
                                            problem.alias("problem"), line.alias("line")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import json
 import os
 import random
 
@@ -221,3 +222,24 @@ def test_calls_follow_the_results_they_use(spark):
     assert (found["a"]["step"], found["b"]["step"]) == (1, 2)
     assert {key: row["problem"] for key, row in found.items()} == {
         "a": None, "b": None, "c": "cycle", "d": "cycle", "e": "missing call", "f": "unknown tool", "g": "wrong type"}
+
+
+def test_calls_with_repeated_and_null_identifiers_stay(spark):
+    # A made-up conversation that calls by the same identifier in every turn, in one of them twice.
+    def get(key, x):
+        return key, "get", f'{{"x":"{x}"}}'
+
+    rows = [(1, 1, "assistant", "", [get("c", "1")], None), (1, 2, "tool", "one", None, "c"),
+            (1, 3, "assistant", "", [get("c", "2"), get(None, "3")], None),
+            (1, 5, "assistant", "", [get("c", "4"), get("d", "${c}")], None), (1, 5, "assistant", "again", [get("c", "5")], None),
+            (1, 6, "tool", "four", None, "c"), (1, 7, "tool", "five", None, "c"), (1, 7, "tool", "d", None, "d")]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, "
+                                           "calls array<struct<call_id:string,name:string,arguments:string>>, answers string")
+    tools = spark.createDataFrame([("get", [("x", "string", True)])], "name string, parameters array<struct<name:string,type:string,required:boolean>>")
+    found = [row for row in tool_calls.chat_lines(messages, tools).collect() if row["step"]]
+    lines = [(row["turn"], row["step"], json.loads(json.loads(row["line"])["arguments"])["x"], row["problem"]) for row in found]
+    assert sorted(lines) == [
+        (1, 1, "1", None), (3, 1, "2", "no result, repeated identifier"), (3, 1, "3", "no identifier"),
+        (5, 1, "4", "repeated identifier"), (5, 1, "5", "repeated identifier"), (5, 2, "${c}", None)]
+    results = [json.loads(row["line"]).get("result") for row in found if row["call_id"] == "c"]
+    assert sorted(map(str, results)) == ["None", "five", "four", "one"]
