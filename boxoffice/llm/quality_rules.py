@@ -41,21 +41,26 @@ def has_word(text: Column) -> Column:
     return text.rlike("[^ \\t\\n\\x0B\\f\\r]")
 
 
-def line_passes(line: Column, max_symbols: float = 0.06, max_exclamations: float = 0.05) -> Column:
+def line_passes(line: Column, max_symbols: float = 0.06, max_exclamations: float = 0.05, phrase_reach: int = 200,
+                entry_length: int = 50) -> Column:
     """Whether a line reads as prose.
 
     Punctuation: the line holds a sentence end, and few exclamation marks and symbols. Navigation: it is no
-    list of entries parted by bars, arrows or dots. Boilerplate: it holds none of the known phrases.
+    list of entries parted by bars, arrows or dots, of at most ``entry_length`` characters on average. Boilerplate:
+    it holds less than one of the known phrases for every ``phrase_reach`` characters, about two sentences.
     """
     length = F.length(line)
     sentence = line.rlike("[.!?…。؟][\"'”’»)\\]]*([ \\t\\x0B\\f\\r]|$)")
     lowered = F.lower(line)
-    boilerplate = reduce(or_, (F.contains(lowered, F.lit(phrase)) for phrase in BOILERPLATE))
+    # Few lines hold a phrase, so the phrases are only counted in those.
+    phrases = F.regexp_count(lowered, F.lit("|".join(BOILERPLATE)))
+    boilerplate = reduce(or_, (F.contains(lowered, F.lit(phrase)) for phrase in BOILERPLATE)) & (phrases * phrase_reach >= length)
     # Most lines hold none of the counted characters, which one search settles.
     plain = ~line.rlike("[#*$%&|<>{}~^=\\\\»›·•/]|!!|![^!]+!")
     shouting = (length > 20) & (F.regexp_count(line, F.lit("!")) > length * max_exclamations)
     symbols = F.regexp_count(line, F.lit("[#*$%&|<>{}~^=\\\\]")) > length * max_symbols
-    navigation = F.size(F.split(line, " [|>»›·•/] ")) > 3
+    entries = F.size(F.split(line, " [|>»›·•/] "))
+    navigation = (entries > 3) & (entries * entry_length >= length)
     return sentence & ~boilerplate & (plain | ~(shouting | symbols | navigation))
 
 

@@ -130,6 +130,16 @@ def test_quality_counts_and_verdict(spark):
     assert rows[5]["clean_text"] == prose
 
 
+def test_long_lines_outweigh_single_phrases_and_separators(spark):
+    prose = " ".join(f"word{n}" for n in range(400))
+    texts = [f"{prose} privacy policy {prose[::-1]}.", f"one / two / three / four {prose}.", "See our privacy policy. " * 3 + prose[:100],
+             "Home / News / Sport / Shop."]
+    lines = spark.createDataFrame([(k, text) for k, text in enumerate(texts)], "doc_id long, text string")
+    rows = quality_rules.judge_documents(lines).orderBy("doc_id").collect()
+    assert [row["lost_share"] for row in rows] == [0, 0, 1, 1]
+    assert [row["kept"] for row in rows] == [True, True, False, False]
+
+
 def test_words_encode_like_whole_texts(tokenizer):
     from tokenizers import Tokenizer
 
