@@ -5,8 +5,9 @@ each into the cell of its nearest signed axis. A query looks into the cells of i
 and all vectors found there are ranked by their exact cosine.
 
 How many cells a query looks into is fitted on a bounded sample of vectors, so that the sample's neighbours are
-found with the wanted recall; a denser full index finds at least as many. Every vector is indexed. Large cells
-are dealt into blocks of vectors and of queries, so no task holds a whole cell, and nothing is dropped.
+found with the wanted recall; a denser full index finds at least as many. Queries that find too few vectors there
+look into more cells, up to all. Every vector is indexed. Large cells are dealt into blocks of vectors and of
+queries, so no task holds a whole cell, and nothing is dropped.
 
 Vectors that are null, zero or hold null or non-finite components take no part. Shorter vectors count as padded
 with zeros. Equal vectors are separate candidates, and ties go to the smaller id.
@@ -21,11 +22,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from boxoffice.llm.working import kept
+
 TABLES = 4
 SAMPLE_VECTORS = 20_000
 SAMPLE_QUERIES = 300
 BLOCK_VECTORS = 4_000
 BLOCK_QUERIES = 2_000
+# Up to so many pairs of vectors, queries that found too few are compared with all vectors at once.
+FEW_PAIRS = 10_000_000
 
 
 def usable(vectors: DataFrame, vector: str) -> DataFrame:
@@ -94,8 +99,10 @@ def nearest(index: DataFrame, queries: DataFrame, key: str, vector: str, count:
     probes = fitted_probes(_unit(_matrix(sample, width)), count, recall) if len(sample) else 1
 
     def cells(cells_per_table: int):
+        rows = max(1, 100_000 // cells_per_table)
+
         def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
+            for batch in (whole.iloc[k : k + rows] for whole in batches for k in range(0, len(whole), rows)):
                 units = _unit(_matrix(batch["vector"], width)) if len(batch) else np.zeros((0, width))
                 data = [row.tobytes() for row in units]
                 for table in range(TABLES):
@@ -107,15 +114,9 @@ def nearest(index: DataFrame, queries: DataFrame, key: str, vector: str, count:
         return hashed
 
     schema = "id bigint, cell bigint, unit binary"
-    filed, asked = index.mapInPandas(cells(1), schema), queries.mapInPandas(cells(probes), schema)
-    # One row per cell; a table has two cells for each dimension.
-    blocks = filed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("vector_blocks")).join(
-        asked.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("query_blocks")), "cell")
-    blocks = F.broadcast(blocks)
-    dealt = lambda own, other: (
-        F.pmod(F.xxhash64("id"), F.col(own)).alias(own), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
-    filed = filed.join(blocks, "cell").select("id", "cell", "unit", *dealt("vector_blocks", "query_blocks"))
-    asked = asked.join(blocks, "cell").select("id", "cell", "unit", *dealt("query_blocks", "vector_blocks"))
+
+    def dealt(own: str, other: str):
+        return F.pmod(F.xxhash64("id"), F.col(own)).alias(own), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
 
     def rank(asking: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         left, right = (np.frombuffer(b"".join(rows["unit"]), dtype=np.float64).reshape(-1, width) for rows in (asking, found))
@@ -132,11 +133,31 @@ def nearest(index: DataFrame, queries: DataFrame, key: str, vector: str, count:
                 out.append(pd.DataFrame({"query_id": query, "id": ids[close][best], "score": exact[best]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "id": [], "score": []})
 
-    keys = ["cell", "vector_blocks", "query_blocks"]
-    found = asked.groupBy(keys).cogroup(filed.groupBy(keys)).applyInPandas(rank, "query_id bigint, id bigint, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    ranked = found.dropDuplicates(["query_id", "id"]).withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= count).select("query_id", "rank", F.col("id").alias(key), "score")
+    def search(queries: DataFrame, cells_per_table: int) -> DataFrame:
+        filed, asked = index.mapInPandas(cells(1), schema), queries.mapInPandas(cells(cells_per_table), schema)
+        # One row per cell; a table has two cells for each dimension.
+        blocks = filed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("vector_blocks")).join(
+            asked.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("query_blocks")), "cell")
+        blocks = F.broadcast(blocks)
+        filed = filed.join(blocks, "cell").select("id", "cell", "unit", *dealt("vector_blocks", "query_blocks"))
+        asked = asked.join(blocks, "cell").select("id", "cell", "unit", *dealt("query_blocks", "vector_blocks"))
+        keys = ["cell", "vector_blocks", "query_blocks"]
+        found = asked.groupBy(keys).cogroup(filed.groupBy(keys)).applyInPandas(rank, "query_id bigint, id bigint, score double")
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+        ranked = found.dropDuplicates(["query_id", "id"]).withColumn("rank", F.row_number().over(order))
+        return kept(ranked.where(F.col("rank") <= count).select("query_id", "rank", F.col("id").alias(key), "score"))
+
+    def short(queries: DataFrame, found: DataFrame) -> DataFrame:
+        full = found.where(F.col("rank") == count).select(F.col("query_id").alias("id"))
+        return kept(queries.where("id is not null").join(full, "id", "left_anti"))
+
+    every_cell = 2 << max(0, width - 1).bit_length()
+    found = search(queries, probes)
+    while probes < every_cell and (left := (missing := short(queries, found)).count()):
+        probes = every_cell if left * total <= FEW_PAIRS else min(4 * probes, every_cell)
+        others = found.join(missing.select(F.col("id").alias("query_id")).distinct(), "query_id", "left_anti")
+        found = others.unionByName(search(missing, probes))
+    return found.select("query_id", "rank", key, "score")
 
 
 def embedding_neighbours(spark: SparkSession, base: str) -> DataFrame:
