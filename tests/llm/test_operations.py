@@ -82,14 +82,14 @@ def test_every_stretch_of_the_mix_is_near_the_weights(spark):
                 assert abs(share - target / sum(targets.values())) < 0.08
 
 
-def brute_components(texts):
+def brute_components(texts, percent=80):
     sets = []
     for text in texts:
         words = (text or "").lower().split()
         sets.append({tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set())
     root = list(range(len(sets)))
     for a, b in itertools.combinations(range(len(sets)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             low, high = sorted((root[a], root[b]))
             root = [low if r == high else r for r in root]
     return {k: (len(own), root[k]) for k, own in enumerate(sets)}
@@ -102,6 +102,16 @@ def test_near_duplicates_equal_all_pairs(docs, block, monkeypatch):
     assert found == brute_components(made_up_texts())
 
 
+@pytest.mark.parametrize("percent", [30, 55])
+def test_lower_shares_lose_no_link(spark, percent):
+    random.seed(8)
+    base = [f"w{n}" for n in range(60)]
+    texts = [" ".join(word if random.random() > 0.06 else f"x{random.random()}" for word in base) for _ in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in near_duplicates.components(docs, percent).collect()}
+    assert found == brute_components(texts, percent)
+
+
 def test_one_row_of_each_component_stays_where_ids_repeat(spark):
     a, b, c, d = (" ".join(f"{name}{n}" for n in range(20)) for name in "abcd")
     rows = [(2, a), (5, a), (5, b), (7, c), (7, c), (None, d), (None, d), (8, None), (8, None)]
