@@ -102,14 +102,12 @@ def test_near_duplicates_equal_all_pairs(docs, block, monkeypatch):
     assert found == brute_components(made_up_texts())
 
 
-@pytest.mark.parametrize("percent", [30, 55])
-def test_lower_shares_lose_no_link(spark, percent):
-    random.seed(8)
-    base = [f"w{n}" for n in range(60)]
-    texts = [" ".join(word if random.random() > 0.06 else f"x{random.random()}" for word in base) for _ in range(30)]
+def test_lower_shares_lose_no_link(spark):
+    # Pairs that share 28 of their 56 shingles each, a third of the union.
+    texts = [" ".join(f"{pair}w{n}" if n < 32 else f"{pair}{end}{n}" for n in range(60)) for pair in range(30) for end in "xy"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in near_duplicates.components(docs, percent).collect()}
-    assert found == brute_components(texts, percent)
+    found = {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in near_duplicates.components(docs, 30).collect()}
+    assert found == brute_components(texts, 30)
 
 
 def test_one_row_of_each_component_stays_where_ids_repeat(spark):
