@@ -20,6 +20,7 @@ _SHINGLE_BASE = np.uint64(0xD6E8FEB86659FD93)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BYTE_VALUES = np.random.default_rng(20240501).integers(0, 1 << 64, 256, dtype=np.uint64) | np.uint64(1)
+EXACT_VALUES = _BYTE_VALUES.copy()
 _BYTE_VALUES[ord("A") : ord("Z") + 1] = _BYTE_VALUES[ord("a") : ord("z") + 1]
 
 
@@ -77,8 +78,12 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tup
         first = last
 
 
-def hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash every word of a run of texts: hashes, then the first word's index per text, starts and ends in bytes."""
+def hash_words(data: np.ndarray, bounds: np.ndarray,
+               values: np.ndarray = _BYTE_VALUES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash every word of a run of texts: hashes, then the first word's index per text, starts and ends in bytes.
+
+    With ``EXACT_VALUES`` as ``values``, words that differ in case get different hashes.
+    """
     if not len(data):
         none = np.zeros(0, dtype=np.int64)
         return np.zeros(0, dtype=np.uint64), np.zeros(len(bounds), dtype=np.int64), none, none
@@ -91,7 +96,7 @@ def hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     opens[edges] = inside[edges]
     closes[edges[edges > 0] - 1] = inside[edges[edges > 0] - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    hashes = span_hash(running_hash(_BYTE_VALUES[data]), starts, ends)
+    hashes = span_hash(running_hash(values[data]), starts, ends)
     return hashes, np.searchsorted(starts, bounds), starts, ends
 
 
