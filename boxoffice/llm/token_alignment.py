@@ -5,6 +5,9 @@ itself. Both sides' tokens are laid over the same bytes. For every token start a
 the other side that covers it, and both directions together give all overlaps. Overlapping tokens that end at the
 same byte are linked, and each such end closes a group.
 
+Neither side has a token that goes on over a single space. Texts are therefore cut there, and each distinct word is
+aligned once in a task, with the space before it; texts take their groups and links from their words.
+
 A null or empty text has no tokens, nor has one whose bytes a tokenizer changes (by normalising it, say). Rows are
 aligned each on their own, so repeated rows and repeated or null ids are kept as they come. Strings of special
 tokens in a text are plain text.
@@ -23,11 +26,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxoffice.llm.tokens import _byte_letters, small_batches, tokenizer_text
+from boxoffice.llm.prefix_tree import ranges
+from boxoffice.llm.tokens import WordCodes, _byte_letters, small_batches, tokenizer_text
 from boxoffice.llm.working import working_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+SINGLE_SPACE = re.compile(r"(?<=[^ ]) (?=\S)")
+WIDE_SPACE = re.compile(r"^ | \s| $")
 B_IDS = 1 << 20  # a link's code is A's id times this, plus B's id
 ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, groups string, links array<bigint>"
 
@@ -38,10 +44,18 @@ def piece_bytes(piece: str) -> bytes:
     return bytes.fromhex(byte[1]) if byte else piece.replace("▁", " ").encode()
 
 
+def cut(text: str) -> list[str]:
+    """A text's words, cut at single spaces; other white space stays with them."""
+    if not text or not WIDE_SPACE.search(text):
+        return text.split(" ") if text else []
+    first, *others = SINGLE_SPACE.split(f" {text}")
+    return [first[1:], *others]
+
+
 class Aligner:
-    """Encodes texts with both tokenizers and lays their tokens over one another."""
+    """Encodes texts with both tokenizers and lays their tokens over one another. It holds about ``most_words`` words."""
 
-    def __init__(self, tokenizer_json: str, piece_model: bytes) -> None:
+    def __init__(self, tokenizer_json: str, piece_model: bytes, most_words: int = 400_000) -> None:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
@@ -58,26 +72,41 @@ class Aligner:
         self.b_bytes = pa.array(map(piece_bytes, map(self.b.id_to_piece, range(self.b.get_piece_size()))), pa.large_binary())
         most = max(len(self.a_bytes), len(self.b_bytes))
         self.labels = pa.array([f"{number}{mark}" for mark in ",|;" for number in range(most)], pa.large_string())
+        self.most_words = most_words
+        self.forget()
+
+    def forget(self) -> None:
+        self.words = WordCodes()
+        self.counts = np.zeros((3, 0), dtype=np.int64)  # tokens of A and of B, and links
+        self.groups = pa.array([], pa.large_string())
+        self.links, self.opens = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
 
     @staticmethod
     def tokens(ids: list[list[int]], entries: pa.Array, texts: list[bytes]) -> tuple[pd.DataFrame, np.ndarray]:
-        """One row per token with its text and length in bytes, and whether each text's tokens spell it exactly."""
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.int64, int(counts.sum()))
+        """One row per token with its text and length in bytes, and whether each text's tokens spell it exactly.
+
+        ``ids`` are those of each text, or those of runs of texts that the tokenizer never changes.
+        """
+        flat = np.fromiter(chain.from_iterable(ids), np.int64, sum(map(len, ids)))
         spelt = entries.take(pa.array(flat))
         ends = np.frombuffer(spelt.buffers()[1], np.int64)[: len(flat) + 1]
+        if len(ids) == len(texts):
+            counts = np.fromiter(map(len, ids), np.int64, len(ids))
+        else:
+            counts = np.diff(np.searchsorted(ends, np.cumsum([0, *map(len, texts)])))
         data = memoryview(spelt.buffers()[2] or b"").cast("B")
-        bounds = ends[np.concatenate(([0], np.cumsum(counts)))].tolist()
+        bounds = ends[np.append(0, np.cumsum(counts))].tolist()
         exact = [data[a:b] == text for a, b, text in zip(bounds, bounds[1:], texts, strict=False)]
-        table = pd.DataFrame({"doc": np.repeat(np.arange(len(ids)), counts), "id": flat, "size": np.diff(ends)})
+        table = pd.DataFrame({"doc": np.repeat(np.arange(len(texts)), counts), "id": flat, "size": np.diff(ends)})
         return table, np.array(exact, dtype=bool)
 
-    def align(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str], list[np.ndarray]]:
-        """For each text the numbers of A's and B's tokens, its groups as text, and its links' codes."""
-        spaced = [f" {text}" for text in texts]
-        want = [text.encode() if len(text) > 1 else b"\0" for text in spaced]  # an empty text matches nothing
-        a, a_exact = self.tokens([code.ids for code in self.a.encode_batch_fast(spaced, add_special_tokens=False)], self.a_bytes, want)
-        b, b_exact = self.tokens(self.b.encode(texts, num_threads=1), self.b_bytes, want)
+    def learn(self, words: list[str]) -> None:
+        """Align words that were not seen before."""
+        spaced = [f" {word}" for word in words]
+        want = [text.encode() for text in spaced]
+        runs = ["".join(spaced[first : first + 500]) for first in range(0, len(spaced), 500)]
+        a, a_exact = self.tokens([code.ids for code in self.a.encode_batch_fast(runs, add_special_tokens=False)], self.a_bytes, want)
+        b, b_exact = self.tokens(self.b.encode(words, num_threads=1), self.b_bytes, want)
         exact = a_exact & b_exact
         for side in (a, b):
             side.drop(side.index[~exact[side["doc"]]], inplace=True)
@@ -100,14 +129,37 @@ class Aligner:
             label.append(side["id"].to_numpy() + len(self.labels) // 3 * np.where(closing[group] == ends, number + 1, 0))
         order = np.argsort(np.concatenate(place), kind="stable")
         spelt = self.labels.take(pa.array(np.concatenate(label)[order]))
-        ends, data = np.frombuffer(spelt.buffers()[1], np.int64), memoryview(spelt.buffers()[2] or b"")
-
-        rows = len(texts)
-        n_a, n_b, n_links = (np.bincount(table["doc"], minlength=rows) for table in (a, b, links))
-        bounds = ends[np.concatenate(([0], np.cumsum(n_a + n_b)))].tolist()
-        groups = [str(data[x : max(x, y - 1)], "ascii") for x, y in zip(bounds, bounds[1:], strict=False)]
-        codes = links["id_a"].to_numpy() * B_IDS + links["id_b"].to_numpy()
-        return n_a, n_b, groups, np.split(codes, np.cumsum(n_links)[:-1])
+        ends = np.frombuffer(spelt.buffers()[1], np.int64)
+        counts = np.stack([np.bincount(table["doc"], minlength=len(words)) for table in (a, b, links)])
+        bounds = ends[np.append(0, np.cumsum(counts[0] + counts[1]))]
+        groups = pa.LargeStringArray.from_buffers(len(words), pa.py_buffer(bounds), spelt.buffers()[2])
+        self.groups = pa.concat_arrays([self.groups, groups])
+        self.opens = np.append(self.opens, len(self.links) + np.cumsum(counts[2]) - counts[2])
+        self.links = np.append(self.links, links["id_a"].to_numpy() * B_IDS + links["id_b"].to_numpy())
+        self.counts = np.append(self.counts, counts, axis=1)
+
+    def align(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]:
+        """For each text the numbers of A's and B's tokens, its groups and its links."""
+        if len(self.words) > self.most_words:
+            self.forget()
+        split = [cut(text) for text in texts]
+        sizes = np.fromiter(map(len, split), np.int64, len(split))
+        codes = np.fromiter((self.words[word] for words in split for word in words), np.int64, int(sizes.sum()))
+        if self.words.new:
+            new, self.words.new = self.words.new, []
+            self.learn(new)
+        owner = np.repeat(np.arange(len(texts)), sizes)
+        changed = np.zeros(len(texts), dtype=bool)
+        changed[owner[self.counts[0][codes] == 0]] = True
+        codes, owner = codes[~changed[owner]], owner[~changed[owner]]
+
+        bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
+        n_a, n_b, n_links = np.diff(np.cumsum(np.pad(self.counts[:, codes], ((0, 0), (1, 0))), axis=1)[:, bounds], axis=1)
+        spelt = self.groups.take(pa.array(codes))
+        ends, data = np.frombuffer(spelt.buffers()[1], np.int64)[bounds].tolist(), memoryview(spelt.buffers()[2] or b"")
+        groups = [str(data[a : max(a, b - 1)], "ascii") for a, b in zip(ends, ends[1:], strict=False)]
+        links = self.links[ranges(self.opens[codes], self.counts[2][codes])]
+        return n_a, n_b, pa.array(groups, pa.string()), pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_links)), pa.int32()), pa.array(links))
 
 
 def aligned(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFrame:
@@ -120,11 +172,8 @@ def aligned(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFra
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(tokenizer_json, piece_model)
         for rows in small_batches(batches, size=1 << 19):
-            n_a, n_b, groups, links = aligner.align([text or "" for text in rows["text"].to_pylist()])
-            bounds = np.concatenate(([0], np.cumsum([len(own) for own in links])))
-            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(links), pa.int64()))
-            yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(n_a), pa.array(n_b), pa.array(groups, pa.string()), lists],
-                                             ["doc_id", "n_a", "n_b", "groups", "links"])
+            found = aligner.align([text or "" for text in rows["text"].to_pylist()])
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], *map(pa.array, found[:2]), *found[2:]], ["doc_id", "n_a", "n_b", "groups", "links"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, ALIGNED)
 
@@ -160,8 +209,7 @@ def document_alignment(spark: SparkSession, base: str, tokenizer_folder: str | N
     with open(os.path.join(folder, PIECE_MODEL), "rb") as file:
         model = file.read()
     found = aligned(spark.read.parquet(f"{base}/documents.parquet"), tokenizer_text(folder, BYTE_TOKENIZER), model)
-    groups = F.when(F.col("groups") == "", 0).otherwise(F.length("groups") - F.length(F.translate("groups", ";", "")) + 1)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     written = working_folder(spark, "alignment")  # texts are encoded once; links are read again when all are counted
-    found.select("doc_id", "n_a", "n_b", groups.cast("long").alias("n_groups"), digest.alias("groups_sha256"), "links").write.parquet(written)
+    found.select("doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"), digest.alias("groups_sha256"), "links").write.parquet(written)
     return with_link_counts(spark.read.parquet(written))
