@@ -3,7 +3,7 @@
 A word goes if some window of 50 words over it also stands in a document with a smaller id. No pair of documents is
 formed, and every window meets only windows that can equal it:
 
-1. Each window is keyed by its sixteen-word sequence of smallest hash. Neighbouring windows with one key form a
+1. Each window is keyed by its ten-word sequence of smallest hash. Neighbouring windows with one key form a
    passage. Equal windows have equal keys, so passages are compared within their key only.
 2. Equal passages are counted as one, with the first document that has them. Where all of a key's passages are equal,
    that document is the answer for all their windows.
@@ -101,7 +101,7 @@ class SuffixAutomaton:
 
 def passages(batch: pa.Array, window: int) -> Iterator[list[np.ndarray]]:
     """For runs of whole texts: each text's number of passages, and the passages' keys, contents, places and windows."""
-    gram = max(1, window // 3)
+    gram = max(1, window // 5)
     for _, data, bounds in text_chunks(batch):
         words, first, _, _ = hash_words(data, bounds, EXACT_VALUES)
         sums = running_hash(words)
@@ -135,25 +135,28 @@ def with_passages(docs: DataFrame, window: int) -> DataFrame:
     folder = working_folder(docs.sparkSession, "passages")
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         lambda batches: cut(small_batches(batches, 5000)), f"doc_id bigint, text string, passages {PASSAGES}")
-    found.select(F.monotonically_increasing_id().alias("row"), "*", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc")).write.parquet(folder)
+    found.select(F.monotonically_increasing_id().alias("row"), "*", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc")).write.parquet(folder, compression="zstd")
     return docs.sparkSession.read.parquet(folder)
 
 
 def passage_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Cut the passages ``wanted`` (row, at, windows, key, content, doc, words) out of their rows' texts."""
+    """Cut the passages ``wanted`` (row, at, words, key, content, doc, large) out of their rows' texts."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             rows = []
             for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
                 words = text.encode().split()
-                rows += [(s["key"], s["content"], s["doc"], b" ".join(words[s["at"] : s["at"] + s["words"]])) for s in spans]
+                rows += [(s["key"], s["content"], s["doc"], s["large"], b" ".join(words[s["at"] : s["at"] + s["words"]])) for s in spans]
             columns = zip(*rows, strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["key", "content", "doc", "passage"])
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["key", "content", "doc", "large", "passage"])
 
-    spans = wanted.groupBy("row").agg(F.collect_list(F.struct("key", "content", "doc", "at", "words")).alias("spans"))
-    return docs.select("row", "text").join(spans, "row").select("text", "spans").mapInArrow(
-        cut, "key bigint, content bigint, doc bigint, passage binary")
+    spans = wanted.groupBy("row").agg(F.collect_list(F.struct("key", "content", "doc", "large", "at", "words")).alias("spans"))
+    found = docs.select("row", "text").join(spans, "row").select("text", "spans").mapInArrow(
+        cut, "key bigint, content bigint, doc bigint, large boolean, passage binary")
+    folder = working_folder(docs.sparkSession, "passages")
+    found.write.parquet(folder, compression="zstd")
+    return docs.sparkSession.read.parquet(folder)
 
 
 FOUND = "key bigint, content bigint, at int, until int, first bigint"
@@ -189,7 +192,7 @@ def found_in_shards(texts: DataFrame, window: int) -> DataFrame:
         if group:
             yield search(group, last)
 
-    return texts.repartition("key").sortWithinPartitions("key").mapInArrow(find, FOUND)
+    return texts.select("key", "content", "doc", "passage").repartition("key").sortWithinPartitions("key").mapInArrow(find, FOUND)
 
 
 def found_by_window(texts: DataFrame, window: int) -> DataFrame:
@@ -209,7 +212,7 @@ def found_by_window(texts: DataFrame, window: int) -> DataFrame:
                      pa.array(span_hash(running_hash(words), begins, begins + window).view(np.int64))], ["key", "content", "doc", "at", "window"])
 
     windows = texts.mapInArrow(cut, "key bigint, content bigint, doc bigint, at int, window bigint")
-    first = windows.groupBy("window").agg(F.min("doc").alias("first"))
+    first = kept(windows.groupBy("window").agg(F.min("doc").alias("first")))  # the join can then split a hot window
     return windows.join(first, "window").select("key", "content", "at", (F.col("at") + 1).alias("until"), "first")
 
 
@@ -224,9 +227,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, shard_words: int = SH
     shared = kept(contents.join(keys.where("least < most"), "key").select("key", "content", "one.*", words.alias("words"), "contents", "key_words"))
 
     alike = shared.where("contents = 1").select("key", "content", F.lit(0).alias("at"), F.col("windows").alias("until"), F.col("doc").alias("first"))
-    small = F.col("key_words") <= shard_words
-    found = alike.unionByName(found_in_shards(passage_texts(docs, shared.where((F.col("contents") > 1) & small)), window))
-    found = found.unionByName(found_by_window(passage_texts(docs, shared.where((F.col("contents") > 1) & ~small)), window))
+    texts = passage_texts(docs, shared.where("contents > 1").withColumn("large", F.col("key_words") > shard_words))
+    found = alike.unionByName(found_in_shards(texts.where("not large"), window)).unionByName(found_by_window(texts.where("large"), window))
 
     begin = every["at"] + found["at"]
     gone = every.join(found, ["key", "content"]).where(F.col("first") < F.col("doc")).select(
