@@ -230,10 +230,13 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, shard_words: int = SH
     texts = passage_texts(docs, shared.where("contents > 1").withColumn("large", F.col("key_words") > shard_words))
     found = alike.unionByName(found_in_shards(texts.where("not large"), window)).unionByName(found_by_window(texts.where("large"), window))
 
-    begin = every["at"] + found["at"]
-    gone = every.join(found, ["key", "content"]).where(F.col("first") < F.col("doc")).select(
-        "row", F.struct(begin.alias("begin"), (every["at"] + found["until"] + (window - 1)).alias("end")).alias("span"))
-    gone = gone.groupBy("row").agg(F.collect_list("span").alias("gone"))
+    # One row for each passage, so that a document's passages don't multiply with the windows found in them.
+    found = found.groupBy("key", "content").agg(F.collect_list(F.struct("at", "until", "first")).alias("found"))
+    earlier = F.filter("found", lambda part: part["first"] < F.col("doc"))
+    gone = every.join(found.withColumnRenamed("key", "k").withColumnRenamed("content", "c"),
+                      (F.col("key") == F.col("k")) & (F.col("content") == F.col("c")) & (F.size(earlier) > 0))
+    spans = F.transform(earlier, lambda part: F.struct((F.col("at") + part["at"]).alias("begin"), (F.col("at") + part["until"] + (window - 1)).alias("end")))
+    gone = gone.select("row", spans.alias("spans")).groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("gone"))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 5000):
