@@ -46,8 +46,10 @@ def _canonical(s: Column, profile: str) -> Column:
                 .when(has_dot & ~lone_decimal_dot, drop_dots)
                 .otherwise(s))
     if profile == "auto_en":
-        # Both marks: commas group thousands. A lone mark is the decimal mark.
-        return (F.when(has_comma & has_dot, drop_commas)
+        # Commas group thousands beside a dot, or where three digits follow each of them.
+        # Any other lone mark is the decimal mark.
+        grouped = s.rlike(r"^-?\d+(,\d{3})+$")
+        return (F.when((has_comma & has_dot) | grouped, drop_commas)
                 .when(has_comma, F.regexp_replace(s, ",", "."))
                 .otherwise(s))
     if profile == "comma_decimal":

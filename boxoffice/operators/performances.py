@@ -140,7 +140,7 @@ def named_performance(cells: Column) -> Column:
     """The performance that a row's first cell names, without the words before a code,
     else null. For reports whose daily rows leave that cell empty."""
     first = strip_ws(F.get(cells, 0))
-    return F.when((first != "") & ~is_total_text(first), F.regexp_replace(first, r"(?i)^cod\.?\s*funci[oó]n\s*:\s*", ""))
+    return F.when((first != "") & ~is_total_text(first), F.regexp_replace(first, r"(?iu)^cod\.?\s*funci[oó]n\s*:\s*", ""))
 
 
 def attach_parent(rows: DataFrame, header: Column | None = None) -> DataFrame:

@@ -105,9 +105,7 @@ def counts_amounts_alignment(spark: SparkSession, base: str) -> DataFrame:
     dates; a missing side is 0."""
     typed = typed_daily_rows(_rows(spark, base)).where(F.col("sale_date").isNotNull())
     return (typed.groupBy("capture_id", "sale_date")
-            .agg(F.sum("sold").alias("sold"), F.sum("amount").alias("amount"),
-                 F.count("sold").alias("n_sold"), F.count("amount").alias("n_amount"))
-            .where((F.col("n_sold") > 0) | (F.col("n_amount") > 0))
+            .agg(F.sum("sold").alias("sold"), F.sum("amount").alias("amount"))
             .select("capture_id", "sale_date", F.coalesce("sold", F.lit(0)).cast("bigint").alias("sold"),
                     F.coalesce("amount", F.lit(0)).cast("decimal(18,2)").alias("amount")))
 

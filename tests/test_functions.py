@@ -25,6 +25,11 @@ def one(spark, value, expr_fn, schema="t string"):
     ("12,50", "comma_decimal", Decimal("12.50")),
     ("1,234.50", "auto_en", Decimal("1234.50")),
     ("1,5", "auto_en", Decimal("1.5")),
+    ("$5,277", "auto_en", Decimal("5277")),
+    ("14,089", "auto_en", Decimal("14089")),
+    ("1,234,567", "auto_en", Decimal("1234567")),
+    ("1,2345", "auto_en", Decimal("1.2345")),
+    ("5.277", "auto_en", Decimal("5.277")),
     ("$ 1.234", "dot_thousands", Decimal("1234")),
     ("ARS 12x3", "digits", Decimal("123")),
     ("-7", "auto_es", Decimal("-7")),

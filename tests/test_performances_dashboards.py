@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from boxoffice.operators import dashboards as D
 from boxoffice.operators import performances as PF
 from boxoffice.plans import captures, reports
-from boxoffice.sources.tables import SCHEMAS
+from boxoffice.sources.tables import SCHEMAS, Tables
 from boxoffice.sources.widgets import MAY_HOLD_PANELS, MAY_HOLD_WIDGETS, parse_widgets, widget_pages
 
 CAPTURED = dt.datetime(2025, 12, 1, 15, 0, tzinfo=dt.timezone.utc)
@@ -190,7 +190,7 @@ def test_jobs_run_on_sample(spark, sf0001, job):
 
 
 def test_parent_rows_keep_every_non_header_row(spark, sf001):
-    rows = reports._rows(spark, sf001)
+    rows = Tables(spark, sf001).performance_rows
     kept = reports.performance_parent_rows(spark, sf001).count()
-    headers = rows.where(PF.performance_header(F.col("cells")).isNotNull()).count()
-    assert kept + headers == rows.count()
+    headers = rows.where(PF.named_performance(F.col("cells")).isNotNull()).count()
+    assert headers > 0 and kept + headers == rows.count()
