@@ -153,6 +153,42 @@ def with_header_record(df: DataFrame, headers: str = "headers", cells: str = "ce
     return df.withColumn(out, record).drop("_record_names")
 
 
+# Names of the cells of each known layout, by section; cells under an empty name are not read.
+LAYOUTS = {
+    "summary": ["code", "name", "capacity", "available", "comps", "holds", "last_7_days", "yesterday", "today", "last_3_hours", "sold", "percent", "revenue"],
+    "daily comps": ["date", "issued", "sold", "comps", "amount"],
+    "history": ["", "date", "sold", "amount", "row_number", "cum_sold", "percent", "cum_amount", ""],
+    "zones": ["zone", "capacity", "kills", "holds", "sold", "comps", "in_progress", "available", "validated", "amount"],
+    "settlement": ["category", "capacity", "available", "status", "sold", "box_office_price", "online_price", "discount_price", "total"],
+    "payments": ["method", "tickets", "total"],
+}
+
+
+def named_by_layout(rows: DataFrame) -> DataFrame:
+    """The rows of known layouts with ``layout`` and ``fields``, a map from names to trimmed cells.
+
+    Rows shorter than their layout and rows of empty cells go. A settlement row may lack the
+    discount price; its last cell then stands for that and the total.
+    """
+    literal = F.create_map(*[part for section, names in LAYOUTS.items() for part in (F.lit(section), F.array(*map(F.lit, names)))])
+    cells = F.transform("cells", lambda cell: F.coalesce(strip_ws(cell), F.lit("")))
+    rows = rows.withColumn("layout", lower_key("section")).where(F.col("layout").isin(*LAYOUTS))
+    rows = rows.withColumn("_names", F.try_element_at(literal, F.col("layout"))).withColumn("_cells", cells)
+    short = (F.col("layout") == "settlement") & (F.size("_cells") == 8)
+    rows = rows.where(F.exists("_cells", lambda cell: cell != "") & ((F.size("_cells") >= F.size("_names")) | short))
+    pairs = F.transform("_names", lambda name, k: F.struct(name.alias("name"), F.get("_cells", F.least(k, F.size("_cells") - 1)).alias("cell")))
+    return rows.withColumn("fields", F.map_from_entries(F.filter(pairs, lambda pair: pair["name"] != ""))).drop("_names", "_cells")
+
+
+def with_joined_headers(rows: DataFrame) -> DataFrame:
+    """Put the upper header level before the lower one, as ``top_header``; ``Unnamed:`` and empty tops are left out."""
+    def joined(header: Column, k: Column) -> Column:
+        top = F.coalesce(strip_ws(F.get("top_headers", k)), F.lit(""))
+        header = F.coalesce(header, F.lit(""))
+        return F.when((top == "") | top.startswith("Unnamed:"), header).otherwise(F.concat(top, F.lit("_"), header))
+    return rows.withColumn("headers", F.transform("headers", joined))
+
+
 def first_nonempty(cells: Column) -> Column:
     return F.get(F.filter(cells, lambda c: strip_ws(c) != ""), 0)
 

@@ -211,3 +211,12 @@ SELECT show_id, sale_date, hour, last_cum_sold,
        last_cum_sold - lag(last_cum_sold) OVER (PARTITION BY show_id ORDER BY sale_date, hour) AS sold_in_hour
 FROM last
 """
+
+
+SNAPSHOT_GAPS_SQL = f"""WITH {DAILY_DELTAS},
+seen AS (
+  SELECT show_id, sale_date, cum_sold, lag(sale_date) OVER w AS last_date, lag(cum_sold) OVER w AS last_sold
+  FROM days WINDOW w AS (PARTITION BY show_id ORDER BY sale_date))
+SELECT show_id, CAST(last_date + 1 AS DATE) AS gap_start, CAST(sale_date - 1 AS DATE) AS gap_end,
+       CAST(sale_date - last_date - 1 AS INTEGER) AS days, cum_sold - last_sold AS sold
+FROM seen WHERE sale_date - last_date > 1"""

@@ -116,6 +116,18 @@ def header_records(spark: SparkSession, base: str) -> DataFrame:
     return R.with_header_record(rows.select(*R.KEY, "headers", "cells")).select(*R.KEY, "record")
 
 
+def layout_records(spark: SparkSession, base: str) -> DataFrame:
+    """The cells of every known report layout by name; copies of a row count once."""
+    named = R.named_by_layout(_rows(spark, base)).select(*R.KEY, "layout", "fields")
+    return named.groupBy(*R.KEY).agg(F.first(F.struct("layout", "fields")).alias("row")).select(*R.KEY, "row.*")
+
+
+def two_level_records(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of reports with two header levels as maps keyed by names such as ``hoy_vendidas``."""
+    rows = R.with_joined_headers(Tables(spark, base).wide_rows.select(*R.KEY, "top_headers", "headers", "cells").dropDuplicates(R.KEY))
+    return R.with_header_record(rows).select(*R.KEY, "record")
+
+
 def report_row_classes(spark: SparkSession, base: str) -> DataFrame:
     """Table kind (quantity or amount) and row class (detail, subtotal or total)."""
     rows = _rows(spark, base).dropDuplicates(R.KEY)

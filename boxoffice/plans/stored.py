@@ -249,3 +249,30 @@ def feed_union(spark: SparkSession, base: str) -> DataFrame:
     return snaps.unionByName(ledger, allowMissingColumns=True).select(
         "feed", "show_id", "vendor", "captured_at", "sold", "revenue", "cum_sold", "cum_revenue",
         "currency")
+
+
+def sales_pace_benchmark(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """How full each upcoming show is, beside the vendor's past shows the same number of days before their own date.
+
+    A ledger row tells a past show's occupancy from its day to the day before the show's next row,
+    which is a range of days before the show. So the peers of all lead times come from one pass
+    over the ledger, and shows are never paired with each other.
+    """
+    t = Tables(spark, base)
+    shows = t.shows.where("capacity > 0 and show_ts is not null").select("show_id", "vendor", "capacity", F.to_date("show_ts").alias("show_date"))
+    ledger = L.latest_stored_rows(t.daily_sales.select("show_id", "sale_date", "cum_sold", "updated_at", "row_id")).join(shows, "show_id")
+    today = F.lit(as_of)
+    ledger = ledger.withColumn("occupancy", F.lit(100.0) * F.col("cum_sold") / F.col("capacity"))
+
+    now = ledger.where((F.col("show_date") >= today) & (F.col("sale_date") <= today)).groupBy("show_id", "vendor", "show_date").agg(
+        F.max_by(F.struct("cum_sold", "capacity"), "sale_date").alias("last"))
+    following = F.lead("sale_date").over(Window.partitionBy("show_id").orderBy("sale_date"))
+    past = ledger.where(F.col("show_date") < today).withColumn("following", following)
+    nearest = F.greatest(F.coalesce(F.datediff("show_date", "following") + 1, F.lit(0)), F.lit(0))
+    farthest = F.datediff("show_date", "sale_date")
+    past = past.where(farthest >= nearest).select("vendor", "occupancy", F.explode(F.sequence(nearest, farthest)).alias("lead_days"))
+    peers = past.groupBy("vendor", "lead_days").agg(F.count("*").alias("peers"), F.avg("occupancy").alias("peer_pct"))
+    now = now.select("show_id", "vendor", F.datediff("show_date", today).alias("lead_days"),
+                     L.occupancy_pct(F.col("last.cum_sold"), F.col("last.capacity")).alias("occupancy_pct"))
+    return now.join(peers, ["vendor", "lead_days"], "left").select(
+        "show_id", "vendor", "lead_days", "occupancy_pct", F.coalesce("peers", F.lit(0)).alias("peers"), "peer_pct")

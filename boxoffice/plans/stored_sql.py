@@ -150,3 +150,23 @@ flagged AS (
   FROM checked)
 SELECT row_id, show_id, problems FROM flagged WHERE len(problems) > 0
 """
+
+
+# Every past show is looked up at every lead time of its vendor's upcoming shows.
+SALES_PACE_BENCHMARK_SQL = f"""WITH {RESOLVED_LEDGER},
+usable AS (
+  SELECT show_id, vendor, capacity, CAST(show_ts AS DATE) AS show_date FROM shows WHERE capacity > 0 AND show_ts IS NOT NULL),
+rows AS (
+  SELECT u.*, r.sale_date, r.cum_sold FROM resolved r JOIN usable u ON r.show_id = u.show_id),
+upcoming AS (
+  SELECT show_id, vendor, capacity, show_date - DATE '2026-02-01' AS lead_days, max_by(cum_sold, sale_date) AS cum_sold
+  FROM rows WHERE show_date >= DATE '2026-02-01' AND sale_date <= DATE '2026-02-01' GROUP BY ALL),
+leads AS (SELECT DISTINCT vendor, lead_days FROM upcoming),
+then_full AS (
+  SELECT l.vendor, l.lead_days, r.show_id, 100.0 * CAST(max_by(r.cum_sold, r.sale_date) AS DOUBLE) / r.capacity AS pct
+  FROM leads l JOIN rows r ON r.vendor = l.vendor AND r.show_date < DATE '2026-02-01' AND r.sale_date <= r.show_date - CAST(l.lead_days AS INTEGER)
+  GROUP BY l.vendor, l.lead_days, r.show_id, r.capacity),
+peers AS (SELECT vendor, lead_days, count(*) AS peers, avg(pct) AS peer_pct FROM then_full GROUP BY ALL)
+SELECT u.show_id, u.vendor, u.lead_days, {occupancy('u.cum_sold', 'u.capacity')} AS occupancy_pct,
+       coalesce(p.peers, 0) AS peers, p.peer_pct
+FROM upcoming u LEFT JOIN peers p ON p.vendor = u.vendor AND p.lead_days = u.lead_days"""
