@@ -251,7 +251,7 @@ def feed_union(spark: SparkSession, base: str) -> DataFrame:
         "currency")
 
 
-def sales_pace_benchmark(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def sales_pace_benchmark(spark: SparkSession, base: str, as_of: dt.date = dt.date(2026, 2, 1)) -> DataFrame:
     """How full each upcoming show is, beside the vendor's past shows the same number of days before their own date.
 
     A ledger row tells a past show's occupancy from its day to the day before the show's next row,
