@@ -78,6 +78,23 @@ def match_containing(obs: DataFrame, shows: DataFrame) -> DataFrame:
             .drop("obs_name"))
 
 
+def similar_shows(obs: DataFrame, shows: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` newest catalogue shows of the vendor whose artist contains the observed artist's
+    name or first word: one row per observation and show, with ``rank`` and ``whole_name``.
+
+    A name contains its first word, so the candidates follow from that word alone. They are
+    ranked once for each distinct word, and each catalogue name takes part with its ``k`` newest shows.
+    """
+    newest = [F.col("created_at").desc(), F.col("show_id")]
+    names = catalogue_keys(shows).withColumn("_n", F.row_number().over(Window.partitionBy("vendor", "artist_lc").orderBy(*newest))).where(F.col("_n") <= k)
+    obs = obs.withColumn("name", lower_key("artist")).withColumn("word", F.regexp_extract("name", r"^(\S+)", 1)).where("word <> ''")
+    pairs = contained_pairs(names.select("vendor", F.col("artist_lc").alias("hay")), obs.select("vendor", F.col("word").alias("needle")), ["vendor"])
+    found = pairs.select("vendor", F.col("needle").alias("word"), F.col("hay").alias("artist_lc")).join(names, ["vendor", "artist_lc"])
+    rank = F.row_number().over(Window.partitionBy("vendor", "word").orderBy(*newest))
+    best = found.withColumn("rank", rank).where(F.col("rank") <= k).select("vendor", "word", "rank", "show_id", "artist_lc")
+    return obs.join(best, ["vendor", "word"]).withColumn("whole_name", contains_literal(F.col("artist_lc"), F.col("name"))).drop("word", "name", "artist_lc")
+
+
 def _latest_first(show_ts: Column, show_id: Column) -> Column:
     """Ordering key: latest show_ts first (nulls last), then smallest id."""
     micros = F.unix_micros(show_ts.cast("timestamp"))

@@ -22,6 +22,7 @@ from ..sources.html import parse_pages, page_tables, table_rows
 from ..sources.tables import CAPTURE_RANK, Tables, one_per_capture, with_body_hash
 from ..sources.widgets import MAY_HOLD_METRICS, MAY_HOLD_PANELS, MAY_HOLD_WIDGETS, widget_pages
 from .catalog import new_show_id
+from .report_ledgers import FIGURES, Ledger
 from .stored import show_bucket, validation_flags
 
 DEFAULT_SECTIONS = ["Daily Cum", "Zones", "Payments"]
@@ -324,7 +325,8 @@ def raw_envelope_job(spark: SparkSession, base: str, store: str | None = None) -
 # -- whole ledger jobs fed by captures ------------------------------------------------------
 
 HISTORY_SCHEMA = ("show_id string, sale_date date, sold bigint, revenue decimal(18,2), "
-                  "cum_sold bigint, cum_revenue decimal(18,2), new_show boolean")
+                  "cum_sold bigint, cum_revenue decimal(18,2), new_show boolean, vendor string, "
+                  "captured_at timestamp, capture_id string")
 
 
 def history_rows(captures: DataFrame, shows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -355,14 +357,16 @@ def history_rows(captures: DataFrame, shows: DataFrame) -> tuple[DataFrame, Data
         F.current_timestamp().alias("created_at"), F.current_timestamp().alias("updated_at"))
     per_capture = (keyed.where(F.col("sale_date").isNotNull())
                    .join(identity.drop("o"), ["vendor", "artist_key", "show_date"])
-                   .groupBy("show_id", "new_show", "sale_date", "capture_id", "captured_at")
+                   .groupBy("show_id", "new_show", "sale_date", "vendor", "capture_id", "captured_at")
                    .agg(F.sum("sold").alias("sold"), F.sum("revenue").alias("revenue")))
     latest = per_capture.groupBy("show_id", "new_show", "sale_date").agg(
-        F.max_by(F.struct("sold", "revenue"), F.struct("captured_at", "capture_id")).alias("r"))
+        F.max_by(F.struct("sold", "revenue", "vendor", "captured_at", "capture_id"),
+                 F.struct("captured_at", "capture_id")).alias("r"))
     daily = latest.select("show_id", "sale_date", F.col("r.sold").cast("bigint").alias("sold"),
-                          F.col("r.revenue").cast("decimal(18,2)").alias("revenue"), "new_show")
-    ledger = L.with_running_totals(daily).select("show_id", "sale_date", "sold", "revenue", "cum_sold",
-                                                 "cum_revenue", "new_show")
+                          F.col("r.revenue").cast("decimal(18,2)").alias("revenue"), "new_show",
+                          "r.vendor", "r.captured_at", "r.capture_id")
+    ledger = L.with_running_totals(daily).select("show_id", "sale_date", *FIGURES, "new_show", "vendor",
+                                                 "captured_at", "capture_id")
     return ledger, new_shows, rejected
 
 
@@ -381,11 +385,8 @@ def history_ledger_job(spark: SparkSession, base: str, store: str | None = None)
     out = VersionedTable(spark, f"{root}/history_rows")
     out.overwrite(ledger.withColumn("bucket", show_bucket()), partition_by="bucket")
     rows = out.read(HISTORY_SCHEMA + ", bucket int")
-    merged = L.merge_ledger(t.daily_sales, rows.select(
-        "show_id", "sale_date", "sold", "revenue", "cum_sold", "cum_revenue"))
-    VersionedTable(spark, f"{root}/daily_sales").overwrite(merged.withColumn("bucket", show_bucket()),
-                                                          partition_by="bucket")
-    return rows.select("show_id", "sale_date", "sold", "revenue", "cum_sold", "cum_revenue", "new_show")
+    Ledger(t, root).upsert(rows.drop("new_show", "bucket"), FIGURES)
+    return rows.select("show_id", "sale_date", *FIGURES, "new_show")
 
 
 def report_day_rows(pages: DataFrame) -> DataFrame:
@@ -438,11 +439,13 @@ def rollforward_rows(captures: DataFrame, shows: DataFrame, daily_sales: DataFra
                                                                   "outcome")
     hits = matched.where(F.col("outcome") == "matched")
     latest = hits.groupBy("show_id", F.col("day").alias("sale_date")).agg(
-        F.max_by(F.struct("sold", "revenue"), F.struct("captured_at", "capture_id")).alias("r"))
+        F.max_by(F.struct("sold", "revenue", "vendor", "captured_at", "capture_id"),
+                 F.struct("captured_at", "capture_id")).alias("r"))
     keys = latest.select("show_id", F.col("sale_date").alias("day"))
     prev = L.previous_stored_row(keys, daily_sales, "before").withColumnRenamed("day", "sale_date")
     rows = (latest.join(prev, ["show_id", "sale_date"], "left")
-            .select("show_id", "sale_date", F.col("r.sold").alias("sold"), F.col("r.revenue").alias("revenue"),
+            .select("show_id", "sale_date", "r.vendor", "r.captured_at", "r.capture_id",
+                    F.col("r.sold").alias("sold"), F.col("r.revenue").alias("revenue"),
                     (F.coalesce("prev_cum_sold", F.lit(0)) + F.col("r.sold")).cast("bigint").alias("cum_sold"),
                     (F.coalesce("prev_cum_revenue", F.lit(0)) + F.col("r.revenue")).cast("decimal(18,2)")
                     .alias("cum_revenue")))
@@ -465,10 +468,7 @@ def rollforward_ledger_job(spark: SparkSession, base: str, store: str | None = N
     out = VersionedTable(spark, f"{root}/rollforward_rows")
     out.overwrite(rows)
     written = out.read()
-    merged = L.merge_ledger(t.daily_sales, written.select(
-        "show_id", "sale_date", "sold", "revenue", "cum_sold", "cum_revenue", "available", "occupancy_pct"))
-    VersionedTable(spark, f"{root}/daily_sales").overwrite(merged.withColumn("bucket", show_bucket()),
-                                                          partition_by="bucket")
+    Ledger(t, root).upsert(written.drop("capacity", "flags"), [*FIGURES, "available", "occupancy_pct"])
     return written.select("show_id", "sale_date", "sold", "revenue", "cum_sold", "cum_revenue", "available",
                           "occupancy_pct", "flags")
 

@@ -179,6 +179,13 @@ def show_matching_exact(spark: SparkSession, base: str) -> DataFrame:
     return M.match_exact(distinct_titles(t.snapshots), t.shows).select("vendor", "title", "show_id")
 
 
+def similar_show_candidates(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """For each observed title without an exact match, the newest shows that it may mean."""
+    t = Tables(spark, base)
+    open_titles = M.match_exact(observed_titles(t.snapshots), t.shows).where("show_id is null").drop("show_id")
+    return M.similar_shows(open_titles, t.shows, k).select("vendor", "title", "rank", "show_id", "whole_name")
+
+
 def show_matching_containing(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return M.match_containing(observed_titles(t.snapshots), t.shows).select(

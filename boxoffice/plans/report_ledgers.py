@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import local_date, numeric_date, spanish_datetime
-from ..functions.text import fold_key, strip_ws
+from ..functions.text import fold_key, lower_key, strip_ws
 from ..operators import ledger as L
 from ..operators import matching as M
 from ..operators import performances as PF
@@ -111,6 +111,14 @@ def latest_capture(rows: DataFrame, figures: list[str]) -> DataFrame:
     return rows.groupBy("show_id", "sale_date").agg(last).select("show_id", "sale_date", "last.*")
 
 
+def accumulated(ledger: Ledger, reported: DataFrame) -> DataFrame:
+    """The reported days and the stored other days of their shows, with running totals over both."""
+    others = ledger.of_shows(reported).join(reported, ["show_id", "sale_date"], "left_anti").select(
+        "show_id", "sale_date", "vendor", "captured_at", F.lit(None).cast("string").alias("capture_id"), "sold",
+        F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"), F.lit(False).alias("reported"))
+    return L.with_running_totals(reported.withColumn("reported", F.lit(True)).unionByName(others)).checkpoint()
+
+
 def with_title_match(rows: DataFrame, shows: DataFrame, title: str) -> DataFrame:
     """Add the show that each row's title names, by tiers; distinct titles are matched once."""
     titles = split_titles(rows.select("vendor", F.col(title).alias("title")).distinct()).checkpoint()
@@ -157,13 +165,7 @@ def performance_ledger_job(spark: SparkSession, base: str, store: str | None = N
     VersionedTable(spark, f"{root}/unmatched").overwrite(unmatched)
     sums = matched.where("show_id is not null").groupBy("show_id", "sale_date", "vendor", "captured_at", "capture_id").agg(
         F.sum("sold").alias("sold"), F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"))
-    reported = latest_capture(sums, ["sold", "revenue"]).checkpoint()
-
-    ledger = Ledger(t, root)
-    others = ledger.of_shows(reported).join(reported, ["show_id", "sale_date"], "left_anti").select(
-        "show_id", "sale_date", "vendor", "captured_at", F.lit(None).cast("string").alias("capture_id"), "sold",
-        F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"), F.lit(False).alias("reported"))
-    rows = L.with_running_totals(reported.withColumn("reported", F.lit(True)).unionByName(others)).checkpoint()
+    rows = accumulated(ledger := Ledger(t, root), latest_capture(sums, ["sold", "revenue"]).checkpoint())
     ledger.upsert(rows.drop("reported"), FIGURES)
     return rows.select("show_id", "sale_date", *FIGURES, "reported")
 
@@ -245,3 +247,94 @@ def today_total_ledger_job(spark: SparkSession, base: str, store: str | None = N
     days = days.withColumn("occupancy_pct", L.occupancy_pct(F.col("cum_sold"), F.col("capacity"))).drop("issued", "potential").checkpoint()
     Ledger(t, root).upsert(days, [*FIGURES, "available", "occupancy_pct"])
     return days.select("show_id", "sale_date", *FIGURES, "capacity", "available", "occupancy_pct")
+
+
+# -- whole daily histories, and one column per day ------------------------------------------
+
+HISTORY_CELLS = {"daily cum": (0, 1, 2), "daily comps": (0, 2, 4), "history": (1, 2, 3)}  # date, sold, amount
+HISTORY_WIDTH = {"daily cum": 5, "daily comps": 5, "history": 9}
+
+
+def history_days(report_rows: DataFrame) -> DataFrame:
+    """Rows of reported daily histories with their date and figures, whatever their layout.
+
+    A row without a section has that of the nearest row above it in its table, else below.
+    """
+    table = Window.partitionBy("capture_id", "table_no").orderBy("row_no")
+    above = F.last("named", ignorenulls=True).over(table.rowsBetween(Window.unboundedPreceding, 0))
+    below = F.first("named", ignorenulls=True).over(table.rowsBetween(0, Window.unboundedFollowing))
+    rows = report_rows.dropDuplicates(R.KEY).withColumn("named", F.nullif(lower_key("section"), F.lit("")))
+    rows = rows.withColumn("section", F.coalesce(above, below)).where(F.col("section").isin(*HISTORY_CELLS))
+    total = F.coalesce(R.is_total_text(R.first_nonempty(F.col("cells"))), F.lit(False))
+    width = F.create_map(*[F.lit(part) for pair in HISTORY_WIDTH.items() for part in pair])[F.col("section")]
+    rows = rows.where((F.size("cells") >= width) & ~is_blank(F.col("cells")) & ~total)
+
+    def cell(k: int) -> Column:
+        place = F.create_map(*[F.lit(part) for section, places in HISTORY_CELLS.items() for part in (section, places[k])])[F.col("section")]
+        return strip_ws(F.get("cells", place))
+
+    rows = rows.select(*R.KEY, "vendor", "page_title", "captured_at", F.year(local_date("captured_at")).alias("year"),
+                       cell(0).alias("date_text"), cell(1).alias("sold_text"), cell(2).alias("revenue_text"))
+    rows = with_date(rows, "date_text", "sale_date")
+    rows = R.with_vendor_number(rows, F.col("sold_text"), "sold", "count")
+    return R.with_vendor_number(rows, F.col("revenue_text"), "revenue", "money").drop("year", "sold_rejected", "revenue_rejected")
+
+
+def reported_history_ledger_job(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Correct the ledger with the whole daily history that reports give.
+
+    Returns all days of the reported shows; ``reported`` tells the corrected ones. Rows without a
+    readable date or number of tickets go to ``unreadable_rows``, pages without a show to ``unmatched``.
+    """
+    t, root = Tables(spark, base), store or store_root(spark, base, "reported_history_ledger")
+    shared_root(spark)
+    days = history_days(t.report_rows).checkpoint()
+    usable = F.col("sale_date").isNotNull() & F.col("sold").isNotNull()
+    VersionedTable(spark, f"{root}/unreadable_rows").overwrite(days.where(~usable))
+    matched = with_title_match(days.where(usable), t.shows, "page_title")
+    VersionedTable(spark, f"{root}/unmatched").overwrite(matched.where("show_id is null").select("vendor", "page_title").distinct())
+    sums = matched.where("show_id is not null").groupBy("show_id", "sale_date", "vendor", "captured_at", "capture_id", "table_no").agg(
+        F.sum("sold").alias("sold"), F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"))
+    first = F.max_by(F.struct("vendor", "captured_at", "capture_id", "sold", "revenue"), F.struct("captured_at", "capture_id", -F.col("table_no"))).alias("last")
+    reported = sums.groupBy("show_id", "sale_date").agg(first).select("show_id", "sale_date", "last.*").checkpoint()
+    rows = accumulated(ledger := Ledger(t, root), reported)
+    ledger.upsert(rows.drop("reported"), FIGURES)
+    return rows.select("show_id", "sale_date", *FIGURES, "reported")
+
+
+def day_column_figures(wide_rows: DataFrame) -> DataFrame:
+    """One row per dated column of each tickets or amounts table, from its first row of figures."""
+    cells = F.col("cells")
+    rows = wide_rows.withColumn("section", lower_key("section")).where(F.col("section").isin("cantidades", "montos") & ~is_blank(cells))
+    rows = rows.where(~F.coalesce(R.is_total_text(F.get(cells, 0)), F.lit(False)))
+    rows = rows.groupBy("capture_id", "table_no").agg(F.min_by(F.struct("vendor", "captured_at", "section", "headers", "cells"), "row_no").alias("row"))
+    rows = rows.select("capture_id", "table_no", "row.*", strip_ws(F.get("row.cells", 0)).alias("event_title"))
+    rows = rows.select("capture_id", "table_no", "vendor", "captured_at", "section", "event_title", F.posexplode("headers").alias("column_no", "header"), "cells")
+    header = strip_ws("header")
+    date = F.when(header.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_timestamp(header, F.lit("yyyy-MM-dd"))).when(
+        header.rlike("^[0-9]{2}-[0-9]{2}-[0-9]{4}$"), F.try_to_timestamp(header, F.lit("dd-MM-yyyy"))).cast("date")
+    rows = rows.where("column_no > 0").withColumn("sale_date", date).where("sale_date is not null").withColumn("text", F.get("cells", F.col("column_no")))
+    rows = R.with_vendor_number(R.with_vendor_number(rows, F.col("text"), "tickets", "count"), F.col("text"), "amount", "money")
+    is_count = F.col("section") == "cantidades"
+    return rows.select("capture_id", "table_no", "column_no", "vendor", "captured_at", "event_title", "sale_date", "text", F.when(is_count, F.col("tickets")).alias("sold"),
+                       F.when(~is_count, F.col("amount")).alias("revenue"), F.when(is_count, F.col("tickets_rejected")).otherwise(F.col("amount_rejected")).alias("rejected"))
+
+
+def day_columns_ledger_job(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Put the figures of reports with one column per day into the ledger, tickets and amounts paired.
+
+    Returns all days of the reported shows; ``reported`` tells the replaced ones. Figures that can't be
+    read go to ``unreadable_figures``, titles without a show to ``unmatched``.
+    """
+    t, root = Tables(spark, base), store or store_root(spark, base, "day_columns_ledger")
+    shared_root(spark)
+    figures = day_column_figures(t.wide_rows).checkpoint()
+    VersionedTable(spark, f"{root}/unreadable_figures").overwrite(figures.where("rejected"))
+    matched = with_title_match(figures.where("sold is not null or revenue is not null"), t.shows, "event_title")
+    VersionedTable(spark, f"{root}/unmatched").overwrite(matched.where("show_id is null").select("vendor", "event_title").distinct())
+    sums = matched.where("show_id is not null").groupBy("show_id", "sale_date", "vendor", "captured_at", "capture_id").agg(
+        F.coalesce(F.sum("sold"), F.lit(0)).alias("sold"), F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"))
+    rows = accumulated(ledger := Ledger(t, root), latest_capture(sums, ["sold", "revenue"]).checkpoint())
+    rows = L.with_sales_metrics(L.with_capacity(rows, t.shows)).checkpoint()
+    ledger.upsert(rows.drop("reported", "capacity"), [*FIGURES, "available", "occupancy_pct"])
+    return rows.select("show_id", "sale_date", *FIGURES, "available", "occupancy_pct", "reported")

@@ -13,46 +13,49 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import boxoffice
 
+from ..sources.saved_pages import page_path
+from .store import VersionedTable
+
 # Ship this package's functions by value, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(boxoffice)
 
-WRITTEN_SCHEMA = "capture_id string, vendor string, records bigint, file_name string, path string"
 
 
-def _filesystem(root: str):
-    from pyarrow import fs
-    if "://" in root:
-        return fs.FileSystem.from_uri(root)
-    return fs.LocalFileSystem(), root
+def shared_path(spark: SparkSession, root: str) -> str:
+    """``root`` with its file system named: a path without one belongs to the cluster's default
+    store, not to the disk of the worker that writes."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
 
 
-def _folder_name(vendor: str) -> str:
-    return "".join(c if c.isalnum() or c in "-_" else "_" for c in (vendor or "unknown"))
+def written_files(files: DataFrame, root: str) -> DataFrame:
+    """Write each row's ``body`` to ``<root>/<path>`` as UTF-8 when the result is computed.
 
+    The result has the other columns and the whole path.
+    """
+    target = shared_path(files.sparkSession, root)
 
-def _writer(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(root)
+        from pyarrow import fs
+        store, base = fs.FileSystem.from_uri(target.replace("file:/", "file:///", 1) if not target.startswith("file://") else target)
         made: set[str] = set()
-        for pdf in batches:
-            paths = []
-            for vendor, name, body in zip(pdf["vendor"], pdf["file_name"], pdf["body"]):
-                folder = f"{base.rstrip('/')}/{_folder_name(vendor)}"
+        for rows in batches:
+            rows["path"] = f"{base}/" + rows["path"]
+            for path, body in zip(rows["path"], rows.pop("body"), strict=True):
+                folder = path.rpartition("/")[0]
                 if folder not in made:
-                    filesystem.create_dir(folder, recursive=True)
+                    store.create_dir(folder, recursive=True)
                     made.add(folder)
-                path = f"{folder}/{name}"
-                with filesystem.open_output_stream(path) as out:
+                with store.open_output_stream(path) as out:
                     out.write(body.encode("utf-8"))
-                paths.append(path)
-            yield pd.DataFrame({"capture_id": pdf["capture_id"], "vendor": pdf["vendor"],
-                                "records": pdf["records"], "file_name": pdf["file_name"],
-                                "path": paths})
-    return write
+            yield rows
+
+    return files.mapInPandas(write, files.drop("body").schema)
 
 
 def write_documents(docs: DataFrame, root: str) -> DataFrame:
@@ -61,9 +64,18 @@ def write_documents(docs: DataFrame, root: str) -> DataFrame:
     The files are written by one Spark job whose output, the index of written
     documents, is stored as a table under ``<root>/_index`` and returned read back.
     """
-    from .store import VersionedTable
-    cols = docs.select("capture_id", "vendor", "records", "file_name", "body")
-    written = cols.mapInPandas(_writer(root), WRITTEN_SCHEMA)
+    folder = F.regexp_replace(F.coalesce(F.nullif("vendor", F.lit("")), F.lit("unknown")), r"[^\p{L}\p{N}_-]", "_")
+    files = docs.select("capture_id", "vendor", "records", "file_name", F.concat_ws("/", folder, "file_name").alias("path"), "body")
     index = VersionedTable(docs.sparkSession, f"{root.rstrip('/')}/_index")
-    index.overwrite(written)
+    index.overwrite(written_files(files, root))
+    return index.read()
+
+
+def write_pages(captures: DataFrame, root: str) -> DataFrame:
+    """Save each capture's body as a file of its own, under the name that ``read_saved_pages`` reads.
+
+    Returns an index of the written files.
+    """
+    index = VersionedTable(captures.sparkSession, f"{root.rstrip('/')}/_index")
+    index.overwrite(written_files(captures.select("capture_id", page_path().alias("path"), "body"), root))
     return index.read()

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
 
+from boxoffice.plans import captures
 from boxoffice.plans import report_ledgers as jobs
 from boxoffice.sinks.store import VersionedTable
 
@@ -43,7 +45,7 @@ def ledger_of(spark, root) -> VersionedTable:
     return VersionedTable(spark, f"{root}/daily_sales")
 
 
-def check_ledger(spark, job, base, root, new_days) -> None:
+def check_ledger(spark, job, base, root, new_days, returned) -> None:
     """Inserted rows are complete, other shows keep theirs, and a second run publishes nothing."""
     table = ledger_of(spark, root)
     rows = {(row["show_id"], row["sale_date"].day): row for row in table.read().collect()}
@@ -51,9 +53,9 @@ def check_ledger(spark, job, base, root, new_days) -> None:
         assert all(rows[key][name] is not None for name in ("vendor", "currency", "created_at", "updated_at", "available", "occupancy_pct", "source_url", "row_id"))
     assert (rows["other", 3]["sold"], rows["other", 3]["final_sold"]) == (1, 7)
     assert len(rows) == table.read().count()
-    version, first = table.version(), sorted(map(str, job(spark, base, root).collect()))
+    version = table.version()
+    assert sorted(map(str, job(spark, base, root).collect())) == sorted(map(str, returned))
     assert table.version() == version
-    assert first == sorted(map(str, job(spark, base, root).collect()))
 
 
 @pytest.fixture()
@@ -86,7 +88,7 @@ def test_performance_days_replace_stored_ones(spark, performances, tmp_path):
     unreadable = VersionedTable(spark, f"{root}/unreadable_rows").read().collect()
     assert sorted((row["capture_id"], row["row_no"]) for row in unreadable) == [("a", 0), ("a", 4), ("a", 7), ("b", 4)]
     assert [row["show_date"] for row in VersionedTable(spark, f"{root}/unmatched").read().collect()] == [DAY(2025, 12, 10)]
-    check_ledger(spark, jobs.performance_ledger_job, performances, root, [("new", 2), ("late", 2)])
+    check_ledger(spark, jobs.performance_ledger_job, performances, root, [("new", 2), ("late", 2)], rows)
 
 
 def test_settlement_totals_become_daily_sales(spark, tmp_path):
@@ -111,7 +113,7 @@ def test_settlement_totals_become_daily_sales(spark, tmp_path):
     ]
     assert [row["fields"] for row in VersionedTable(spark, f"{root}/unreadable_rows").read().collect()] == [["cum_sold"]]
     assert [row["capture_id"] for row in VersionedTable(spark, f"{root}/unmatched").read().collect()] == ["e"]
-    check_ledger(spark, jobs.settlement_ledger_job, base, root, [("new", 2), ("new", 5)])
+    check_ledger(spark, jobs.settlement_ledger_job, base, root, [("new", 2), ("new", 5)], found)
 
 
 def test_today_and_total_are_kept_as_reported(spark, tmp_path):
@@ -134,7 +136,7 @@ def test_today_and_total_are_kept_as_reported(spark, tmp_path):
         ("new", 2, None, Decimal("35.50"), 96, Decimal("905.00"), 95, 0, Decimal("101.05"))]
     assert [row["row_no"] for row in VersionedTable(spark, f"{root}/unreadable_rows").read().collect()] == [2]
     assert VersionedTable(spark, f"{root}/unmatched").read().count() == 1
-    check_ledger(spark, jobs.today_total_ledger_job, base, root, [("new", 2)])
+    check_ledger(spark, jobs.today_total_ledger_job, base, root, [("new", 2)], found)
 
 
 def test_a_load_rewrites_only_buckets_with_changes(spark, tmp_path):
@@ -145,3 +147,15 @@ def test_a_load_rewrites_only_buckets_with_changes(spark, tmp_path):
     jobs.today_total_ledger_job(spark, base, root)
     parts = ledger_of(spark, root).manifest()["parts"]
     assert len(parts) > 10 and sum(folders[0].startswith("v00000002") for folders in parts.values()) == 1
+
+
+def test_json_history_writes_whole_ledger_rows(spark, tmp_path):
+    """A made-up report of two days, one of them stored before."""
+    event = {"event": {"id": "E1", "name": "x", "startDate": "2025-12-05T21:00:00", "venue": {"placeName": "Teatro Sol"}},
+             "report": {"eventInfo": {"name": "Luna Roja"}, "eventSalesPerDay": [
+                 {"date": "2025-11-01", "ticketsNumber": 6, "totalIncome": 60.5}, {"date": "2025-11-02", "ticketsNumber": 2}]}}
+    capture = {"capture_id": "a", "vendor": "boleteria_sur", "kind": "json_report", "source_url": "u", "captured_at": at(3), "body": json.dumps(event)}
+    base, root = write_tables(spark, tmp_path / "in", captures=[capture], shows=SHOWS[1:], daily_sales=LEDGER), str(tmp_path / "store")
+    found = captures.history_ledger_job(spark, base, root).collect()
+    assert sorted(figures(row) for row in found) == [("new", 1, 6, Decimal("60.50"), 6, Decimal("60.50")), ("new", 2, 2, Decimal("0.00"), 8, Decimal("60.50"))]
+    check_ledger(spark, captures.history_ledger_job, base, root, [("new", 2)], found)
