@@ -29,8 +29,11 @@ def page_path() -> Column:
 
 
 def read_saved_pages(spark: SparkSession, root: str) -> DataFrame:
-    """All saved pages below ``root``: capture_id, vendor, kind, captured_at and body."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "at-*.page").load(root)
+    """All saved pages below ``root``: capture_id, vendor, kind, captured_at and body.
+
+    DataFrame sources pass over empty files, so whole files are read by their paths.
+    """
+    files = spark.createDataFrame(spark.sparkContext.binaryFiles(f"{root.rstrip('/')}/from-*/as-*/at-*.page"), "path string, content binary")
     vendor, kind, time, capture = (F.regexp_extract("path", PAGE_PATH, group) for group in (1, 2, 3, 4))
 
     def name(text: Column) -> Column:

@@ -70,3 +70,21 @@ def test_nested_tables_keep_the_outer_rows():
 def test_options_without_end_tags():
     page = parse_page("<select><option value=1>One<option value=2>Two</select><p>text</p><option value=3>Three")
     assert [(o["value"], o["text"]) for o in page["options"]] == [("1", "One"), ("2", "Two"), ("3", "Three")]
+
+
+def test_similar_shows_equal_a_search_of_all_pairs(spark):
+    artists = ["Los Faro", "LOS FARO DEL SUR", "faro", "Los", "Luna 100%", "luna roja", None, "Losa"]
+    day = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    shows = [{"show_id": f"s{k:02}", "vendor": "ab"[k % 2], "artist": artists[k % 8], "created_at": day + dt.timedelta(days=k % 5)} for k in range(60)]
+    observed = [("a", f"t{k}", name) for k, name in enumerate([" los faro ", "Luna 100% mas", "LOS x", "%", " ", None, "faro"])] + [("b", "t", "luna roja")]
+    schema = "show_id string, vendor string, artist string, created_at timestamp, venue string, show_ts timestamp_ntz, status string, capacity long"
+    catalogue = spark.createDataFrame([(s["show_id"], s["vendor"], s["artist"], s["created_at"], None, None, None, None) for s in shows], schema)
+    expected = []
+    for vendor, title, artist in observed:
+        name = (artist or "").strip().lower()
+        fits = [s for s in shows if name and s["vendor"] == vendor and name.split()[0] in (s["artist"] or "").lower()]
+        fits.sort(key=lambda s: (-s["created_at"].timestamp(), s["show_id"]))
+        expected += [(title, rank, s["show_id"], name in s["artist"].lower()) for rank, s in enumerate(fits[:5], 1)]
+    obs = spark.createDataFrame(observed, "vendor string, title string, artist string")
+    found = [(row["title"], row["rank"], row["show_id"], row["whole_name"]) for row in M.similar_shows(obs, catalogue).collect()]
+    assert sorted(found) == sorted(expected) and len(found) > 15

@@ -159,3 +159,46 @@ def test_json_history_writes_whole_ledger_rows(spark, tmp_path):
     found = captures.history_ledger_job(spark, base, root).collect()
     assert sorted(figures(row) for row in found) == [("new", 1, 6, Decimal("60.50"), 6, Decimal("60.50")), ("new", 2, 2, Decimal("0.00"), 8, Decimal("60.50"))]
     check_ledger(spark, captures.history_ledger_job, base, root, [("new", 2)], found)
+
+
+def test_whole_histories_correct_the_ledger(spark, tmp_path):
+    """The latest report of a day wins, then its first table; rows without a section have a neighbour's."""
+    def row(capture, day, table, number, section, *cells, title="BS1 - LUNA ROJA - GIRA - TEATRO SOL"):
+        return {"capture_id": capture, "vendor": "boleteria_sur", "page_title": title, "captured_at": at(day), "table_no": table, "row_no": number,
+                "section": section, "headers": [], "cells": list(cells)}
+
+    rows = [
+        row("a", 4, 0, 0, None, "01/11/2025", "50", "$1", "", ""), row("a", 4, 0, 1, "Daily Cum", "02/11/2025", "2", "$20,50", "", ""),
+        row("a", 4, 0, 2, None, "TOTAL", "9", "$9", "", ""), row("a", 4, 0, 3, "Daily Cum", "02/11/2025", "?", "$9", "", ""), row("a", 4, 0, 4, "Daily Cum", "02/11/2025", "5"),
+        row("b", 5, 2, 0, "History", "", "sáb, 1 nov 2025", "6", "$60", "1", "", "", "", ""), row("b", 5, 2, 1, "History", "", "2025-11-01", "1", "N/A", "1", "", "", "", ""),
+        row("b", 5, 3, 0, "Daily Comps", "01/11/2025", "99", "7", "92", "$70"), row("b", 5, 3, 1, "Daily Comps", "04/11/2025", "99", "8", "91", "$80"),
+        row("b", 5, 4, 0, "Zones", *["1"] * 10), row("c", 5, 0, 0, "Daily Comps", "01/11/2025", "9", "7", "2", "$70", title="BS2 - NADIE - GIRA - CLUB MAR"),
+    ]
+    base, root = write_tables(spark, tmp_path / "in", report_rows=rows, shows=SHOWS[1:], daily_sales=LEDGER), str(tmp_path / "store")
+    found = jobs.reported_history_ledger_job(spark, base, root).collect()
+    assert sorted((*figures(row), row["reported"]) for row in found) == [
+        ("new", 1, 7, Decimal("60.00"), 7, Decimal("60.00"), True), ("new", 2, 2, Decimal("20.50"), 9, Decimal("80.50"), True),
+        ("new", 3, 9, Decimal("0.00"), 18, Decimal("80.50"), False), ("new", 4, 8, Decimal("80.00"), 26, Decimal("160.50"), True)]
+    assert VersionedTable(spark, f"{root}/unreadable_rows").read().count() == 1 and VersionedTable(spark, f"{root}/unmatched").read().count() == 1
+    check_ledger(spark, jobs.reported_history_ledger_job, base, root, [("new", 2), ("new", 4)], found)
+
+
+def test_day_columns_pair_tickets_and_amounts(spark, tmp_path):
+    title = "BS1 - LUNA ROJA - GIRA - TEATRO SOL"
+
+    def table(capture, day, number, section, headers, *rows):
+        return [{"capture_id": capture, "vendor": "boleteria_sur", "captured_at": at(day), "table_no": number, "row_no": k, "section": section,
+                 "top_headers": [], "headers": headers, "cells": list(cells)} for k, cells in enumerate(rows)]
+
+    rows = [
+        *table("a", 4, 0, "Cantidades", ["Evento", "2025-11-01", "02-11-2025", "2025-11-02", "Total"], ["", ""], ["Total", "9"], [title, "3", "4", "1", "8"], [title, "70", "70"]),
+        *table("a", 4, 1, " MONTOS", ["Evento", "2025-11-01", "2025-11-04", "2025-11-05"], [title, "$30,50", "$10", "mal"]),
+        *table("b", 5, 0, "Cantidades", ["Evento", "2025-11-01"], [title, "5"]), *table("b", 5, 1, "Cantidades", ["Evento", "2025-11-01"], ["BS2 - NADIE - GIRA - CLUB MAR", "5"]),
+    ]
+    base, root = write_tables(spark, tmp_path / "in", wide_rows=rows, shows=SHOWS[1:], daily_sales=LEDGER), str(tmp_path / "store")
+    found = jobs.day_columns_ledger_job(spark, base, root).collect()
+    assert sorted((*figures(row), row["available"], row["occupancy_pct"], row["reported"]) for row in found) == [
+        ("new", 1, 5, Decimal("0.00"), 5, Decimal("0.00"), 95, Decimal("5.00"), True), ("new", 2, 5, Decimal("0.00"), 10, Decimal("0.00"), 90, Decimal("10.00"), True),
+        ("new", 3, 9, Decimal("0.00"), 19, Decimal("0.00"), 81, Decimal("19.00"), False), ("new", 4, 0, Decimal("10.00"), 19, Decimal("10.00"), 81, Decimal("19.00"), True)]
+    assert [row["text"] for row in VersionedTable(spark, f"{root}/unreadable_figures").read().collect()] == ["mal"]
+    check_ledger(spark, jobs.day_columns_ledger_job, base, root, [("new", 2), ("new", 4)], found)
