@@ -29,8 +29,6 @@ SAMPLE_VECTORS = 20_000
 SAMPLE_QUERIES = 300
 BLOCK_VECTORS = 4_000
 BLOCK_QUERIES = 2_000
-# Up to so many pairs of vectors, queries that found too few are compared with all vectors at once.
-FEW_PAIRS = 10_000_000
 
 
 def usable(vectors: DataFrame, vector: str) -> DataFrame:
@@ -153,8 +151,8 @@ def nearest(index: DataFrame, queries: DataFrame, key: str, vector: str, count:
 
     every_cell = 2 << max(0, width - 1).bit_length()
     found = search(queries, probes)
-    while probes < every_cell and (left := (missing := short(queries, found)).count()):
-        probes = every_cell if left * total <= FEW_PAIRS else min(4 * probes, every_cell)
+    while probes < every_cell and not (missing := short(queries, found)).isEmpty():
+        probes = min(4 * probes, every_cell)
         others = found.join(missing.select(F.col("id").alias("query_id")).distinct(), "query_id", "left_anti")
         found = others.unionByName(search(missing, probes))
     return found.select("query_id", "rank", key, "score")
