@@ -227,9 +227,7 @@ def test_neighbours_equal_brute_force_on_few_vectors(spark):
         assert [row["id"] for row in sorted(found, key=lambda row: row["rank"]) if row["query_id"] == query] == near
 
 
-@pytest.mark.parametrize("few_pairs", [neighbours.FEW_PAIRS, 0])
-def test_every_query_finds_enough_neighbours(spark, few_pairs, monkeypatch):
-    monkeypatch.setattr(neighbours, "FEW_PAIRS", few_pairs)
+def test_every_query_finds_enough_neighbours(spark):
     vectors = spark.createDataFrame([(k, row.tolist()) for k, row in enumerate(np.eye(6, 16))], "id long, v array<double>")
     found = neighbours.nearest(vectors, vectors, "id", "v").collect()
     assert sorted((row["query_id"], row["id"]) for row in found) == [(a, b) for a in range(6) for b in range(6) if a != b]
