@@ -18,3 +18,10 @@ def kept(table: DataFrame) -> DataFrame:
 def working_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's written files, below the shared folder."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def written(table: DataFrame, name: str) -> DataFrame:
+    """Compute a larger intermediate table once, as compressed Parquet in the shared folder."""
+    folder = working_folder(table.sparkSession, name)
+    table.write.parquet(folder, compression="zstd")
+    return table.sparkSession.read.parquet(folder)
