@@ -18,21 +18,13 @@ from pyspark.sql import functions as F
 
 import boxoffice
 
-from ..sources.saved_pages import page_path
+from ..sources.saved_pages import page_path, shared_path, store_of
 from .store import VersionedTable
 
 # Ship this package's functions by value, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(boxoffice)
 
 
-
-def shared_path(spark: SparkSession, root: str) -> str:
-    """``root`` with its file system named: a path without one belongs to the cluster's default
-    store, not to the disk of the worker that writes."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
-
-
 def written_files(files: DataFrame, root: str) -> DataFrame:
     """Write each row's ``body`` to ``<root>/<path>`` as UTF-8 when the result is computed.
 
@@ -41,8 +33,7 @@ def written_files(files: DataFrame, root: str) -> DataFrame:
     target = shared_path(files.sparkSession, root)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs
-        store, base = fs.FileSystem.from_uri(target.replace("file:/", "file:///", 1) if not target.startswith("file://") else target)
+        store, base = store_of(target)
         made: set[str] = set()
         for rows in batches:
             rows["path"] = f"{base}/" + rows["path"]
@@ -77,5 +68,7 @@ def write_pages(captures: DataFrame, root: str) -> DataFrame:
     Returns an index of the written files.
     """
     index = VersionedTable(captures.sparkSession, f"{root.rstrip('/')}/_index")
-    index.overwrite(written_files(captures.select("capture_id", page_path().alias("path"), "body"), root))
+    # Making a file costs far more than its bytes, so pages are dealt out by number, not by size.
+    pages = captures.select("capture_id", page_path().alias("path"), "body").repartition(4 * captures.sparkSession.sparkContext.defaultParallelism)
+    index.overwrite(written_files(pages, root))
     return index.read()

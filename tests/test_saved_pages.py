@@ -16,3 +16,15 @@ def test_pages_come_back_from_files(spark, tmp_path):
     assert write_pages(captures, f"{tmp_path}/pages").count() == len(rows)
     found = read_saved_pages(spark, f"{tmp_path}/pages")
     assert sorted(found.collect()) == sorted(captures.collect())
+
+
+def test_pages_are_written_and_read_by_many_tasks(spark, tmp_path):
+    # Made-up pages that arrive in one partition, as a small table does.
+    captures = spark.range(0, 400, 1, 1).selectExpr(
+        "cast(id as string) as capture_id", "concat('v', id % 3) as vendor", "'html' as kind",
+        "timestamp_micros(id) as captured_at", "repeat('x', cast(id as int)) as body")
+    index = write_pages(captures, f"{tmp_path}/pages")
+    assert len(index.inputFiles()) > 4
+    found = read_saved_pages(spark, f"{tmp_path}/pages")
+    assert found.rdd.getNumPartitions() > 4
+    assert sorted(found.collect()) == sorted(captures.collect())
