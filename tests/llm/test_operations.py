@@ -95,6 +95,14 @@ def brute_components(texts, percent=80):
     return {k: (len(own), root[k]) for k, own in enumerate(sets)}
 
 
+def test_common_lines_do_not_tie_short_texts(spark):
+    lines = [" ".join(f"common{line}x{word}" for word in range(9)) for line in range(5)]
+    texts = [f"{lines[k % 5]}\n{' '.join(f'own{k}x{word}' for word in range(9))}\n{lines[k * k % 5]}" for k in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts), (60, texts[0] + " more")], "doc_id long, text string")
+    tied = near_duplicates.tied_sets(docs, near_duplicates.named_sets(docs))
+    assert [row["count"] for row in tied.groupBy("tie").count().collect()] == [2]
+
+
 @pytest.mark.parametrize("block", [500, 2])
 def test_near_duplicates_equal_all_pairs(docs, block, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SETS", block)
