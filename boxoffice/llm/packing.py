@@ -1,13 +1,11 @@
 """Packing documents into token sequences of a fixed length by bulk-synchronous best fit.
 
-Documents are sorted by length and placed from the longest down. In each step all documents of one length look
-for their successor among the gaps, the smallest gap that holds them. Those first by rank get the sequences
-with that gap, each its own; the gaps shrink, and the rest look again. When no gap is left that holds them,
-they open new sequences.
+Documents are dealt to tasks, and all tasks sweep over theirs at once, from the longest down. Each document looks for
+its successor among the gaps, the smallest gap that holds it, and opens a new sequence if there is none. Each task
+then gives up its emptiest new sequence. Its documents are dealt anew with the gaps left by all tasks, and the next
+sweep begins, over far fewer rows, until one task can hold them or their number no longer falls.
 
-All documents of one length and all sequences with one gap are alike, so a step works on runs of ranks and of
-sequence numbers. There are never more lengths or gaps than tokens in a sequence: the steps need one count per
-length, whatever the size of the corpus. Spark ranks the documents and gives each the place of its run.
+A task has a bounded number of documents and gaps, whatever the size of the corpus. Only counts reach the driver.
 
 A null or empty text is one end id. Repeated rows are separate documents. An empty table gives no rows.
 """
@@ -16,6 +14,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,6 +26,7 @@ from boxoffice.llm.tokens import WordEncoder, encoded, tokenizer_text
 from boxoffice.llm.working import kept
 
 SEQUENCE_TOKENS = 4096
+TASK_ROWS = 1 << 14
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, most: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -58,62 +58,82 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, most: int = SEQUENCE_TOKE
         cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
-def best_fit(counts: dict[int, int], capacity: int) -> np.ndarray:
-    """Place ``counts[length]`` documents of every length into as few sequences of ``capacity`` as best fit finds.
+def best_fit(lengths: np.ndarray, gaps: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Put every document into the smallest gap that holds it, the longest first, or into a new sequence.
 
-    Returns rows (length, rank, sequence, offset): from this rank on, documents of that length go to this and
-    the following sequences, at this offset.
+    ``gaps`` are those of the sequences already there. Returns each document's sequence (a position among these,
+    followed by the new ones), the gap it found there, and the gaps left in all sequences.
     """
-    gaps: dict[int, list[tuple[int, int]]] = {}  # runs (first sequence, number of sequences) by their gap
-    is_open = np.zeros(capacity + 1, dtype=bool)
-    sequences, plan = 0, []
-    for length in sorted(counts, reverse=True):
-        rank, left = 0, counts[length]
-        while left:
-            gap = length + int(np.argmax(is_open[length:]))
-            if not is_open[gap]:
-                gap, new = capacity, -(-left // (capacity // length))
-                gaps[gap], is_open[gap] = [(sequences, new)], True
-                sequences += new
-            first, run = gaps[gap].pop()
-            used = min(run, left)
-            if used < run:
-                gaps[gap].append((first + used, run - used))
-            is_open[gap] = bool(gaps[gap])
-            plan.append((length, rank, first, capacity - gap))
-            gaps.setdefault(gap - length, []).append((first, used))
-            is_open[gap - length] = gap > length
-            rank, left = rank + used, left - used
-    return np.array(plan, dtype=np.int64).reshape(-1, 4)
-
-
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    left = gaps.tolist()
+    by_gap: list[list[int]] = [[] for _ in range(capacity + 1)]
+    for sequence, gap in enumerate(left):
+        by_gap[gap].append(sequence)
+    is_open = np.array([bool(found) for found in by_gap])
+    sequences, found = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
+    for document in np.argsort(-lengths, kind="stable").tolist():
+        length = int(lengths[document])
+        gap = length + int(np.argmax(is_open[length:]))
+        if not is_open[gap]:
+            gap = capacity
+            by_gap[gap].append(len(left))
+            left.append(gap)
+        sequence = by_gap[gap].pop()
+        is_open[gap] = bool(by_gap[gap])
+        left[sequence] = gap - length
+        by_gap[gap - length].append(sequence)
+        is_open[gap - length] = True
+        sequences[document], found[document] = sequence, gap
+    return sequences, found, np.array(left, np.int64)
+
+
+def swept(rows: DataFrame, tasks: int, capacity: int, last: bool) -> DataFrame:
+    """One sweep of documents over gaps, dealt to ``tasks`` groups.
+
+    A document has its ``row`` and ``length``, and afterwards its ``sequence`` and the ``gap`` at whose start it was
+    put; a sequence has row -1 and the gap that is left. Documents given up have sequence -1; the last sweep has none.
+    A sequence is named after its first document.
+    """
+
+    def sweep(group: pd.DataFrame) -> pd.DataFrame:
+        docs, there = group[group["row"] >= 0], group[group["row"] < 0]
+        row, length = docs["row"].to_numpy(), docs["length"].to_numpy()
+        own, found, left = best_fit(length, there["gap"].to_numpy(), capacity)
+        names = np.concatenate([there["sequence"].to_numpy(), np.zeros(len(left) - len(there), np.int64)])
+        first = found == capacity
+        names[own[first]] = row[first]
+        if not last and len(left) > len(there):
+            emptiest = len(there) + int(np.argmax(left[len(there):]))
+            names[emptiest], left[emptiest] = -1, 0
+        gaps = left > 0
+        ends = pd.DataFrame({"row": -1, "length": 0, "sequence": names[gaps], "gap": left[gaps]})
+        return pd.concat([pd.DataFrame({"row": row, "length": length, "sequence": names[own], "gap": found}), ends])
+
+    group = F.pmod(F.xxhash64("row", "sequence"), F.lit(tasks))
+    return rows.groupBy(group).applyInPandas(sweep, "row bigint, length bigint, sequence bigint, gap bigint")
+
+
+def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, most: int = TASK_ROWS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` from 1 to ``capacity``.
 
-    Columns of these names are replaced. The pieces are computed once; carry only what is small.
+    Columns of these names are replaced. The pieces are computed once; carry only what is small. A task sweeps over
+    about ``most`` documents and gaps.
     """
-    pieces = kept(pieces.drop("sequence_id", "offset"))
-    counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}  # at most `capacity`
-    plan = best_fit(counts, capacity)
-    runs = plan[:, 0] << 44 | plan[:, 1]
-    order = np.argsort(runs)
-    runs, plan = runs[order], plan[order]
-
-    # Ranks among equal lengths: by partition first, so that no task holds all documents of a common length.
-    parted = pieces.select(F.struct("*").alias("piece"), "length", F.spark_partition_id().alias("part"))
-    sizes = parted.groupBy("length", "part").count()
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    sizes = sizes.select("length", "part", F.coalesce(before, F.lit(0)).alias("before"))
-    inside = F.row_number().over(Window.partitionBy("length", "part").orderBy("piece"))
-    ranked = parted.withColumn("inside", inside).join(sizes, ["length", "part"])
-
-    @F.pandas_udf("sequence_id bigint, offset bigint")
-    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        at = np.searchsorted(runs, length.to_numpy() << 44 | rank.to_numpy(), side="right") - 1
-        return pd.DataFrame({"sequence_id": plan[at, 2] + rank.to_numpy() - plan[at, 1], "offset": plan[at, 3]})
-
-    placed = ranked.withColumn("place", place("length", F.col("before") + F.col("inside") - 1))
-    return placed.select("piece.*", "place.*")
+    pieces = kept(pieces.drop("sequence_id", "offset").select(
+        F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("row"), F.col("length").cast("long").alias("length")))
+    none = F.lit(-1).cast("long")
+    rows = pieces.select("row", "length", none.alias("sequence"), none.alias("gap"))
+    tasks, before, places = -(-pieces.count() // most), None, []
+    while tasks:
+        last = tasks == 1 or tasks == before
+        state = kept(swept(rows, tasks, capacity, last))
+        places.append(state.where("row >= 0 and sequence >= 0"))
+        waiting = state.where("sequence < 0")
+        shortest = waiting.agg(F.min("length")).first()[0]
+        rows = waiting.unionByName(state.where((F.col("row") < 0) & (F.col("gap") >= shortest)))
+        before, tasks = tasks, 0 if last else min(tasks, -(-rows.count() // most))
+    placed = reduce(DataFrame.unionByName, places, rows.limit(0)).select(
+        "row", F.col("sequence").alias("sequence_id"), (capacity - F.col("gap")).alias("offset"))
+    return pieces.join(placed, "row").select("piece.*", "sequence_id", "offset")
 
 
 def packed_documents(docs: DataFrame, tokenizer_folder: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

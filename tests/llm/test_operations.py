@@ -186,6 +186,25 @@ def test_packing_fills_sequences_without_overlap(docs, tokenizer):
     assert len({place[0] for place in places}) <= sum(place[2] for place in places) / 512 * 1.2 + 1
 
 
+def test_packing_over_many_tasks_leaves_hardly_any_room(spark):
+    random.seed(5)
+    lengths = [min(100, int(random.lognormvariate(3, 1)) + 1) for _ in range(3000)]
+    pieces = spark.createDataFrame([(length, "own") for length in lengths], "length int, row string").repartition(5)
+    rows = packing.pack(pieces, 100, most=200).collect()  # sixteen tasks at first
+    assert sorted(row["length"] for row in rows) == sorted(lengths)
+    places = sorted((row["sequence_id"], row["offset"], row["length"]) for row in rows)
+    for (a, start, length), (b, following, _) in itertools.pairwise(places):
+        assert following == (start + length if a == b else 0)
+    assert all(start + length <= 100 for _, start, length in places)
+    assert len({place[0] for place in places}) <= -(-sum(lengths) // 100) + 2
+    assert packing.pack(pieces.limit(0), 100).count() == 0
+
+
+def test_documents_take_the_smallest_gap_that_holds_them():
+    sequences, found, left = packing.best_fit(np.array([3, 6, 7, 3]), np.array([9, 4, 6]), 10)
+    assert sequences.tolist() == [1, 2, 0, 3] and found.tolist() == [4, 6, 9, 10] and left.tolist() == [2, 1, 0, 7]
+
+
 def test_lattice_adds_up_all_cuts():
     pieces = {**{f"<0x{byte:02X}>": -9.0 for byte in range(256)}, "▁": -1.0, "a": -2.0, "b": -2.5, "ab": -3.0, "▁a": -2.2}
     cuts = [-1 - 2 - 2.5, -1 - 3, -2.2 - 2.5]
