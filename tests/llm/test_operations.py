@@ -166,6 +166,27 @@ def test_words_encode_like_whole_texts(tokenizer):
         assert ids[a:b].tolist() == direct.encode(text, add_special_tokens=False).ids + [1]
 
 
+def test_letters_before_punctuation_encode_like_whole_texts(tokenizer):
+    from tokenizers import Tokenizer
+
+    direct, encoder = Tokenizer.from_str(tokenizer), WordEncoder(tokenizer)
+    # Made up: marks of all kinds, letters whose small form is another kind of letter, special tokens in part and in capitals.
+    texts = ["Harbour harbour, HARBOUR!!*** harbour's harbours' (harbour) x_y x_ a` b^~", "\x0b\n  İzmir \u212a \u212b \u1e9eA a× ÷b ÀÖØÞß, ÿŸ",
+             "H\u0331 h\u0331, E\u0301. \u0301", "<|endoftext endoftext|> <|ENDOFTEXT|> <|endoftext|>,", " ", "日本。 x。 x\x00 x\x85y. 7, a7,"]
+    for _ in range(2):  # with new pieces, then with known ones
+        ids, bounds = encoder.encode([text.encode() for text in texts])
+        for text, a, b in zip(texts, bounds, bounds[1:], strict=False):
+            assert ids[a:b].tolist() == direct.encode(text, add_special_tokens=False).ids + [1]
+
+
+def test_letters_are_merged_once_in_any_case_and_before_any_mark(tokenizer):
+    encoder, merged = WordEncoder(tokenizer), []
+    merge = encoder.merge
+    encoder.merge = lambda letters: merged.append(letters) or merge(letters)
+    encoder.encode([b"Harbour harbour, HARBOUR", b"harbour. harbour!! Harbour;"])
+    assert merged == ["harbour"]
+
+
 def test_token_files_round_trip(spark, docs, tokenizer, tmp_path):
     token_files.write_tokens(docs, f"{tmp_path}/tokens", tokenizer)
     rows = token_files.read_tokens(spark, f"{tmp_path}/tokens").orderBy("doc_id").collect()
